@@ -71,7 +71,7 @@ def trailing_hour_series(spark: SparkSession, folder: str,
                   .groupBy(F.date_trunc("minute", "doc_time").alias("m"))
                   .agg(F.count(F.lit(1)).alias("c"), F.sum("v").alias("s")))
     fed = per_minute.select(F.explode(F.sequence(F.lit(1), F.lit(60))).alias("k"), "m", "c", "s") \
-        .select(F.timestamp_micros(F.unix_micros("m") + F.col("k") * F.lit(60_000_000)).alias("now"), "c", "s")
+        .select(F.timestamp_micros(F.unix_micros("m") + F.col("k").cast("long") * F.lit(60_000_000)).alias("now"), "c", "s")
     series = fed.groupBy("now").agg(F.sum("c").alias("doc_count"), F.sum("s").alias("v"))
     lo, hi = rel.instant(first), rel.instant(last)
     minutes = int((last - first).total_seconds() // 60) + 1
