@@ -52,7 +52,8 @@ def read_topics(spark: SparkSession, location: str, topics: str | Sequence[str]
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*ENVELOPE.fieldNames())
-    return _topics_filter(spark.read.schema(ENVELOPE).parquet(location), topics)
+    envelope = spark.read.schema(ENVELOPE).parquet(location).select(*ENVELOPE.fieldNames())
+    return _topics_filter(envelope, topics)
 
 
 def topic_stream(spark: SparkSession, location: str, topics: str | Sequence[str] | None = None,
@@ -69,7 +70,7 @@ def topic_stream(spark: SparkSession, location: str, topics: str | Sequence[str]
     reader = spark.readStream.schema(ENVELOPE)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return _topics_filter(reader.parquet(location), topics)
+    return _topics_filter(reader.parquet(location).select(*ENVELOPE.fieldNames()), topics)
 
 
 def topic_replay(messages: DataFrame, topic: str = "sensor-input") -> DataFrame:
