@@ -31,6 +31,7 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_BLOCK_MICROS = 3_600_000_000
 
 PREV_MS = "_prev_ms"
+LATEST_MS = "_latest_ms"
 
 
 def _block_of(df: DataFrame, order_col: str, block_rows: int, block_micros: int) -> Column:
@@ -43,33 +44,55 @@ def _block_of(df: DataFrame, order_col: str, block_rows: int, block_micros: int)
     return F.floor(c / F.lit(block_rows))
 
 
-def with_prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,
-                  block_rows: int = DEFAULT_BLOCK_ROWS, block_micros: int = DEFAULT_BLOCK_MICROS) -> DataFrame:
-    """Add ``_prev_ms``: the largest ``ms_col`` among earlier rows of the same log (null for the first).
-
-    ``order_cols`` give arrival order within a log; the first of them must be
-    non-decreasing in arrival order (an offset, a line number, a start time), as
-    blocks are cut on it.
-    """
+def _prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,
+              block_rows: int, block_micros: int) -> DataFrame:
     log_cols, order_cols = list(log_cols), list(order_cols)
     d = df.withColumn("_blk", _block_of(df, order_cols[0], block_rows, block_micros))
     part = [*log_cols, "_blk"]
-    ordered = Window.partitionBy(*part).orderBy(*order_cols)
-    d = (d.withColumn("_prev_in", F.max(ms_col).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
-          .withColumn("_bmax", F.max(ms_col).over(
-              ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    blocks = d.groupBy(*part).agg(F.max("_bmax").alias("_bmax"))
+    # Block maxima: a map-side partial aggregate, so only one row per block and task is shuffled.
+    blocks = d.groupBy(*part).agg(F.max(ms_col).alias("_bmax"))
+    # One row per block: the carry-in from earlier blocks of the log, and the latest
+    # event time over all logs (a window over block rows, whose number is the data
+    # size over the block size).
     carry = blocks.select(
         *[F.col(c).alias(f"_c_{c}") for c in part],
         F.max("_bmax").over(Window.partitionBy(*log_cols).orderBy("_blk")
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.max("_bmax").over(Window.partitionBy()).alias(LATEST_MS))
+    within = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_prev_in", F.max(ms_col).over(within))
     cond = None
     for c in part:
         e = d[c].eqNullSafe(carry[f"_c_{c}"])
         cond = e if cond is None else cond & e
     joined = d.join(carry, cond, "left")
     return (joined.withColumn(PREV_MS, F.greatest(F.col("_carry"), F.col("_prev_in")))
-                  .drop("_carry", "_prev_in", "_bmax", "_blk", *[f"_c_{c}" for c in part]))
+                  .drop("_carry", "_prev_in", "_blk", *[f"_c_{c}" for c in part]))
+
+
+def with_prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,
+                  block_rows: int = DEFAULT_BLOCK_ROWS, block_micros: int = DEFAULT_BLOCK_MICROS) -> DataFrame:
+    """Add ``_prev_ms``: the largest ``ms_col`` among earlier rows of the same log (null for the first).
+
+    ``order_cols`` give arrival order within a log; the first of them must be
+    non-decreasing in arrival order (an offset, a line number, a start time), as
+    blocks are cut on it. The carry-in table has one row per block; Spark
+    broadcasts it when its measured size allows and shuffle-joins it otherwise.
+    """
+    return _prev_max(df, log_cols, order_cols, ms_col, block_rows, block_micros).drop(LATEST_MS)
+
+
+def _flag(df: DataFrame, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros):
+    size_ms, delay_ms = to_ms(size), to_ms(delay)
+    d = df.withColumn("_ms", epoch_ms(ts_col))
+    d = _prev_max(d, log_cols, order_cols, "_ms", block_rows, block_micros)
+    prev = F.col(PREV_MS)
+    wend = floor_to(F.col("_ms"), size_ms) + F.lit(size_ms)
+    flagged = (d.withColumn("wm", F.timestamp_millis(prev - F.lit(delay_ms)))
+                .withColumn("late", F.coalesce(wend - F.lit(1) <= prev - F.lit(delay_ms), F.lit(False)))
+                .withColumn("behind_ms", prev - F.col("_ms"))
+                .drop("_ms", PREV_MS))
+    return flagged
 
 
 def flag_late(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
@@ -81,15 +104,7 @@ def flag_late(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str],
     watermark plus one millisecond, i.e. its last millisecond is at or before
     ``wm``. ``behind_ms`` is the latest earlier event time minus the row's.
     """
-    size_ms, delay_ms = to_ms(size), to_ms(delay)
-    d = df.withColumn("_ms", epoch_ms(ts_col))
-    d = with_prev_max(d, log_cols, order_cols, "_ms", block_rows, block_micros)
-    prev = F.col(PREV_MS)
-    wend = floor_to(F.col("_ms"), size_ms) + F.lit(size_ms)
-    return (d.withColumn("wm", F.timestamp_millis(prev - F.lit(delay_ms)))
-             .withColumn("late", F.coalesce(wend - F.lit(1) <= prev - F.lit(delay_ms), F.lit(False)))
-             .withColumn("behind_ms", prev - F.col("_ms"))
-             .drop("_ms", PREV_MS))
+    return _flag(df, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros).drop(LATEST_MS)
 
 
 def drop_late(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
@@ -130,7 +145,20 @@ def closed_windows(df: DataFrame, ts_col: str, value_col: str, size: str | int =
 
 def rollup(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
            value_col: str = "data", size: str | int = "1 second", delay: str | int = "1 second",
-           keys: Sequence[str] = (), **block) -> DataFrame:
-    """The flagship rollup: drop late rows per log, then report closed window sums ``(keys..., ts, v)``."""
-    kept = drop_late(readings, log_cols, order_cols, ts_col, size, delay, **block)
-    return closed_windows(kept, ts_col, value_col, size, delay, keys)
+           keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
+           block_micros: int = DEFAULT_BLOCK_MICROS) -> DataFrame:
+    """The flagship rollup: drop late rows per log, then report closed window sums ``(keys..., ts, v)``.
+
+    A window is reported when it ends at or before M minus the delay, M being the
+    latest kept event time. The first reading to reach its log's maximum is
+    never late, so M is also the latest event time of all readings; it is taken
+    from the block maxima the late filter already computes, with no extra pass.
+    """
+    size_ms, delay_ms = to_ms(size), to_ms(delay)
+    flagged = _flag(readings, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros)
+    kept = flagged.where(~F.col("late"))
+    start = floor_to(epoch_ms(ts_col), size_ms)
+    sums = kept.groupBy(*keys, start.alias("_wstart")).agg(F.sum(value_col).alias("v"),
+                                                          F.max(LATEST_MS).alias("_latest"))
+    closed = sums.where(F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
+    return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")

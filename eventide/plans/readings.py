@@ -79,8 +79,7 @@ def combined_topic_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def device_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-device (message key), per-second sums of on-time readings, closed windows only."""
     r = sensor_readings(spark, folder)
-    kept = et.drop_late(r, ["partition"], ["offset"], size=WINDOW, delay=DELAY)
-    sums = et.closed_windows(kept, "ts", "data", WINDOW, DELAY, keys=["key"])
+    sums = et.rollup(r, ["partition"], ["offset"], size=WINDOW, delay=DELAY, keys=["key"])
     return sums.select(utf8("key").alias("device"), "ts", "v")
 
 
