@@ -136,11 +136,16 @@ def closed_windows(df: DataFrame, ts_col: str, value_col: str, size: str | int =
     """Window sums reported once closed: a window is reported when it ends at or before M minus the delay,
 
     M being the latest event time in ``df`` (over all keys). Later windows stay open and give no row.
+    M is taken from the per-window maxima after the partial/final aggregation, so
+    the input is read once; that last step sees one row per (key, window).
     """
     size_ms, delay_ms = to_ms(size), to_ms(delay)
-    latest = df.select(F.max(epoch_ms(ts_col))).scalar()
-    sums = tumbling_sums(df, ts_col, value_col, size, keys)
-    return sums.where(epoch_ms("ts") + F.lit(size_ms) <= latest - F.lit(delay_ms))
+    ms = epoch_ms(ts_col)
+    start = floor_to(ms, size_ms)
+    sums = df.groupBy(*keys, start.alias("_wstart")).agg(F.sum(value_col).alias("v"), F.max(ms).alias("_wmax"))
+    sums = sums.withColumn("_latest", F.max("_wmax").over(Window.partitionBy()))
+    closed = sums.where(F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
+    return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")
 
 
 def rollup(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",

@@ -10,29 +10,40 @@ from eventide.schemas import LINE, RECORDING, ROLLUP_DOC, WIKI_EDIT, WORD_FREQ
 from eventide.sources.topics import read_topics
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row decoding at least one task per core when the input has fewer splits than cores.
+
+    A small input stored as a single row group scans as one task; spreading it
+    round-robin lets JSON and audio decoding use every core. Large inputs already
+    have at least as many splits as cores and are left as they are (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def topics(spark: SparkSession, folder: str, names: str | Sequence[str] | None = None) -> DataFrame:
-    return read_topics(spark, path(folder, "topic_messages"), names)
+    return spread(read_topics(spark, path(folder, "topic_messages"), names))
 
 
 def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(LINE).parquet(path(folder, "reading_lines"))
+    return spread(spark.read.schema(LINE).parquet(path(folder, "reading_lines")))
 
 
 def wiki_edits(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits"))
+    return spread(spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits")))
 
 
 def word_freqs(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs"))
+    return spread(spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs")))
 
 
 def recordings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(RECORDING).parquet(path(folder, "recordings"))
+    return spread(spark.read.schema(RECORDING).parquet(path(folder, "recordings")))
 
 
 def rollup_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_DOC).parquet(path(folder, "rollup_docs"))
+    return spread(spark.read.schema(ROLLUP_DOC).parquet(path(folder, "rollup_docs")))
