@@ -122,6 +122,20 @@ def late_counts_by_log(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(readings > 0, late / readings).alias("late_share"))
 
 
+def late_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and UTC hour of send time: readings, late readings and their share, for alerting.
+
+    A producer whose clock drifts or whose uploads buffer shows up as a rising
+    late share in its partition before the rollup visibly loses data.
+    """
+    messages = tables.topics(spark, folder, SENSOR).withColumnRenamed("timestamp", "sent_at")
+    r = decode_readings(messages, keep=("partition", "offset", "sent_at"))
+    flagged = et.flag_late(r, ["partition"], ["offset"], size=WINDOW, delay=DELAY)
+    return (flagged.groupBy("partition", F.date_trunc("hour", "sent_at").alias("hour"))
+                   .agg(F.count(F.lit(1)).alias("readings"), F.count_if("late").alias("late"))
+                   .withColumn("late_share", F.col("late") / F.col("readings")))
+
+
 def reading_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second count and sum over every reading of the stored log, late ones included."""
     r = sensor_readings(spark, folder)

@@ -25,11 +25,11 @@ def _readings_cte(topics: tuple[str, ...]) -> str:
     names = ", ".join(f"'{t}'" for t in topics)
     return f"""
 m AS (
-  SELECT topic, "partition" AS part, "offset" AS off, key, try(decode(value)) AS s
+  SELECT topic, "partition" AS part, "offset" AS off, key, "timestamp" AS sent, try(decode(value)) AS s
   FROM topic_messages WHERE topic IN ({names}) AND value IS NOT NULL
 ),
 rd AS (
-  SELECT topic, part, off, key, json_extract_string(s, '$.timestamp') AS t,
+  SELECT topic, part, off, key, sent, json_extract_string(s, '$.timestamp') AS t,
          CAST(json_extract(s, '$.data') AS BIGINT) AS data,
          epoch_ms(CAST(json_extract_string(s, '$.timestamp') AS TIMESTAMPTZ)) AS ms
   FROM (SELECT * FROM m WHERE {_reading_test('s')})
@@ -92,6 +92,11 @@ SELECT msgs.part AS "partition", messages, coalesce(readings, 0) AS readings, co
        CASE WHEN coalesce(readings, 0) > 0 THEN late / readings END AS late_share
 FROM msgs LEFT JOIN lc USING (part)"""
 
+LATE_SHARE_BY_HOUR_SQL = f"""WITH {_readings_cte(('sensor-input',))}, {_late_cte('part', 1000, 1000)}
+SELECT part AS "partition", date_trunc('hour', make_timestamp(epoch_us(sent))) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM fl GROUP BY 1, 2"""
+
 DEVICE_TOTALS_SQL = f"""WITH {_readings_cte(('sensor-input',))}
 SELECT try(decode(key)) AS device, count(*) AS readings, CAST(sum(data) AS BIGINT) AS total,
        make_timestamp(min(ms) * 1000) AS first_ts, make_timestamp(max(ms) * 1000) AS last_ts
@@ -298,6 +303,7 @@ ALL: dict[str, str] = {
     "reading_second_sums": READING_SECOND_SUMS_SQL,
     "late_counts_by_log": LATE_COUNTS_BY_LOG_SQL,
     "device_totals": DEVICE_TOTALS_SQL,
+    "late_share_by_hour": LATE_SHARE_BY_HOUR_SQL,
     "reading_record_lines": READING_RECORD_LINES_SQL,
     "restamped_readings": RESTAMPED_READINGS_SQL,
     "topic_replay": TOPIC_REPLAY_SQL,
