@@ -1,4 +1,8 @@
-"""Where the queries find their input tables inside a data folder."""
+"""Where the queries find their input tables inside a data folder.
+
+Every loader also pins the session time zone to UTC, since bucket boundaries and
+rendered times are defined in UTC.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.session import use_utc
 from eventide.schemas import LINE, RECORDING, ROLLUP_DOC, WIKI_EDIT, WORD_FREQ
 from eventide.sources.topics import read_topics
 
@@ -26,24 +31,30 @@ def path(folder: str, name: str) -> str:
 
 
 def topics(spark: SparkSession, folder: str, names: str | Sequence[str] | None = None) -> DataFrame:
+    use_utc(spark)
     return spread(read_topics(spark, path(folder, "topic_messages"), names))
 
 
 def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spread(spark.read.schema(LINE).parquet(path(folder, "reading_lines")))
 
 
 def wiki_edits(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spread(spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits")))
 
 
 def word_freqs(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spread(spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs")))
 
 
 def recordings(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spread(spark.read.schema(RECORDING).parquet(path(folder, "recordings")))
 
 
 def rollup_docs(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spread(spark.read.schema(ROLLUP_DOC).parquet(path(folder, "rollup_docs")))

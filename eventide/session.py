@@ -18,6 +18,13 @@ REQUIRED_CONF = {
 }
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Compare and render instants in UTC: day, hour and minute buckets and ISO text depend on it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library depends on to an existing session."""
     for key, value in REQUIRED_CONF.items():

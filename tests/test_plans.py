@@ -27,3 +27,13 @@ def test_dashboard_panels_read_three_columns(spark, sf_small):
     plan = _plan(dashboard.dashboard_second_histogram(spark, sf_small))
     assert "ReadSchema: struct<index_name:string,doc_time:timestamp,v:bigint>" in plan
     assert "StartsWith(index_name,rollups)" in plan
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, sf_small):
+    from eventide.plans import readings as r
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    first = sorted(r.restamped_readings(spark, sf_small).collect())
+    days = sorted(dashboard.dashboard_day_histogram(spark, sf_small).collect())
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert first == sorted(r.restamped_readings(spark, sf_small).collect())
+    assert days == sorted(dashboard.dashboard_day_histogram(spark, sf_small).collect())
