@@ -18,7 +18,10 @@ ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 def iso_instant(text: Column | str) -> Column:
     """Parse an ISO-8601 instant with offset to a TIMESTAMP; null when the text is not in that form."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(ISO_INSTANT_RE), F.try_to_timestamp(c, F.lit(ISO_INSTANT_FORMAT)))
+    # Once the form is checked, Spark's native string-to-timestamp cast reads exactly
+    # these instants (offsets applied, impossible dates null) and is faster than a
+    # pattern-based parse.
+    return F.when(c.rlike(ISO_INSTANT_RE), c.try_cast("timestamp"))
 
 
 def epoch_ms(ts: Column | str) -> Column:
