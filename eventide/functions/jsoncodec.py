@@ -166,3 +166,18 @@ def reading_message(timestamp_text: Column | str, data: Column | str) -> Column:
     """``{"timestamp":"...","data":N}`` -- a wire reading's message text."""
     return F.to_json(F.struct(_c(timestamp_text).alias("timestamp"), _c(data).alias("data")),
                      {"ignoreNullFields": "false"})
+
+
+def decode_json(df, schema, column: str = "value", mode: str = "FAILFAST", keep: tuple[str, ...] = ()):
+    """Turn a column of JSON messages into typed columns with a declared schema (missing fields are null).
+
+    ``FAILFAST`` stops the job on a malformed message; ``PERMISSIVE`` gives nulls.
+    """
+    parsed = F.from_json(F.col(column).cast("string"), schema, {"mode": mode})
+    return df.select(*keep, parsed.alias("_j")).select(*keep, "_j.*")
+
+
+def encode_json(df, epoch_ms_cols: tuple[str, ...] = (), value: str = "value"):
+    """Turn each row into one JSON message ``value``; timestamp columns in ``epoch_ms_cols`` go out as epoch ms."""
+    cols = [F.unix_millis(F.col(c)).alias(c) if c in epoch_ms_cols else F.col(c) for c in df.columns]
+    return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias(value))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.timefmt import epoch_ms, floor_to
+from eventide.functions.timefmt import epoch_ms, floor_to, iso_at_offset, iso_instant
 from eventide.operators.durations import to_ms
 
 # Rows of one log that share a block; bounds the rows a single task orders.
@@ -167,3 +167,29 @@ def rollup(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[st
                                                           F.max(LATEST_MS).alias("_latest"))
     closed = sums.where(F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
     return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")
+
+
+class MissingField(ValueError):
+    """An operator was asked to read a column the input does not have."""
+
+
+def with_event_time(df: DataFrame, source: str = "timestamp", name: str = "ts") -> DataFrame:
+    """Parse ``source`` (ISO-8601 with offset) into the event-time column ``name``; unparseable gives null.
+
+    A missing ``source`` column is rejected before anything runs.
+    """
+    if source not in df.columns:
+        raise MissingField(f"event time field {source!r} not in {df.columns}")
+    return df.withColumn(name, iso_instant(source))
+
+
+def time_from_epoch_ms(df: DataFrame, source: str = "ts", target: str = "@timestamp") -> DataFrame:
+    """Add ``target``, the instant of the epoch-millisecond column ``source``, keeping the number."""
+    if source not in df.columns:
+        raise MissingField(f"field {source!r} not in {df.columns}")
+    return df.withColumn(target, F.timestamp_millis(F.col(source)))
+
+
+def stamp_readings(df: DataFrame, ts: str = "ts", value: str = "data", offset: str = "+02:00") -> DataFrame:
+    """Wire readings ``(timestamp, data)``: the time truncated to ms and written as ISO-8601 at ``offset``."""
+    return df.select(iso_at_offset(ts, offset).alias("timestamp"), F.col(value).cast("long").alias("data"))

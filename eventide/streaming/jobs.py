@@ -160,6 +160,14 @@ def start_line_ingest(spark: SparkSession, folder: str, readings_topic: str, che
     return _start(lines.writeStream.option("checkpointLocation", ckpt).foreachBatch(send), trigger)
 
 
+def start_csv_sink(df: DataFrame, path: str, checkpoint: str, sep: str = ",",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream as delimited text without a header (nulls empty, fields holding the separator quoted)."""
+    writer = (df.writeStream.format("csv").option("path", path).option("checkpointLocation", checkpoint)
+              .option("header", "false").option("sep", sep).outputMode("append"))
+    return _start(writer, trigger)
+
+
 def start_rollup_loader(spark: SparkSession, source: str, store: str, index: str = "rollups",
                         checkpoint: str | None = None, *, transport: str = "parquet",
                         source_options: dict[str, str] | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -198,17 +206,24 @@ def start_topic_archive(spark: SparkSession, source: str, archive: str, quaranti
 
 
 def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic: str,
-                           checkpoint: str | None = None, *, transport: str = "parquet",
+                           checkpoint: str | None = None, *, transport: str = "parquet", clock: str = "processing",
                            trigger: dict | None = None) -> StreamingQuery:
-    """Edit volume per user per 5 s of processing time, as the live feed job counts it.
+    """Edit volume per user per 5 s, sent as ``(user,bytes)`` lines to the results topic.
 
-    Each micro-batch stamps its edits with the time it runs; windows are updated
-    as batches arrive (update mode) and each update is sent as ``(user,bytes)``.
+    ``clock="processing"`` stamps each micro-batch with the time it runs, as the
+    live feed job counts; ``clock="arrival"`` windows on the stored ``arrived_at``
+    so a replay gives the same windows. Windows are updated as batches arrive
+    (update mode); each update is one message.
     """
-    ckpt = _checkpoint(spark, checkpoint, "live_edit_volume")
+    ckpt = _checkpoint(spark, checkpoint, f"edit_volume_{clock}")
     edits = spark.readStream.schema(WIKI_EDIT).parquet(edits_folder).where(F.col("user").isNotNull())
-    sums = (edits.withColumn("processed_at", F.current_timestamp())
-                 .groupBy(F.window("processed_at", "5 seconds"), "user")
+    if clock == "processing":
+        edits = edits.withColumn("_t", F.current_timestamp())
+    elif clock == "arrival":
+        edits = edits.withColumn("_t", F.col("arrived_at"))
+    else:
+        raise ValueError(f"unknown clock {clock!r}")
+    sums = (edits.groupBy(F.window("_t", "5 seconds"), "user")
                  .agg(F.coalesce(F.sum("byte_diff"), F.lit(0)).cast("long").alias("bytes")))
 
     def send(batch: DataFrame, batch_id: int) -> None:
