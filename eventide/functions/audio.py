@@ -42,15 +42,17 @@ def frames(recordings: DataFrame, frame_bytes: int = FRAME_BYTES, rate: int = SA
     whole = F.length("pcm") - F.pmod(F.length("pcm"), F.lit(2))
     n = F.ceil(whole / F.lit(frame_bytes)).cast("int")
     d = recordings.select(*keep, "pcm", whole.alias("_bytes"), n.alias("_n")).where(F.col("_n") > 0)
-    d = d.select(*keep, "pcm", "_bytes", F.posexplode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("frame_no", "_x"))
-    start = F.col("frame_no") * F.lit(frame_bytes)
-    length = F.least(F.lit(frame_bytes), F.col("_bytes") - start)
+    # Cut the bytes into an array of frames inside the row, then explode it: each
+    # output row carries only its own frame, so memory stays linear in the recording.
+    cut = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
+                      lambda k: F.substr(F.col("pcm"), k * F.lit(frame_bytes) + 1,
+                                         F.least(F.lit(frame_bytes), F.col("_bytes") - k * F.lit(frame_bytes))))
+    d = d.select(*keep, "_bytes", F.posexplode(cut).alias("frame_no", "pcm"))
     samples_to_end = F.least((F.col("frame_no") + 1) * F.lit(half), F.col("_bytes") / 2).cast("long")
     ts_us = F.unix_micros("started_at") + F.floor(samples_to_end * F.lit(1_000_000) / F.lit(rate)).cast("long")
     return d.select(*keep, F.col("frame_no").cast("int").alias("frame_no"),
                     F.timestamp_micros(ts_us).alias("ts"),
-                    F.timestamp_millis(F.floor(ts_us / 1000).cast("long")).alias("ts_ms"),
-                    F.substr("pcm", (start + 1), length).alias("pcm"))
+                    F.timestamp_millis(F.floor(ts_us / 1000).cast("long")).alias("ts_ms"), "pcm")
 
 
 frame_stats = F.pandas_udf(K.frame_stats_batch, FRAME_STATS)

@@ -17,7 +17,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECAY = 0.875
-HELD_COLUMNS = ["device", "started_at", "frame_no", "peak", "held_peak"]
 
 
 def decode_pcm(buf: bytes) -> np.ndarray:
@@ -82,7 +81,7 @@ def hold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     device, held = devices[start], 0.0
                 out[start:i], held = hold_peaks(peaks[start:i], held)
                 start = i
-        yield pdf.assign(held_peak=out)[HELD_COLUMNS]
+        yield pdf.assign(held_peak=out)
 
 
 def late_filter_state(key, chunks: Iterator[pd.DataFrame], state, size_ms: int, delay_ms: int,

@@ -33,26 +33,21 @@ def frame_sample_arrays(recordings: DataFrame) -> DataFrame:
     return f.select(*FRAME_KEY, "ts", A.frame_samples("pcm").alias("samples"))
 
 
-HELD_SCHEMA = T.StructType([
-    T.StructField("device", T.StringType()),
-    T.StructField("started_at", T.TimestampType()),
-    T.StructField("frame_no", T.IntegerType()),
-    T.StructField("peak", T.FloatType()),
-    T.StructField("held_peak", T.FloatType()),
-])
-
-
-def held_peaks(levels: DataFrame, key: str = "device", order: Sequence[str] = ("started_at", "frame_no")) -> DataFrame:
+def held_peaks(levels: DataFrame, key: str = "device", order: Sequence[str] = ("started_at", "frame_no"),
+               carry: Sequence[str] = ()) -> DataFrame:
     """Per device, frames in time order: the decaying peak hold ``held_peak`` (starts at 0).
 
-    The recurrence is sequential and not associative, so each device is one
-    ordered stream: rows are hash-partitioned by device and sorted inside the
-    partition (an external sort that spills), then one pass carries the held
-    value across Arrow batches. Memory stays bounded by the batch size however
-    many frames one device has; only the per-frame peaks are shuffled.
+    Returns ``key, order..., peak, carry..., held_peak``. The recurrence is
+    sequential and not associative, so each device is one ordered stream: rows
+    are hash-partitioned by device and sorted inside the partition (an external
+    sort that spills), then one pass carries the held value across Arrow
+    batches. Memory stays bounded by the batch size however many frames one
+    device has; only small per-frame rows are shuffled.
     """
-    d = levels.select(key, *order, "peak").repartition(key).sortWithinPartitions(key, *order)
-    return d.mapInPandas(K.hold_partition, HELD_SCHEMA)
+    cols = [key, *order, "peak", *carry]
+    d = levels.select(*cols).repartition(key).sortWithinPartitions(key, *order)
+    schema = T.StructType([levels.schema[c] for c in cols] + [T.StructField("held_peak", T.FloatType())])
+    return d.mapInPandas(K.hold_partition, schema)
 
 
 def loudness_readings(levels: DataFrame, offset: str = "+02:00") -> DataFrame:

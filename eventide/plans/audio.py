@@ -46,10 +46,8 @@ def device_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def recording_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per recording: frames, whole samples, loudest and mean level, and the held peak at its last frame."""
-    lv = _levels(spark, folder)
-    held = ops.held_peaks(lv).select("device", "started_at", "frame_no", "held_peak")
-    j = lv.join(held, ["device", "started_at", "frame_no"])
-    return j.groupBy("device", "started_at").agg(
+    held = ops.held_peaks(_levels(spark, folder), carry=("samples", "level"))
+    return held.groupBy("device", "started_at").agg(
         F.count(F.lit(1)).cast("int").alias("frames"),
         F.sum("samples").cast("long").alias("samples"),
         F.max("level").alias("max_level"),

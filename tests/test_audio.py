@@ -100,3 +100,32 @@ def test_frame_levels_match_model(spark, data_root, folder):
             p = np.float32(expected[k][2])
             h = float(np.float32(h * np.float32(0.875))) if h > p else float(p)
             assert held[k] == pytest.approx(h, abs=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_recording_summary_matches_model(spark, data_root, folder):
+    from eventide.plans import audio as plans
+
+    path = os.path.join(data_root, folder)
+    table = pq.read_table(os.path.join(path, "recordings.parquet")).to_pylist()
+    expected = _model_frames(table)
+    samples = {}
+    for r in table:
+        if r["pcm"]:
+            samples[(r["device"], r["started_at"].replace(tzinfo=None))] = len(r["pcm"]) // 2
+    held, h, device = {}, 0.0, None
+    for k in sorted(expected):
+        if k[0] != device:
+            device, h = k[0], 0.0
+        p = np.float32(expected[k][2])
+        h = float(np.float32(h * np.float32(0.875))) if h > p else float(p)
+        held[k] = h
+    got = {(r.device, r.started_at): r for r in plans.recording_summary(spark, path).collect()}
+    assert set(got) == set(samples)
+    for rec, row in got.items():
+        keys = sorted(k for k in expected if k[:2] == rec)
+        levels = [expected[k][1] for k in keys]
+        assert row.frames == len(keys) and row.samples == samples[rec]
+        assert row.max_level == max(levels)
+        assert row.mean_level == pytest.approx(sum(levels) / len(levels))
+        assert row.last_held_peak == pytest.approx(held[keys[-1]], abs=1e-7)
