@@ -29,6 +29,7 @@ from eventide.plans.dashboard import load_documents
 from eventide.schemas import ARCHIVE_ROW, ROLLUP_SINK, WIKI_EDIT
 from eventide.session import checkpoint_root
 from eventide.sinks.topics import write_batch_table, write_topic_batch
+from eventide.sources.files import line_stream
 from eventide.sources.topics import topic_stream
 
 
@@ -128,22 +129,6 @@ def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint
     return _start(writer, trigger)
 
 
-def landed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each line of each new file in ``folder`` as ``(file, line_no, value)``, exactly as written.
-
-    Files are read whole so lines can be numbered; carriage returns and byte-order
-    marks stay in the text, and a final line break does not make an extra line.
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(F.input_file_name().alias("file"), "value")
-    body = F.regexp_replace("value", r"\n$", "")
-    lines = files.select("file", F.posexplode(F.split(body, "\n")).alias("pos", "value"),
-                         F.length("value").alias("_len"))
-    return lines.where(F.col("_len") > 0).select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
-
-
 def start_line_ingest(spark: SparkSession, folder: str, readings_topic: str, checkpoint: str | None = None, *,
                       transport: str = "parquet", max_files_per_trigger: int | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
@@ -152,7 +137,7 @@ def start_line_ingest(spark: SparkSession, folder: str, readings_topic: str, che
     The checkpoint remembers which files were sent; after a restart no line is sent again.
     """
     ckpt = _checkpoint(spark, checkpoint, "line_ingest")
-    lines = landed_lines(spark, folder, max_files_per_trigger)
+    lines = line_stream(spark, folder, max_files_per_trigger)
 
     def send(batch: DataFrame, batch_id: int) -> None:
         write_topic_batch(batch, readings_topic, "sensor-input", batch_id, transport, value="value")
