@@ -97,3 +97,25 @@ def test_topic_archive_writes_csv_and_quarantine(spark, tmp_path):
     assert lines == sorted(['2019-03-06T16:00:01.000+01:00,5', '"a,b",7', ',5'])
     reasons = sorted(r.reason for r in spark.read.parquet(quar).collect())
     assert reasons == ["empty", "null", "unknown_field"]
+
+
+def test_rollup_stream_equals_batch_on_one_real_log(spark, data_root, tmp_path):
+    import datetime as dt
+    import os
+
+    from eventide.operators import eventtime as et
+    from eventide.operators.readings import decode_readings
+
+    msgs = read_topics(spark, os.path.join(data_root, "sf0.001", "topic_messages.parquet"), "sensor-input") \
+        .where(F.col("partition") == 0)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    last = msgs.agg(F.max("offset")).collect()[0][0]
+    step = last // 5 + 1
+    for lo in range(0, last + 1, step):
+        msgs.where((F.col("offset") >= lo) & (F.col("offset") < lo + step)).coalesce(1) \
+            .write.mode("append").parquet(src)
+    _run(spark, src, out, ckpt, 1)
+    streamed = {m["ts"]: m["v"] for m in _rollups(spark, out)}
+    batch = et.rollup(decode_readings(msgs), ["partition"], ["offset"])
+    expected = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v for r in batch.collect()}
+    assert streamed == expected
