@@ -91,6 +91,31 @@ def approx_rollup_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                 .select("hour", "docs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))
 
 
+def stored_rollup_drift(spark: SparkSession, folder: str, index: str = "rollups") -> DataFrame:
+    """Seconds where the stored rollups of ``index`` disagree with the rollup recomputed from the topic.
+
+    Stored documents with a ``ts`` on a whole second are compared with
+    ``reading_rollup``; one row per second that differs: ``ts``, ``stored_v`` (the
+    smallest stored value), ``stored_versions`` (distinct stored values),
+    ``recomputed_v`` and ``status`` -- ``missing_stored``, ``missing_recomputed`` or
+    ``differs``. Both sides are aggregated to one row per second before a full
+    outer join on the second, so the join is one-to-one.
+    """
+    from eventide.plans.readings import reading_rollup
+
+    docs = tables.rollup_docs(spark, folder).where(
+        (F.col("index_name") == index) & F.col("ts").isNotNull() & (F.pmod("ts", F.lit(1000)) == 0))
+    stored = docs.groupBy(F.timestamp_millis("ts").alias("ts")).agg(
+        F.min("v").alias("stored_v"), F.count_distinct("v").alias("stored_versions"))
+    recomputed = reading_rollup(spark, folder).withColumnRenamed("v", "recomputed_v")
+    j = stored.join(recomputed, "ts", "full")
+    status = (F.when(F.col("stored_versions").isNull(), F.lit("missing_stored"))
+               .when(F.col("recomputed_v").isNull(), F.lit("missing_recomputed"))
+               .when((F.col("stored_versions") != 1) | (F.col("stored_v") != F.col("recomputed_v")), F.lit("differs")))
+    return j.select("ts", "stored_v", "stored_versions", "recomputed_v", status.alias("status")) \
+            .where(F.col("status").isNotNull())
+
+
 def load_documents(messages: DataFrame) -> DataFrame:
     """Rollup messages to stored documents ``(doc_time, ts, v, tags, day)``; null or empty values are skipped."""
     m = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))

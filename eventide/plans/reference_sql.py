@@ -289,7 +289,21 @@ ROLLUP_LOADER_SQL = f"""SELECT doc_time, ts, v, tags, CAST(doc_time AS DATE) AS
 DASHBOARD_FROM_TOPIC_SQL = f"""SELECT date_trunc('second', doc_time) AS bucket, count(*) AS doc_count,
        CAST(coalesce(sum(v), 0) AS BIGINT) AS v FROM ({ROLLUP_LOADER_SQL}) GROUP BY 1"""
 
+STORED_ROLLUP_DRIFT_SQL = f"""WITH rc AS ({READING_ROLLUP_SQL}),
+st AS (
+  SELECT make_timestamp(ts * 1000) AS ts, min(v) AS stored_v, count(DISTINCT v) AS stored_versions
+  FROM rollup_docs WHERE index_name = 'rollups' AND ts IS NOT NULL AND ts % 1000 = 0 GROUP BY 1
+)
+SELECT * FROM (
+  SELECT coalesce(st.ts, rc.ts) AS ts, stored_v, stored_versions, rc.v AS recomputed_v,
+         CASE WHEN st.ts IS NULL THEN 'missing_stored'
+              WHEN rc.ts IS NULL THEN 'missing_recomputed'
+              WHEN stored_versions <> 1 OR stored_v <> rc.v THEN 'differs' END AS status
+  FROM st FULL OUTER JOIN rc ON st.ts = rc.ts
+) WHERE status IS NOT NULL"""
+
 ALL: dict[str, str] = {
+    "stored_rollup_drift": STORED_ROLLUP_DRIFT_SQL,
     "reading_rollup": READING_ROLLUP_SQL,
     "rollup_restart_replay": READING_ROLLUP_SQL,
     "reading_rollup_hourly": READING_ROLLUP_HOURLY_SQL,
