@@ -119,8 +119,12 @@ def archive_record(text: Column | str) -> Column:
         .when(~ts_ok, F.lit("bad_timestamp"))
         .when(~data_ok, F.lit("bad_data"))
     )
-    timestamp = F.when(ts_type.isin("VOID") | ts_type.isNull(), F.lit(None).cast("string")) \
-        .otherwise(F.try_variant_get(v, "$.timestamp", "string"))
+    # A numeric timestamp keeps its JSON text exactly (parsers normalise 1.50 to 1.5); a
+    # passing message holds only scalar fields, so the number follows its key in the text.
+    number_text = F.regexp_extract(t, r'"timestamp"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    timestamp = (F.when(ts_type.isin("VOID") | ts_type.isNull(), F.lit(None).cast("string"))
+                 .when(_is_number(ts_type) & (number_text != ""), number_text)
+                 .otherwise(F.try_variant_get(v, "$.timestamp", "string")))
     data = F.coalesce(F.try_variant_get(v, "$.data", "bigint"), F.lit(0).cast("long"))
     return F.struct(reason.alias("reason"), timestamp.alias("timestamp"), data.alias("data"))
 

@@ -21,6 +21,7 @@ def spread(df: DataFrame) -> DataFrame:
     A small input stored as a single row group scans as one task; spreading it
     round-robin lets JSON and audio decoding use every core. Large inputs already
     have at least as many splits as cores and are left as they are (no shuffle).
+    Tables whose rows need little work per row are not spread.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
@@ -42,12 +43,12 @@ def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_edits(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits")))
+    return spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits"))
 
 
 def word_freqs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs")))
+    return spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs"))
 
 
 def recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,4 +58,4 @@ def recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_docs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.schema(ROLLUP_DOC).parquet(path(folder, "rollup_docs")))
+    return spark.read.schema(ROLLUP_DOC).parquet(path(folder, "rollup_docs"))

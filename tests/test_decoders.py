@@ -51,6 +51,7 @@ ARCHIVE = [
     ('{"timestamp":"t","data":5}', None, "t", 5),
     ('{"timestamp":1711324800000,"data":5}', None, "1711324800000", 5),
     ('{"timestamp":"t"}', None, "t", 0),
+    ('{"timestamp":1.50e3, "data":2}', None, "1.50e3", 2),
     ('{"timestamp":"t","data":"5"}', None, "t", 5),
     ('{"timestamp":"t","data":-5.7}', None, "t", -5),
     ('{"data":1}', None, None, 1),
