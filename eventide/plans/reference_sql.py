@@ -57,6 +57,10 @@ HAVING ws + {size_ms} <= (SELECT max(ms) FROM kept) - {delay_ms}"""
 
 
 READING_ROLLUP_SQL = _rollup()
+READING_ROLLUP_NATIVE_SQL = f"""WITH {_readings_cte(('sensor-input',))},
+w AS (SELECT ms - (((ms % 1000) + 1000) % 1000) AS ws, data FROM rd)
+SELECT make_timestamp(ws * 1000) AS ts, CAST(sum(data) AS BIGINT) AS v FROM w GROUP BY ws
+HAVING ws + 1000 <= (SELECT max(ms) FROM rd) - 1000"""
 READING_ROLLUP_HOURLY_SQL = _rollup(size_ms=3_600_000)
 READING_ROLLUP_WIDE_DELAY_SQL = _rollup(delay_ms=7_200_000)
 COMBINED_TOPIC_ROLLUP_SQL = _rollup(("sensor-input", "mic-input"), log="topic, part")
@@ -307,6 +311,7 @@ ALL: dict[str, str] = {
     "reading_rollup": READING_ROLLUP_SQL,
     "rollup_restart_replay": READING_ROLLUP_SQL,
     "reading_rollup_hourly": READING_ROLLUP_HOURLY_SQL,
+    "reading_rollup_native": READING_ROLLUP_NATIVE_SQL,
     "reading_rollup_wide_delay": READING_ROLLUP_WIDE_DELAY_SQL,
     "combined_topic_rollup": COMBINED_TOPIC_ROLLUP_SQL,
     "device_second_sums": DEVICE_SECOND_SUMS_SQL,

@@ -129,3 +129,88 @@ def test_recording_summary_matches_model(spark, data_root, folder):
         assert row.max_level == max(levels)
         assert row.mean_level == pytest.approx(sum(levels) / len(levels))
         assert row.last_held_peak == pytest.approx(held[keys[-1]], abs=1e-7)
+
+
+def _model_frame_times(table):
+    """(device, started_at, frame_no) -> frame end time in microseconds, for distinct non-empty recordings."""
+    seen, out = set(), {}
+    for r in table:
+        key = (r["device"], r["started_at"])
+        if key in seen or not r["pcm"]:
+            continue
+        seen.add(key)
+        n = len(r["pcm"]) // 2
+        start_us = int(r["started_at"].timestamp() * 1_000_000)
+        for k in range((n + 8191) // 8192):
+            end = min((k + 1) * 8192, n)
+            out[(r["device"], r["started_at"].replace(tzinfo=None), k)] = start_us + end * 1_000_000 // 44100
+    return out
+
+
+def _iso_plus2(ms):
+    t = dt.datetime.fromtimestamp(ms // 1000, UTC) + dt.timedelta(hours=2)
+    frac = ("." + f"{ms % 1000:03d}".rstrip("0")) if ms % 1000 else ""
+    return t.strftime("%Y-%m-%dT%H:%M:%S") + frac + "+02:00"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_frame_samples_and_loudness_readings_match_model(spark, data_root, folder):
+    from eventide.plans import audio as plans
+
+    path = os.path.join(data_root, folder)
+    table = pq.read_table(os.path.join(path, "recordings.parquet")).to_pylist()
+    levels, times = _model_frames(table), _model_frame_times(table)
+    pcm = {}
+    for r in table:
+        if r["pcm"]:
+            pcm.setdefault((r["device"], r["started_at"].replace(tzinfo=None)), r["pcm"])
+    samples = {(r.device, r.started_at, r.frame_no): r for r in plans.frame_samples(spark, path).collect()}
+    assert samples.keys() == levels.keys()
+    for (device, started, k), row in samples.items():
+        raw = pcm[(device, started)][k * 16384:(k + 1) * 16384]
+        x = np.frombuffer(raw[: len(raw) // 2 * 2], dtype="<i2").astype(np.float32) / np.float32(32768)
+        assert np.array_equal(np.array(row.samples, dtype=np.float32), x)
+        us = times[(device, started, k)]
+        assert int(row.ts.replace(tzinfo=UTC).timestamp() * 1_000_000) == us
+    readings = {(r.device, r.started_at, r.frame_no): r for r in plans.loudness_readings(spark, path).collect()}
+    assert readings.keys() == levels.keys()
+    for key, row in readings.items():
+        assert row.data == levels[key][1]
+        assert row.timestamp == _iso_plus2(times[key] // 1000)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_level_rollups_match_model(spark, data_root, folder):
+    from eventide.plans import audio as plans
+
+    path = os.path.join(data_root, folder)
+    table = pq.read_table(os.path.join(path, "recordings.parquet")).to_pylist()
+    levels, times = _model_frames(table), _model_frame_times(table)
+    per_second = {}
+    for key, (_, level, _) in levels.items():
+        ms = times[key] // 1000
+        cell = per_second.setdefault((key[0], ms - ms % 1000), [0, 0])
+        cell[0] += 1
+        cell[1] += level
+    got = {(r.device, int(r.ts.replace(tzinfo=UTC).timestamp() * 1000)): [r.frames, r.v]
+           for r in plans.device_level_rollup(spark, path).collect()}
+    assert got == per_second
+    # Flagship rule per device (a log), in (started_at, frame_no) order.
+    kept, by_device = [], {}
+    for key in sorted(levels):
+        by_device.setdefault(key[0], []).append(key)
+    for device, keys in by_device.items():
+        prev = None
+        for key in keys:
+            ms = times[key] // 1000
+            late = prev is not None and ms - ms % 1000 + 999 <= prev - 1000
+            if not late:
+                kept.append((ms, levels[key][1]))
+            prev = ms if prev is None else max(prev, ms)
+    latest = max(ms for ms, _ in kept)
+    sums = {}
+    for ms, level in kept:
+        sums[ms - ms % 1000] = sums.get(ms - ms % 1000, 0) + level
+    expected = {w: v for w, v in sums.items() if w + 1000 <= latest - 1000}
+    got = {int(r.ts.replace(tzinfo=UTC).timestamp() * 1000): r.v for r in plans.loudness_rollup(spark, path).collect()}
+    assert got == expected
