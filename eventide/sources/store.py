@@ -8,11 +8,34 @@ from pyspark.sql import functions as F
 from eventide.operators.relational import union_by_pattern
 
 
+def _fs(spark: SparkSession, location: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists (a metadata call through Hadoop's file system API)."""
+    path, fs = _fs(spark, location)
+    return bool(fs.exists(path))
+
+
+def has_rows(spark: SparkSession, location: str) -> bool:
+    """Whether a table folder exists and holds any data file."""
+    path, fs = _fs(spark, location)
+    if not fs.exists(path):
+        return False
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def list_indices(spark: SparkSession, root: str) -> list[str]:
     """Names of the index folders under ``root`` (a metadata listing through Hadoop's file system API)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(path)

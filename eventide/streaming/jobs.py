@@ -129,6 +129,54 @@ def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint
     return _start(writer, trigger)
 
 
+class LiveTableError(ValueError):
+    """A replay was pointed at the live job's table."""
+
+
+def start_rollup_replay(spark: SparkSession, source: str, new_table: str, checkpoint: str, *, live_table: str,
+                        rollup_topic: str | None = None, **options) -> StreamingQuery:
+    """Reprocess the readings topic from offset 0 into a fresh rollup table beside the live job.
+
+    Refuses the live job's table, and refuses a table that already holds rows
+    unless ``checkpoint`` is this replay's own (a resume). Stopping and restarting
+    with the same checkpoint continues where it left off; no window is written twice.
+    """
+    from eventide.sources.store import has_rows, path_exists
+
+    if new_table.rstrip("/") == live_table.rstrip("/"):
+        raise LiveTableError(f"replay target {new_table} is the live table")
+    if has_rows(spark, new_table) and not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        raise LiveTableError(f"replay target {new_table} already holds rows from another job")
+    topic = rollup_topic or f"{new_table.rstrip('/')}_messages"
+    return start_rollup(spark, source, topic, checkpoint, table=new_table, **options)
+
+
+def start_reading_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoint: str | None = None, *,
+                             topics: str | list[str] = ("sensor-input", "mic-input", "raw-records"),
+                             transport: str = "parquet", source_options: dict[str, str] | None = None,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Write every message of the reading topics that is not a reading, with its reason, to a quarantine table."""
+    from eventide.operators.readings import reading_rejects
+
+    ckpt = _checkpoint(spark, checkpoint, "reading_quarantine")
+    rejects = reading_rejects(topic_stream(spark, source, list(topics), transport, source_options))
+    writer = (rejects.writeStream.format("parquet").option("path", quarantine)
+              .option("checkpointLocation", ckpt).outputMode("append"))
+    return _start(writer, trigger)
+
+
+def start_line_quarantine(spark: SparkSession, folder: str, quarantine: str, checkpoint: str | None = None, *,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Write every landed line that is not a reading, with its reason, to a quarantine table."""
+    from eventide.operators.readings import line_rejects
+
+    ckpt = _checkpoint(spark, checkpoint, "line_quarantine")
+    rejects = line_rejects(line_stream(spark, folder).withColumnRenamed("value", "line"))
+    writer = (rejects.writeStream.format("parquet").option("path", quarantine)
+              .option("checkpointLocation", ckpt).outputMode("append"))
+    return _start(writer, trigger)
+
+
 def start_line_ingest(spark: SparkSession, folder: str, readings_topic: str, checkpoint: str | None = None, *,
                       transport: str = "parquet", max_files_per_trigger: int | None = None,
                       trigger: dict | None = None) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streaming jobs: the same answers for any batching, and restarts that neither lose nor repeat output."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -100,7 +101,6 @@ def test_topic_archive_writes_csv_and_quarantine(spark, tmp_path):
 
 
 def test_rollup_stream_equals_batch_on_one_real_log(spark, data_root, tmp_path):
-    import datetime as dt
     import os
 
     from eventide.operators import eventtime as et
@@ -119,3 +119,36 @@ def test_rollup_stream_equals_batch_on_one_real_log(spark, data_root, tmp_path):
     batch = et.rollup(decode_readings(msgs), ["partition"], ["offset"])
     expected = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v for r in batch.collect()}
     assert streamed == expected
+
+
+def test_replay_refuses_the_live_table_and_resumes_its_own(spark, tmp_path):
+    import pytest
+
+    rows = envelope_rows([reading_json(t, d) for t, d in SEVEN_READINGS])
+    src, live, new, ckpt = (str(tmp_path / n) for n in ("src", "live", "new", "ckpt"))
+    _land(spark, rows, src)
+    with pytest.raises(jobs.LiveTableError):
+        jobs.start_rollup_replay(spark, src, live, ckpt, live_table=live)
+    for _ in range(2):
+        q = jobs.start_rollup_replay(spark, src, new, ckpt, live_table=live, print_rows=False,
+                                     trigger={"availableNow": True})
+        q.awaitTermination(300)
+    got = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v for r in spark.read.parquet(new).collect()}
+    assert got == SEVEN_EXPECTED and spark.read.parquet(new).count() == 3
+    with pytest.raises(jobs.LiveTableError):
+        jobs.start_rollup_replay(spark, src, new, str(tmp_path / "other"), live_table=live)
+
+
+def test_quarantine_jobs(spark, tmp_path):
+    src, quar, ckpt = str(tmp_path / "src"), str(tmp_path / "quar"), str(tmp_path / "ckpt")
+    _land(spark, envelope_rows([b"{bad", b'{"timestamp":"2019-03-06T16:00:01Z","data":1}', None]), src, per_file=3)
+    q = jobs.start_reading_quarantine(spark, src, quar, ckpt, trigger={"availableNow": True})
+    q.awaitTermination(300)
+    assert sorted(r.reason for r in spark.read.parquet(quar).collect()) == ["not_json", "null"]
+    landing, lquar, lckpt = tmp_path / "landing", str(tmp_path / "lquar"), str(tmp_path / "lckpt")
+    landing.mkdir()
+    (landing / "a.jsonl").write_bytes(b'{"timestamp":"2019-03-06T16:00:01Z","data":1}\n\n{"data":2}\n')
+    q = jobs.start_line_quarantine(spark, str(landing), lquar, lckpt, trigger={"availableNow": True})
+    q.awaitTermination(300)
+    assert sorted((r.line_no, r.reason) for r in spark.read.parquet(lquar).collect()) == [(2, "blank"),
+                                                                                         (3, "bad_timestamp")]
