@@ -136,15 +136,21 @@ def closed_windows(df: DataFrame, ts_col: str, value_col: str, size: str | int =
     """Window sums reported once closed: a window is reported when it ends at or before M minus the delay,
 
     M being the latest event time in ``df`` (over all keys). Later windows stay open and give no row.
-    M is taken from the per-window maxima after the partial/final aggregation, so
-    the input is read once; that last step sees one row per (key, window).
+    M comes from the per-window maxima after the partial/final aggregation, so the
+    input is read once. Whether a window is closed depends only on its start, so
+    the one global step sees one row per window (the time span over the window
+    size), never one row per key.
     """
     size_ms, delay_ms = to_ms(size), to_ms(delay)
     ms = epoch_ms(ts_col)
     start = floor_to(ms, size_ms)
     sums = df.groupBy(*keys, start.alias("_wstart")).agg(F.sum(value_col).alias("v"), F.max(ms).alias("_wmax"))
-    sums = sums.withColumn("_latest", F.max("_wmax").over(Window.partitionBy()))
-    closed = sums.where(F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
+    per_window = sums.groupBy("_wstart").agg(F.max("_wmax").alias("_wmax")) if keys else sums
+    latest = F.max("_wmax").over(Window.partitionBy())
+    closed = per_window.withColumn("_latest", latest).where(
+        F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
+    if keys:
+        closed = sums.join(closed.select("_wstart"), "_wstart", "left_semi")
     return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")
 
 

@@ -83,3 +83,13 @@ def test_rollup_equals_row_by_row_model_with_tiny_blocks(spark, events):
         "log", "offset", F.timestamp_millis("ms").alias("ts"), "data")
     out = et.rollup(df, ["log"], ["offset"], size=1000, delay=700, block_rows=4).collect()
     assert _ms(out) == _model(logs, 1000, 700)
+
+
+def test_closed_windows_with_keys_use_the_latest_time_over_all_keys(spark):
+    rows = [("a", 1000, 1), ("a", 1500, 2), ("b", 2100, 5), ("b", 4100, 7), ("a", 3000, 9)]
+    df = spark.createDataFrame(rows, "k string, ms long, data long").select(
+        "k", F.timestamp_millis("ms").alias("ts"), "data")
+    got = {(r.k, int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)): r.v
+           for r in et.closed_windows(df, "ts", "data", 1000, 1000, keys=["k"]).collect()}
+    # The latest time is 4100 ms, so windows ending by 3100 ms are closed; 3000-4000 stays open.
+    assert got == {("a", 1000): 3, ("b", 2000): 5}
