@@ -23,8 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     have at least as many splits as cores and are left as they are (no shuffle).
     Tables whose rows need little work per row are not spread.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def path(folder: str, name: str) -> str:
