@@ -92,8 +92,9 @@ def test_topic_archive_writes_csv_and_quarantine(spark, tmp_path):
     values = [b'{"timestamp":"2019-03-06T16:00:01.000+01:00","data":5}', b'{"timestamp":"a,b","data":"7"}',
               b'{"data":5.7}', b'{"timestamp":"x","data":1,"extra":2}', b"", None]
     _land(spark, envelope_rows(values, topic="raw-records"), src, per_file=3)
-    q = jobs.start_topic_archive(spark, src, arch, quar, ckpt, trigger={"availableNow": True})
-    q.awaitTermination(300)
+    for _ in range(2):
+        q = jobs.start_topic_archive(spark, src, arch, quar, ckpt, trigger={"availableNow": True})
+        q.awaitTermination(300)
     lines = sorted(r.value for r in spark.read.text(arch).collect())
     assert lines == sorted(['2019-03-06T16:00:01.000+01:00,5', '"a,b",7', ',5'])
     reasons = sorted(r.reason for r in spark.read.parquet(quar).collect())
