@@ -67,16 +67,23 @@ def drop_late_stream(readings: DataFrame, log_cols: list[str], order_col: str, t
 
 
 def rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 second",
-                  log_cols: tuple[str, ...] = ("topic", "partition"), emit_delay: str | None = None) -> DataFrame:
+                  log_cols: tuple[str, ...] = ("topic", "partition"), emit_delay: str | None = None,
+                  native: bool = False) -> DataFrame:
     """Closed-window sums ``(ts, v)`` of on-time readings from a stream of topic messages.
 
     The per-log filter drops late readings exactly; ``withWatermark`` then closes
     windows (append mode emits each once). Spark keeps one watermark for the
     query, following the most advanced log; ``emit_delay`` (default: ``delay``)
     can be raised when logs drift apart so a slower log's kept rows still count.
+    ``native=True`` skips the per-log filter (no Python, no per-log state) and
+    relies on the query-wide watermark alone: the throughput mode.
+
+    Each log must reach the stream in offset order across micro-batches, as a
+    Kafka partition does; with the Parquet transport, land each log's files in
+    offset order.
     """
     readings = decode_readings(messages).select(*log_cols, "offset", "ts", "data")
-    kept = drop_late_stream(readings, list(log_cols), "offset", "ts", size, delay)
+    kept = readings if native else drop_late_stream(readings, list(log_cols), "offset", "ts", size, delay)
     sums = (kept.withWatermark("ts", emit_delay or delay)
                 .groupBy(F.window("ts", size)).agg(F.sum("data").alias("v")))
     return insert_into(sums.select(F.col("window.start").alias("wstart"), F.col("v").cast("long")), ROLLUP_SINK)
@@ -103,7 +110,7 @@ def console_copy(batch: DataFrame, batch_id: int) -> None:
 
 def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint: str | None = None, *,
                  table: str | None = None, topics: str | list[str] = "sensor-input", transport: str = "parquet",
-                 size: str = "1 second", delay: str = "1 second", print_rows: bool = True,
+                 size: str = "1 second", delay: str = "1 second", print_rows: bool = True, native: bool = False,
                  source_options: dict[str, str] | None = None, trigger: dict | None = None) -> StreamingQuery:
     """The flagship job: topic -> readings -> late filter -> closed 1 s sums -> rollup topic (+ table, console).
 
@@ -114,7 +121,7 @@ def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint
     written twice.
     """
     ckpt = _checkpoint(spark, checkpoint, "reading_rollup")
-    sums = rollup_stream(topic_stream(spark, source, topics, transport, source_options), size, delay)
+    sums = rollup_stream(topic_stream(spark, source, topics, transport, source_options), size, delay, native=native)
 
     def to_topic(batch: DataFrame, batch_id: int) -> None:
         write_topic_batch(batch.select(rollup_message("ts", "v").alias("value")), rollup_topic, "rollup-output",

@@ -153,3 +153,14 @@ def test_quarantine_jobs(spark, tmp_path):
     q.awaitTermination(300)
     assert sorted((r.line_no, r.reason) for r in spark.read.parquet(lquar).collect()) == [(2, "blank"),
                                                                                          (3, "bad_timestamp")]
+
+
+def test_native_rollup_stream_counts_every_reading(spark, tmp_path):
+    rows = envelope_rows([reading_json(t, d) for t, d in SEVEN_READINGS])
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(spark, rows, src, per_file=len(rows))
+    q = jobs.start_rollup(spark, src, out, ckpt, print_rows=False, native=True, trigger={"availableNow": True})
+    q.awaitTermination(300)
+    # One micro-batch: nothing is behind the watermark yet, so the late reading counts.
+    assert {m["ts"]: m["v"] for m in _rollups(spark, out)} == {1551884401000: 13, 1551884402000: 6,
+                                                               1551884403000: 9}
