@@ -190,6 +190,20 @@ def consumer_lines(spark: SparkSession, folder: str, topic: str = SENSOR) -> Dat
                     consumer_line("offset", utf8("key"), utf8("value")).alias("line"))
 
 
+def resent_messages_by_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic log: messages, distinct (key, value) payloads, and messages that repeat an earlier payload.
+
+    At-least-once producers send some messages again; the rollup counts each copy,
+    so a rising ``resent`` share explains totals that run high. Copies are counted
+    map-side per payload before the shuffle, then summed per log.
+    """
+    m = tables.topics(spark, folder).where(F.col("value").isNotNull())
+    per_payload = m.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+    return (per_payload.groupBy("topic", "partition")
+            .agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("payloads"))
+            .withColumn("resent", F.col("messages") - F.col("payloads")))
+
+
 def log_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic log: message count, offset and send-time ranges, null values."""
     return _log_positions(tables.topics(spark, folder))

@@ -120,6 +120,11 @@ FROM rd"""
 
 TOPIC_REPLAY_SQL = """SELECT "partition", "offset", key, value FROM topic_messages WHERE topic = 'sensor-input'"""
 
+RESENT_MESSAGES_BY_LOG_SQL = """SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS messages, count(*) AS payloads,
+       CAST(sum(n) AS BIGINT) - count(*) AS resent
+FROM (SELECT topic, "partition", key, value, count(*) AS n FROM topic_messages WHERE value IS NOT NULL GROUP BY ALL)
+GROUP BY 1, 2"""
+
 LOG_POSITIONS_SQL = """SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
        max("offset") AS last_offset, make_timestamp(epoch_us(min("timestamp"))) AS first_sent,
        make_timestamp(epoch_us(max("timestamp"))) AS last_sent, count(*) FILTER (WHERE value IS NULL) AS null_values
@@ -327,6 +332,7 @@ ALL: dict[str, str] = {
     "restamped_readings": RESTAMPED_READINGS_SQL,
     "topic_replay": TOPIC_REPLAY_SQL,
     "log_positions": LOG_POSITIONS_SQL,
+    "resent_messages_by_log": RESENT_MESSAGES_BY_LOG_SQL,
     "reading_rejects": READING_REJECTS_SQL,
     "line_rejects": LINE_REJECTS_SQL,
     "line_ingest": LINE_INGEST_SQL,
