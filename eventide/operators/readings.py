@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.jsoncodec import parse_reading, reading_fields, reading_reject_reason
+from eventide.functions.rows import select_where
 from eventide.sources.files import strip_line
 
 READING_TOPICS = ("sensor-input", "mic-input", "raw-records")
@@ -29,9 +30,8 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
     d = messages.select(*keep, F.col("value").cast("string").alias("_text"))
     d = _with_parsed(d, "_text")
     ok, ts, data = reading_fields(F.col("_p"))
-    return (d.select(*keep, ok.alias("_ok"), ts.alias("ts"), data.alias("data"),
-                     F.col("_p.timestamp").alias("timestamp"))
-             .where(F.col("_ok")).drop("_ok"))
+    return select_where(d, ok, *[F.col(c) for c in keep], ts.alias("ts"), data.alias("data"),
+                        F.col("_p.timestamp").alias("timestamp"))
 
 
 def reading_rejects(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
@@ -40,7 +40,8 @@ def reading_rejects(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
     d = _with_parsed(d, "_text")
     reason = reading_reject_reason(F.col("_text"), F.col("_p"), is_null=F.col("value").isNull(),
                                    is_empty=F.length(F.col("value")) == 0)
-    return d.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    d = d.select(*keep, reason.alias("reason"))
+    return select_where(d, F.col("reason").isNotNull(), *[F.col(c) for c in keep], F.col("reason"))
 
 
 def decode_line_readings(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
@@ -48,8 +49,7 @@ def decode_line_readings(lines: DataFrame, keep: tuple[str, ...] = ("file", "lin
     d = lines.select(*keep, strip_line("line").alias("_text"))
     d = _with_parsed(d, "_text")
     ok, ts, data = reading_fields(F.col("_p"))
-    return (d.select(*keep, ok.alias("_ok"), ts.alias("ts"), data.alias("data"))
-             .where(F.col("_ok")).drop("_ok"))
+    return select_where(d, ok, *[F.col(c) for c in keep], ts.alias("ts"), data.alias("data"))
 
 
 def line_rejects(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
@@ -58,4 +58,5 @@ def line_rejects(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no"))
     d = _with_parsed(d, "_text")
     reason = reading_reject_reason(F.col("_text"), F.col("_p"), is_null=F.lit(False),
                                    is_empty=F.coalesce(F.length("_text") == 0, F.lit(True)), empty_reason="blank")
-    return d.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    d = d.select(*keep, reason.alias("reason"))
+    return select_where(d, F.col("reason").isNotNull(), *[F.col(c) for c in keep], F.col("reason"))

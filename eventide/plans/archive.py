@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.jsoncodec import archive_record
+from eventide.functions.rows import select_where
 from eventide.functions.text import csv_line
 from eventide.plans import tables
 
@@ -21,13 +22,13 @@ def validated(messages: DataFrame) -> DataFrame:
 def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Passing messages as the archive's rows ``(timestamp, data)``."""
     v = validated(tables.topics(spark, folder, ARCHIVE_TOPIC))
-    return v.where(F.col("reason").isNull()).select("timestamp", "data")
+    return select_where(v, F.col("reason").isNull(), F.col("timestamp"), F.col("data"))
 
 
 def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Failing messages with the first failed rule: ``(partition, offset, reason)``."""
     v = validated(tables.topics(spark, folder, ARCHIVE_TOPIC))
-    return v.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return select_where(v, F.col("reason").isNotNull(), F.col("partition"), F.col("offset"), F.col("reason"))
 
 
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:

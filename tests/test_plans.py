@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from eventide.plans import dashboard, readings
 
 
@@ -37,3 +39,11 @@ def test_results_do_not_depend_on_the_callers_time_zone(spark, sf_small):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert first == sorted(r.restamped_readings(spark, sf_small).collect())
     assert days == sorted(dashboard.dashboard_day_histogram(spark, sf_small).collect())
+
+
+@pytest.mark.parametrize("query", ["reading_rollup", "readings_typed", "reading_rejects", "late_readings"])
+def test_each_message_is_parsed_once(spark, sf_small, query):
+    from eventide.plans import readings as r
+    plan = getattr(r, query)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("from_json" in line for line in filters), filters
