@@ -15,5 +15,5 @@ def select_where(df: DataFrame, condition: Column, *cols: Column) -> DataFrame:
     zero-or-one-element array there is no filter to push, so the parse computed
     in ``df`` is evaluated once per row.
     """
-    packed = F.array_compact(F.array(F.when(condition, F.struct(*cols))))
+    packed = F.when(condition, F.array(F.struct(*cols)))  # a null array explodes to no row
     return df.select(F.explode(packed).alias("_row")).select("_row.*")

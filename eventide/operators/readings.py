@@ -22,16 +22,18 @@ def _with_parsed(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("_p", parse_reading(F.col(text_col)))
 
 
-def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "key")) -> DataFrame:
-    """Readings among topic messages: ``keep..., ts, data, timestamp`` (the event-time text as sent).
+def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "key"),
+                    with_text: bool = False) -> DataFrame:
+    """Readings among topic messages: ``keep..., ts, data`` (plus ``timestamp``, the event time as sent).
 
-    Only the columns needed are read; the JSON is parsed once per message, inside the JVM.
+    Ask only for the columns a query needs: the scan reads exactly those. The
+    JSON is parsed once per message, inside the JVM.
     """
     d = messages.select(*keep, F.col("value").cast("string").alias("_text"))
     d = _with_parsed(d, "_text")
     ok, ts, data = reading_fields(F.col("_p"))
-    return select_where(d, ok, *[F.col(c) for c in keep], ts.alias("ts"), data.alias("data"),
-                        F.col("_p.timestamp").alias("timestamp"))
+    text = [F.col("_p.timestamp").alias("timestamp")] if with_text else []
+    return select_where(d, ok, *[F.col(c) for c in keep], ts.alias("ts"), data.alias("data"), *text)
 
 
 def reading_rejects(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:

@@ -27,8 +27,13 @@ WINDOW = "1 second"
 DELAY = "1 second"
 
 
-def sensor_readings(spark: SparkSession, folder: str, topics=SENSOR) -> DataFrame:
-    return decode_readings(tables.topics(spark, folder, topics))
+LOG = ("partition", "offset")
+
+
+def sensor_readings(spark: SparkSession, folder: str, topics=SENSOR, keep: tuple[str, ...] = LOG,
+                    with_text: bool = False) -> DataFrame:
+    """Readings of the given topics with the columns ``keep``, ``ts`` and ``data``."""
+    return decode_readings(tables.topics(spark, folder, topics), keep, with_text)
 
 
 def reading_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +71,19 @@ def reading_rollup_native(spark: SparkSession, folder: str) -> DataFrame:
     minus the delay are reported. No per-log ordering is needed, so the plan is
     a scan, a map-side partial sum and one small shuffle.
     """
-    r = sensor_readings(spark, folder)
+    r = sensor_readings(spark, folder, keep=())
     return et.closed_windows(r, "ts", "data", WINDOW, DELAY)
 
 
 def combined_topic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship rollup over sensor and microphone readings together; a log is (topic, partition)."""
-    r = sensor_readings(spark, folder, [SENSOR, MIC])
+    r = sensor_readings(spark, folder, [SENSOR, MIC], keep=("topic", *LOG))
     return et.rollup(r, ["topic", "partition"], ["offset"], size=WINDOW, delay=DELAY)
 
 
 def device_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-device (message key), per-second sums of on-time readings, closed windows only."""
-    r = sensor_readings(spark, folder)
+    r = sensor_readings(spark, folder, keep=(*LOG, "key"))
     sums = et.rollup(r, ["partition"], ["offset"], size=WINDOW, delay=DELAY, keys=["key"])
     return sums.select(utf8("key").alias("device"), "ts", "v")
 
@@ -90,8 +95,7 @@ def rollup_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of all reading topics: ``(topic, partition, offset, ts, data)``."""
-    return decode_readings(tables.topics(spark, folder, list(READING_TOPICS))).select(
-        "topic", "partition", "offset", "ts", "data")
+    return decode_readings(tables.topics(spark, folder, list(READING_TOPICS)), ("topic", *LOG))
 
 
 def reading_watermarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +116,7 @@ def late_counts_by_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition of ``sensor-input``: messages, readings, late readings and the late share."""
     messages = tables.topics(spark, folder, SENSOR)
     per_log = messages.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
-    flagged = et.flag_late(decode_readings(messages), ["partition"], ["offset"], size=WINDOW, delay=DELAY)
+    flagged = et.flag_late(decode_readings(messages, LOG), ["partition"], ["offset"], size=WINDOW, delay=DELAY)
     counts = flagged.groupBy("partition").agg(F.count(F.lit(1)).alias("readings"),
                                               F.count_if("late").alias("late"))
     out = per_log.join(counts, "partition", "left")
@@ -138,13 +142,13 @@ def late_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second count and sum over every reading of the stored log, late ones included."""
-    r = sensor_readings(spark, folder)
+    r = sensor_readings(spark, folder, keep=())
     return et.tumbling_sums(r, "ts", "data", WINDOW, count_col="doc_count")
 
 
 def device_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per device key: reading count, sum of data and first/last event time over the whole topic."""
-    r = sensor_readings(spark, folder)
+    r = sensor_readings(spark, folder, keep=("key",))
     agg = r.groupBy("key").agg(F.count(F.lit(1)).alias("readings"), F.sum("data").alias("total"),
                                F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return agg.select(utf8("key").alias("device"), "readings", "total", "first_ts", "last_ts")
@@ -156,7 +160,7 @@ def approx_distinct_devices_per_minute(spark: SparkSession, folder: str) -> Data
     Uses mergeable HLL sketches (exact for small counts, about 1% error beyond),
     so only one sketch per minute and task crosses the shuffle.
     """
-    r = sensor_readings(spark, folder).where(F.col("key").isNotNull())
+    r = sensor_readings(spark, folder, keep=("key",)).where(F.col("key").isNotNull())
     return (r.groupBy(F.date_trunc("minute", "ts").alias("minute"))
              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", 14)).alias("devices")))
 
@@ -168,7 +172,7 @@ def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Readings rendered as ``Record{timestamp=..., data=...}`` log lines."""
-    r = sensor_readings(spark, folder)
+    r = sensor_readings(spark, folder, with_text=True)
     return r.select("partition", "offset", record_line("timestamp", "data").alias("line"))
 
 

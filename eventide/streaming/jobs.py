@@ -82,7 +82,7 @@ def rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 s
     Kafka partition does; with the Parquet transport, land each log's files in
     offset order.
     """
-    readings = decode_readings(messages).select(*log_cols, "offset", "ts", "data")
+    readings = decode_readings(messages, (*log_cols, "offset"))
     kept = readings if native else drop_late_stream(readings, list(log_cols), "offset", "ts", size, delay)
     sums = (kept.withWatermark("ts", emit_delay or delay)
                 .groupBy(F.window("ts", size)).agg(F.sum("data").alias("v")))
