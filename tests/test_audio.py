@@ -58,7 +58,7 @@ def test_peak_hold_sequence():
 
 
 def _model_frames(table):
-    """Reference model: sequential float32 arithmetic, one recording at a time."""
+    """Model: sequential float32 arithmetic, one recording at a time."""
     seen, out = set(), {}
     for r in table:
         key = (r["device"], r["started_at"])

@@ -164,3 +164,23 @@ def test_native_rollup_stream_counts_every_reading(spark, tmp_path):
     # One micro-batch: nothing is behind the watermark yet, so the late reading counts.
     assert {m["ts"]: m["v"] for m in _rollups(spark, out)} == {1551884401000: 13, 1551884402000: 6,
                                                                1551884403000: 9}
+
+
+def test_rollup_stream_equals_batch_on_all_partitions_in_arrival_order(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import Window
+
+    from eventide.plans import readings
+
+    folder = os.path.join(data_root, "sf0.001")
+    msgs = read_topics(spark, os.path.join(folder, "topic_messages.parquet"), "sensor-input")
+    chunks = msgs.withColumn("chunk", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for c in range(1, 7):
+        chunks.where(F.col("chunk") == c).drop("chunk").coalesce(1).write.mode("append").parquet(src)
+    _run(spark, src, out, ckpt, 1)
+    streamed = {m["ts"]: m["v"] for m in _rollups(spark, out)}
+    batch = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v
+             for r in readings.reading_rollup(spark, folder).collect()}
+    assert streamed == batch
