@@ -109,3 +109,15 @@ def late_filter_state(key, chunks: Iterator[pd.DataFrame], state, size_ms: int,
     newest = int(running[-1]) if prev is None else max(int(prev), int(running[-1]))
     state.update((newest,))
     yield pdf.loc[~late]
+
+
+def hold_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Streaming peak hold for one device: frames of this micro-batch in time order, held value kept in state."""
+    held = state.get[0] if state.exists else 0.0
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["started_at", "frame_no"], kind="stable")
+    out, last = hold_peaks(pdf["peak"].to_numpy(dtype=np.float32), held)
+    state.update((float(last),))
+    yield pdf.assign(held_peak=out)

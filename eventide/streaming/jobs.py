@@ -26,7 +26,7 @@ from eventide.operators.readings import decode_readings
 from eventide.operators.relational import insert_into
 from eventide.plans.archive import validated
 from eventide.plans.dashboard import load_documents
-from eventide.schemas import ARCHIVE_ROW, ROLLUP_SINK, WIKI_EDIT
+from eventide.schemas import ARCHIVE_ROW, RECORDING, ROLLUP_SINK, WIKI_EDIT
 from eventide.session import checkpoint_root
 from eventide.sinks.topics import write_batch_table, write_topic_batch
 from eventide.sources.files import line_stream
@@ -245,6 +245,38 @@ def start_topic_archive(spark: SparkSession, source: str, archive: str, quaranti
     return _start(writer, trigger)
 
 
+def held_peaks_stream(recordings: DataFrame, dedupe_within: str = "1 hour") -> DataFrame:
+    """Streaming peak hold per device: ``device, started_at, frame_no, peak, held_peak``.
+
+    Repeated uploads of a recording are dropped when they arrive within
+    ``dedupe_within`` of each other (event time ``started_at``). Each device's held
+    value lives in the state store, so recordings must reach the stream in time
+    order per device, as a recorder uploads them.
+    """
+    from eventide.functions.audio import frame_stats, frames
+
+    rec = recordings.withWatermark("started_at", dedupe_within).dropDuplicatesWithinWatermark(["device", "started_at"])
+    f = frames(rec).select("device", "started_at", "frame_no", frame_stats("pcm")["peak"].alias("peak"))
+    schema = T.StructType([f.schema["device"], f.schema["started_at"], f.schema["frame_no"], f.schema["peak"],
+                           T.StructField("held_peak", T.FloatType())])
+    return f.groupBy("device").applyInPandasWithState(
+        K.hold_state, outputStructType=schema, stateStructType="held FLOAT", outputMode="append",
+        timeoutConf="NoTimeout")
+
+
+def start_held_peaks(spark: SparkSession, recordings_folder: str, out: str, checkpoint: str | None = None, *,
+                     max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Stream recordings landing in a folder to per-frame held peaks in a Parquet table (exactly once)."""
+    ckpt = _checkpoint(spark, checkpoint, "held_peaks")
+    reader = spark.readStream.schema(RECORDING)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    held = held_peaks_stream(reader.parquet(recordings_folder))
+    writer = (held.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+              .outputMode("append"))
+    return _start(writer, trigger)
+
+
 def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic: str,
                            checkpoint: str | None = None, *, transport: str = "parquet", clock: str = "processing",
                            trigger: dict | None = None) -> StreamingQuery:

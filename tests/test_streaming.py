@@ -184,3 +184,24 @@ def test_rollup_stream_equals_batch_on_all_partitions_in_arrival_order(spark, da
     batch = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v
              for r in readings.reading_rollup(spark, folder).collect()}
     assert streamed == batch
+
+
+def test_held_peaks_stream_equals_batch(spark, data_root, tmp_path):
+    import os
+
+    from eventide.plans import audio
+    from eventide.schemas import RECORDING
+
+    folder = os.path.join(data_root, "sf0.01")
+    rec = spark.read.schema(RECORDING).parquet(os.path.join(folder, "recordings.parquet"))
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ordered = [r for r in rec.orderBy("started_at").collect()]
+    half = len(ordered) // 2
+    for part in (ordered[:half], ordered[half:]):
+        spark.createDataFrame(part, RECORDING).coalesce(1).write.mode("append").parquet(src)
+    q = jobs.start_held_peaks(spark, src, out, ckpt, max_files_per_trigger=1, trigger={"availableNow": True})
+    q.awaitTermination(300)
+    assert q.exception() is None
+    got = {(r.device, r.started_at, r.frame_no): r.held_peak for r in spark.read.parquet(out).collect()}
+    expected = {(r.device, r.started_at, r.frame_no): r.held_peak for r in audio.held_peaks(spark, folder).collect()}
+    assert got == expected
