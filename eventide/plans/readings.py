@@ -25,8 +25,7 @@ SENSOR = "sensor-input"
 MIC = "mic-input"
 WINDOW = "1 second"
 DELAY = "1 second"
-
-
+# Columns that place a reading in its log: a partition of the topic, in offset order.
 LOG = ("partition", "offset")
 
 
@@ -45,8 +44,8 @@ def reading_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def rollup_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
     """A full reprocessing of the readings topic from offset 0; equals the flagship's rows.
 
-    :func:`eventide.streaming.rollup.start_rollup` with a fresh table and
-    checkpoint runs the same computation as a restartable stream.
+    :func:`eventide.streaming.jobs.start_rollup_replay` runs the same computation as
+    a restartable stream into a fresh table, never the live one.
     """
     return reading_rollup(spark, folder)
 
