@@ -53,3 +53,11 @@ def test_store_then_dashboard(spark, sf_small, tmp_path):
 def test_print_lines(spark, sf_small, capsys):
     n = publish.print_lines(readings.log_positions(spark, sf_small).select("topic"), "topic")
     assert n == len(capsys.readouterr().out.splitlines())
+
+
+def test_stored_trailing_total_prunes_day_partitions(spark, sf_small, tmp_path):
+    store = str(tmp_path / "store")
+    publish.store_rollup_documents(spark, sf_small, store)
+    plan = publish.stored_trailing_total(spark, store)._jdf.queryExecution().executedPlan().toString()
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
+    assert partition_filters and all("day" in line for line in partition_filters), plan
