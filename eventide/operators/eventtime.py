@@ -38,36 +38,66 @@ def _block_of(df: DataFrame, order_col: str, block_rows: int, block_micros: int)
     dtype = df.schema[order_col].dataType
     c = F.col(order_col)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(block_micros))
-    if isinstance(dtype, T.DateType):
-        return F.floor(F.unix_date(c) * F.lit(86_400_000_000) / F.lit(block_micros))
-    return F.floor(c / F.lit(block_rows))
+        blk = F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(block_micros))
+    elif isinstance(dtype, T.DateType):
+        blk = F.floor(F.unix_date(c) * F.lit(86_400_000_000) / F.lit(block_micros))
+    else:
+        blk = F.floor(c / F.lit(block_rows))
+    # Rows without an order value sort first in their log, so they form the first block.
+    return F.coalesce(blk.cast("long"), F.lit(-(1 << 62)))
+
+
+def _zero(dtype: T.DataType) -> Column | None:
+    """A stand-in value for null of this type, or None when the type has no natural one."""
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BinaryType):
+        return F.lit(bytearray())
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return None
+
+
+def log_keys(df: DataFrame, log_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for the log columns: each value (null replaced) and whether it was null.
+
+    Grouping, window partitioning and joins all use these same plain columns, so a
+    join on them is satisfied by the partitioning the window already produced and
+    never shuffles the rows a second time (a null-safe join would).
+    """
+    keys = []
+    for c in log_cols:
+        zero = _zero(df.schema[c].dataType)
+        value = (F.coalesce(F.col(c), zero) if zero is not None
+                 else F.coalesce(F.col(c).cast("string"), F.lit("")))
+        df = df.withColumn(f"_lk_{c}", value).withColumn(f"_ln_{c}", F.col(c).isNull())
+        keys += [f"_lk_{c}", f"_ln_{c}"]
+    return df, keys
 
 
 def _prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,
               block_rows: int, block_micros: int) -> DataFrame:
     log_cols, order_cols = list(log_cols), list(order_cols)
-    d = df.withColumn("_blk", _block_of(df, order_cols[0], block_rows, block_micros))
-    part = [*log_cols, "_blk"]
+    d, keys = log_keys(df, log_cols)
+    d = d.withColumn("_blk", _block_of(df, order_cols[0], block_rows, block_micros))
+    part = [*keys, "_blk"]
     # Block maxima: a map-side partial aggregate, so only one row per block and task is shuffled.
     blocks = d.groupBy(*part).agg(F.max(ms_col).alias("_bmax"))
     # One row per block: the carry-in from earlier blocks of the log, and the latest
     # event time over all logs (a window over block rows, whose number is the data
     # size over the block size).
     carry = blocks.select(
-        *[F.col(c).alias(f"_c_{c}") for c in part],
-        F.max("_bmax").over(Window.partitionBy(*log_cols).orderBy("_blk")
+        *part,
+        F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_blk")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.max("_bmax").over(Window.partitionBy()).alias(LATEST_MS))
     within = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_prev_in", F.max(ms_col).over(within))
-    cond = None
-    for c in part:
-        e = d[c].eqNullSafe(carry[f"_c_{c}"])
-        cond = e if cond is None else cond & e
-    joined = d.join(carry, cond, "left")
+    joined = d.join(carry, part, "left")
     return (joined.withColumn(PREV_MS, F.greatest(F.col("_carry"), F.col("_prev_in")))
-                  .drop("_carry", "_prev_in", "_blk", *[f"_c_{c}" for c in part]))
+                  .drop("_carry", "_prev_in", *part))
 
 
 def with_prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,

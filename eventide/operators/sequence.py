@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.eventtime import DEFAULT_BLOCK_MICROS, DEFAULT_BLOCK_ROWS, _block_of
+from eventide.operators.eventtime import DEFAULT_BLOCK_MICROS, DEFAULT_BLOCK_ROWS, _block_of, log_keys
 
 
 def with_position(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], name: str = "pos",
@@ -18,18 +18,13 @@ def with_position(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[s
     the small table of block sizes gives each block its starting position.
     """
     log_cols, order_cols = list(log_cols), list(order_cols)
-    part = [*log_cols, "_blk"]
-    d = df.withColumn("_blk", _block_of(df, order_cols[0], block_rows, block_micros))
+    d, keys = log_keys(df, log_cols)
+    d = d.withColumn("_blk", _block_of(df, order_cols[0], block_rows, block_micros))
+    part = [*keys, "_blk"]
     d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order_cols)) - 1)
     sizes = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select(*[F.col(c).alias(f"_c_{c}") for c in part],
-                          F.coalesce(F.sum("_n").over(Window.partitionBy(*log_cols).orderBy("_blk")
-                                                      .rowsBetween(Window.unboundedPreceding, -1)),
-                                     F.lit(0)).alias("_before"))
-    cond = None
-    for c in part:
-        e = d[c].eqNullSafe(before[f"_c_{c}"])
-        cond = e if cond is None else cond & e
-    out = d.join(before, cond, "left")
-    return out.withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")) \
-              .drop("_before", "_rn", "_blk", *[f"_c_{c}" for c in part])
+    before = sizes.select(*part, F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_before"))
+    out = d.join(before, part, "left")
+    return out.withColumn(name, (F.col("_before") + F.col("_rn")).cast("long")).drop("_before", "_rn", *part)

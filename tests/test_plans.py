@@ -47,3 +47,17 @@ def test_each_message_is_parsed_once(spark, sf_small, query):
     plan = getattr(r, query)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert not any("from_json" in line for line in filters), filters
+
+
+def test_carry_join_reuses_the_window_partitioning_when_not_broadcast(spark, sf_small):
+    from eventide.plans import readings as r
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = r.reading_rollup(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    # The rows are shuffled once, by the keys the block window and the join share.
+    assert "hashpartitioning(coalesce(" not in plan
