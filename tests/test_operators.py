@@ -44,6 +44,7 @@ def test_decode_json_failfast_stops_on_bad_message(spark):
 
 
 def test_edit_source_from_topic(spark):
+    # Made-up edit messages, one of them unreadable.
     msgs = envelope_frame(spark, envelope_rows([b'{"user":"u1","byte_diff":120,"title":"T"}', b"{bad"],
                                                topic="wiki-edits"))
     rows = edit_source(msgs).orderBy("seq").collect()

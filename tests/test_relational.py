@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def test_word_totals_sum_not_count(spark):
+    # Made-up word frequencies, with case variants, null words and null frequencies.
     pairs = spark.createDataFrame([("Hello", 1), ("Ciao", 1), ("Hello", 1), ("hello", 5), (None, 2),
                                    (None, None), ("x", None)], WORD_FREQ)
     got = {r.word: r.frequency for r in word_totals_of(pairs).collect()}
@@ -23,6 +24,7 @@ def test_word_totals_sum_not_count(spark):
 
 
 def test_edit_volume_windows(spark):
+    # Made-up edits: (arrival second, user, byte difference).
     rows = [(0.0, "u1", 120), (1.0, "u2", -40), (4.999, "u1", -20), (5.0, "u1", 7), (6.0, "u2", 15),
             (7.0, "u2", -15), (60.0, "u3", 1), (61.0, "u3", None)]
     df = spark.createDataFrame([(dt.datetime.fromtimestamp(t, UTC), u, b) for t, u, b in rows],

@@ -73,6 +73,7 @@ def test_line_ingest_sends_each_line_once(spark, tmp_path):
 
 def test_rollup_loader_stores_by_day_once(spark, tmp_path):
     src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    # Made-up rollup messages, one unreadable and one empty.
     rows = envelope_rows([b'{"ts":1551884401000,"v":6}', b'{"ts":1551884402000,"v":6}', b"{bad", None],
                          topic="rollup-output")
     _land(spark, rows, src, per_file=2)
@@ -89,6 +90,7 @@ def test_rollup_loader_stores_by_day_once(spark, tmp_path):
 
 def test_topic_archive_writes_csv_and_quarantine(spark, tmp_path):
     src, arch, quar, ckpt = (str(tmp_path / n) for n in ("src", "arch", "quar", "ckpt"))
+    # Made-up raw records covering each strict-validation outcome.
     values = [b'{"timestamp":"2019-03-06T16:00:01.000+01:00","data":5}', b'{"timestamp":"a,b","data":"7"}',
               b'{"data":5.7}', b'{"timestamp":"x","data":1,"extra":2}', b"", None]
     _land(spark, envelope_rows(values, topic="raw-records"), src, per_file=3)
