@@ -107,7 +107,8 @@ def with_prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[s
     ``order_cols`` give arrival order within a log; the first of them must be
     non-decreasing in arrival order (an offset, a line number, a start time), as
     blocks are cut on it. The carry-in table has one row per block; Spark
-    broadcasts it when its measured size allows and shuffle-joins it otherwise.
+    broadcasts it when its measured size allows, and otherwise joins it on the
+    partitioning the block window already produced, moving only the carry table.
     """
     return _prev_max(df, log_cols, order_cols, ms_col, block_rows, block_micros).drop(LATEST_MS)
 
