@@ -29,7 +29,10 @@ def write_topic_batch(df: DataFrame, location: str, topic: str, batch_id: int, t
                       value: str | Column = "value", key: str | Column | None = None) -> None:
     """Append one micro-batch of rows to a topic (idempotent per batch id for the Parquet transport)."""
     if transport == "kafka":
-        out = df.select((F.col(value) if isinstance(value, str) else value).cast("string").alias("value"))
+        cols = [(F.col(value) if isinstance(value, str) else value).cast("string").alias("value")]
+        if key is not None:
+            cols.append((F.col(key) if isinstance(key, str) else key).cast("string").alias("key"))
+        out = df.select(*cols)
         out.write.format("kafka").option("kafka.bootstrap.servers", location).option("topic", topic).save()
         return
     if transport != "parquet":

@@ -285,7 +285,8 @@ def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic
     ``clock="processing"`` stamps each micro-batch with the time it runs, as the
     live feed job counts; ``clock="arrival"`` windows on the stored ``arrived_at``
     so a replay gives the same windows. Windows are updated as batches arrive
-    (update mode); each update is one message.
+    (update mode); each update is one message keyed ``<window start ms>|<user>``,
+    and the latest message of a key holds that window's total.
     """
     ckpt = _checkpoint(spark, checkpoint, f"edit_volume_{clock}")
     edits = spark.readStream.schema(WIKI_EDIT).parquet(edits_folder).where(F.col("user").isNotNull())
@@ -299,8 +300,10 @@ def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic
                  .agg(F.coalesce(F.sum("byte_diff"), F.lit(0)).cast("long").alias("bytes")))
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        write_topic_batch(batch.select(pair_line("user", "bytes").alias("value")), results_topic,
-                          "edit-volume", batch_id, transport)
+        # Keyed by window and user, so a reader keeps the latest message per key (a compacted topic).
+        key = F.concat(F.unix_millis("window.start").cast("string"), F.lit("|"), F.col("user"))
+        write_topic_batch(batch.select(key.alias("key"), pair_line("user", "bytes").alias("value")), results_topic,
+                          "edit-volume", batch_id, transport, key="key")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(send)
     return _start(writer, trigger)

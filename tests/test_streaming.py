@@ -207,3 +207,27 @@ def test_held_peaks_stream_equals_batch(spark, data_root, tmp_path):
     got = {(r.device, r.started_at, r.frame_no): r.held_peak for r in spark.read.parquet(out).collect()}
     expected = {(r.device, r.started_at, r.frame_no): r.held_peak for r in audio.held_peaks(spark, folder).collect()}
     assert got == expected
+
+
+def test_edit_volume_stream_latest_per_key_equals_batch(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import Window
+
+    from eventide.plans import edits
+    from eventide.schemas import WIKI_EDIT
+
+    folder = os.path.join(data_root, "sf0.001")
+    feed = spark.read.schema(WIKI_EDIT).parquet(os.path.join(folder, "wiki_edits.parquet"))
+    landing, topic, ckpt = str(tmp_path / "edits"), str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    chunks = feed.withColumn("chunk", F.ntile(3).over(Window.orderBy("arrived_at", "seq")))
+    for c in range(1, 4):
+        chunks.where(F.col("chunk") == c).drop("chunk").coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        q = jobs.start_live_edit_volume(spark, landing, topic, ckpt, clock="arrival", trigger={"availableNow": True})
+        q.awaitTermination(300)
+        assert q.exception() is None
+    msgs = read_topics(spark, topic, "edit-volume")
+    latest = msgs.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("offset"))))
+    got = sorted(r.v for r in latest.where("n = 1").select(F.col("value").cast("string").alias("v")).collect())
+    assert got == sorted(r.value for r in edits.edit_volume(spark, folder).collect())
