@@ -6,7 +6,8 @@ odd trailing byte is ignored. Loudness follows the recorder's 32-bit float
 arithmetic exactly: squares are summed in sample order in float32, divided by
 the sample count, square-rooted, and the level is ``int(rms * 100f)``.
 
-Framing is plain Spark SQL (``sequence`` + ``posexplode`` + binary ``substr``);
+Framing is plain Spark SQL (the bytes cut into an array of frames with
+``transform`` over ``sequence`` and binary ``substr``, then ``posexplode``);
 the per-frame arithmetic runs in Arrow-batched pandas UDFs with NumPy, which
 reinterpret bytes as int16 without a per-sample JVM expression.
 """
