@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.jsoncodec import reading_message, rollup_message
+from eventide.functions.jsoncodec import parse_reading, reading_fields, reading_message, rollup_message
 from eventide.functions.text import consumer_line, record_line, utf8
 from eventide.functions.timefmt import iso_at_offset
 from eventide.operators import eventtime as et
@@ -112,17 +112,21 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_counts_by_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition of ``sensor-input``: messages, readings, late readings and the late share."""
+    """Per partition of ``sensor-input``: messages, readings, late readings and the late share.
+
+    Every message goes through the late rule, with a null event time when it is
+    not a reading: such rows move no maxima and are never late, so one aggregate
+    counts messages, readings and late readings together, without a join.
+    """
     messages = tables.topics(spark, folder, SENSOR)
-    per_log = messages.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
-    flagged = et.flag_late(decode_readings(messages, LOG), ["partition"], ["offset"], size=WINDOW, delay=DELAY)
-    counts = flagged.groupBy("partition").agg(F.count(F.lit(1)).alias("readings"),
-                                              F.count_if("late").alias("late"))
-    out = per_log.join(counts, "partition", "left")
-    readings = F.coalesce(F.col("readings"), F.lit(0).cast("long"))
-    late = F.coalesce(F.col("late"), F.lit(0).cast("long"))
-    return out.select("partition", "messages", readings.alias("readings"), late.alias("late"),
-                      F.when(readings > 0, late / readings).alias("late_share"))
+    d = messages.select("partition", "offset", parse_reading(F.col("value").cast("string")).alias("_p"))
+    ok, ts, _ = reading_fields(F.col("_p"))
+    every = d.select("partition", "offset", F.when(ok, ts).alias("ts"))
+    flagged = et.flag_late(every, ["partition"], ["offset"], size=WINDOW, delay=DELAY)
+    counts = flagged.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("ts").alias("readings"),
+        F.count_if(F.col("late") & F.col("ts").isNotNull()).alias("late"))
+    return counts.withColumn("late_share", F.when(F.col("readings") > 0, F.col("late") / F.col("readings")))
 
 
 def late_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
