@@ -23,7 +23,7 @@ from eventide.llm.wordhash import NOT_SPACE, mix, ngrams, split_words, window_st
 
 FRAGMENTS_LOG2 = 2  # the order is cut into 4 fragments
 FREQUENT = 5_000  # an n-gram is frequent if more than one in so many documents has it
-LEADING = 3  # n-grams at the beginning of a set by which records first look for a neighbour
+CENTRES = 4  # records at each n-gram that all others are compared with first
 MOST_SENT = 1_000_000  # records whose keys are sent to every executor; more are joined by a shuffle
 
 
@@ -123,29 +123,42 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     return total.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b")
 
 
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Each record with the smallest record that has one of its leading n-grams."""
-    leading = shared.where(F.col("place") < LEADING).select("gram", "record")
-    least = leading.groupBy("gram").agg(F.min("record").alias("a"))
-    return leading.join(least, "gram").where("a != record").select("a", F.col("record").alias("b")).distinct()
+def _open(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of n-grams that records of several components have, with their components."""
+    known = components.select(F.col("node").alias("record"), "component")
+    rows = shared.join(known, "record", "left").withColumn("component", F.coalesce("component", "record"))
+    groups = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(rows.join(groups.where("low < high"), "gram").drop("low", "high"), "open")
 
 
-def _other_pairs(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All further pairs that can be similar and are not yet connected.
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Of records a and b that met at an n-gram, the distinct pairs that can be similar.
 
     The first n-gram that two sets share leaves as many to share as follow it in both.
     """
-    known = components.select(F.col("node").alias("record"), "component")
-    rows = shared.join(known, "record", "left").withColumn("component", F.coalesce("component", "record"))
-    groups = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = stored(rows.join(groups.where("low < high"), "gram").drop("low", "high"), "open")
-    side = {k: rows.select("gram", *(F.col(c).alias(f"{c}_{k}") for c in ("component", "record", "place", "n"))) for k in "ab"}
-    sets = {k: side[k].select("gram", f"component_{k}").distinct() for k in "ab"}
-    met = sets["a"].join(sets["b"], "gram").where("component_a < component_b")
     least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    pairs = met.join(side["a"], ["gram", "component_a"]).join(side["b"], ["gram", "component_b"]).where(
-        (F.col("n_a") - F.col("place_a") >= least) & (F.col("n_b") - F.col("place_b") >= least))
-    return pairs.select(F.least("record_a", "record_b").alias("a"), F.greatest("record_a", "record_b").alias("b")).distinct()
+    able = met.where((F.col("n_a") - F.col("place_a") >= least) & (F.col("n_b") - F.col("place_b") >= least))
+    return able.select(F.least("record_a", "record_b").alias("a"), F.greatest("record_a", "record_b").alias("b")).distinct()
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "record", "place", "n")))
+
+
+def _star_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Each record with up to ``CENTRES`` records of other components at each of its n-grams."""
+    orders = (F.min(F.struct(F.xxhash64("component", F.lit(k)), "component", "record", "place", "n")) for k in range(CENTRES))
+    centres = rows.groupBy("gram").agg(F.array_distinct(F.transform(F.array(*orders), lambda c: F.struct(
+        *(c[name].alias(name) for name in ("component", "record", "place", "n"))))).alias("centre"))
+    centres = centres.select("gram", F.explode("centre").alias("centre")).select("gram", "centre.*")
+    return _pairs(_side(rows, "b").join(_side(centres, "a"), "gram").where("component_a != component_b"), percent)
+
+
+def _other_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of records that met and are not yet connected."""
+    sets = {k: _side(rows, k).select("gram", f"component_{k}").distinct() for k in "ab"}
+    met = sets["a"].join(sets["b"], "gram").where("component_a < component_b")
+    return _pairs(met.join(_side(rows, "a"), ["gram", "component_a"]).join(_side(rows, "b"), ["gram", "component_b"]), percent)
 
 
 def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = 5,
@@ -198,9 +211,11 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     segments = stored(segments.dropDuplicates(["record"]).select("record", "n", F.posexplode("parts").alias("fragment", "grams")),
                       "segments")
 
-    links = stored(_linked(_first_pairs(shared), segments, percent), "links")
-    more = _linked(_other_pairs(shared, connected_components(links), percent), segments, percent)
-    components = connected_components(links.union(more))
+    # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
+    alone = shared.withColumn("component", F.col("record"))
+    links = stored(_linked(_star_pairs(alone, percent), segments, percent), "links")
+    apart = _other_pairs(_open(shared, connected_components(links)), percent)
+    components = connected_components(links.union(_linked(apart, segments, percent)))
 
     own = found.groupBy("record").agg(F.min("doc_id").alias("least")).where("record is not null")
     own = own.join(components.withColumnRenamed("node", "record"), "record", "left") \
