@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -22,8 +22,11 @@ from eventide.llm.textmap import list_array, map_texts, slices
 from eventide.llm.wordhash import NOT_SPACE, mix, ngrams, split_words, window_starts
 
 FRAGMENTS_LOG2 = 2  # the order is cut into 4 fragments
+BITS = 2048  # of the bitmap that stands for a set in a first comparison
 FREQUENT = 5_000  # an n-gram is frequent if more than one in so many documents has it
 CENTRES = 4  # records at each n-gram that all others are compared with first
+LEADING = 32  # by the n-grams at so many first places
+SPARE = 32  # sets' beginnings hold one n-gram more for every so many in the set, and must share as many more
 MOST_SENT = 1_000_000  # records whose keys are sent to every executor; more are joined by a shuffle
 
 
@@ -113,31 +116,42 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those that are similar enough: overlaps are counted by fragment and summed by pair."""
-    left = segments.select(F.col("record").alias("a"), "fragment", F.col("grams").alias("own"), F.col("n").alias("n_a"))
-    right = segments.select(F.col("record").alias("b"), "fragment", "grams", F.col("n").alias("n_b"))
-    counted = pairs.join(right, "b").join(left, ["a", "fragment"]).select(
-        "a", "b", "n_a", "n_b", F.size(F.array_intersect("own", "grams")).cast("long").alias("both"))
-    total = counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both"))
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those that are similar enough: overlaps are counted by fragment and summed by pair.
+
+    Bitmaps go first: two sets differ in at least as many n-grams as their bitmaps do in bits.
+    """
+    maps = {k: sets.select(F.col("record").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab"}
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    both = F.col("n_a") + F.col("n_b")
+    near = pairs.join(maps["b"], "b").join(maps["a"], "a").where((both - apart) * (100 + percent) >= both * (2 * percent))
+    parts = sets.select("record", F.posexplode("parts").alias("fragment", "grams"))
+    left = parts.select(F.col("record").alias("a"), "fragment", F.col("grams").alias("own"))
+    counted = near.select("a", "b", "n_a", "n_b").join(parts.withColumnRenamed("record", "b"), "b").join(left, ["a", "fragment"])
+    total = counted.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("own", "grams")).cast("long").alias("both")) \
+        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both"))
     return total.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b")
 
 
-def _open(shared: DataFrame, components: DataFrame) -> DataFrame:
+def _open(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """The rows of n-grams that records of several components have, with their components."""
     known = components.select(F.col("node").alias("record"), "component")
     rows = shared.join(known, "record", "left").withColumn("component", F.coalesce("component", "record"))
-    groups = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(rows.join(groups.where("low < high"), "gram").drop("low", "high"), "open")
+    groups = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+    met = rows.join(groups.where("low < high"), "gram")
+    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))  # set that a record could be similar to here
+    return stored(met.where(_can_be_similar(F.col("n"), F.col("place"), smallest, percent)).select(rows.columns), "open")
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Of records a and b that met at an n-gram, the distinct pairs that can be similar.
+def _can_be_similar(n: Column, place: Column, other: Column, percent: int) -> Column:
+    """Whether enough of a set's ``n`` n-grams follow from ``place`` on, if that is the first one shared with the other."""
+    return n - place >= F.ceil((n + other) * percent / (100 + percent))
 
-    The first n-gram that two sets share leaves as many to share as follow it in both.
-    """
-    least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    able = met.where((F.col("n_a") - F.col("place_a") >= least) & (F.col("n_b") - F.col("place_b") >= least))
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Of records a and b that met at an n-gram, the distinct pairs that can be similar."""
+    a, b = ([F.col(f"n_{k}"), F.col(f"place_{k}")] for k in "ab")
+    able = met.where(_can_be_similar(*a, b[0], percent) & _can_be_similar(*b, a[0], percent))
     return able.select(F.least("record_a", "record_b").alias("a"), F.greatest("record_a", "record_b").alias("b")).distinct()
 
 
@@ -175,21 +189,30 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     rows = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
 
+    def sizes(texts: pa.Array) -> list[pa.Array]:
+        grams, first = order.value.sets(texts, size)
+        return [pa.array(np.diff(first)), pa.array(_records(grams, first), mask=np.diff(first) == 0)]
+
     def beginnings(texts: pa.Array) -> list[pa.Array]:
         grams, first = order.value.sets(texts, size)
         n, record = np.diff(first), _records(grams, first)
-        prefix = np.where(n > 0, n + (-n * percent // 100) + 1, 0)
+        prefix = np.where(n > 0, n + (-n * percent // 100) + 1 + n // SPARE, 0)
         new = np.zeros(len(n), bool)
         new[np.unique(record, return_index=True)[1]] = True  # one beginning for equal sets
         prefix = np.where(new, prefix, 0)
         at = np.repeat(first[:-1] - (np.cumsum(prefix) - prefix), prefix) + np.arange(prefix.sum())
-        return [pa.array(n), pa.array(record, mask=n == 0), list_array(prefix, pa.array(grams[at].view(np.int64)))]
-
-    found = stored(map_texts(rows, "text", beginnings, "n long, record long, beginning array<long>",
-                             ["doc_id", "text_key"]), "sets")
-    postings = found.select("record", F.col("n").cast("int").alias("n"), F.posexplode("beginning").alias("place", "gram"))
-    shared = stored(postings.select("gram", "record", "place", "n").repartition("gram").sortWithinPartitions("gram", "record")
-                    .mapInArrow(_shared_only, "gram long, record long, place int, n int"), "shared")
+        return [pa.array(n, pa.int32()), pa.array(record), list_array(prefix, pa.array(grams[at].view(np.int64)))]
+
+    # Beginnings are made again from the texts, which takes less than keeping them.
+    found = stored(map_texts(rows, "text", sizes, "n long, record long", ["doc_id", "text_key"]), "sets")
+    postings = map_texts(rows, "text", beginnings, "n int, record long, beginning array<long>", []).select(
+        "record", "n", F.posexplode("beginning").alias("place", "gram"))
+    met = stored(postings.select("gram", "record", "place", "n").repartition("gram").sortWithinPartitions("gram", "record")
+                 .mapInArrow(_shared_only, "gram long, record long, place int, n int"), "met")
+    # A similar set is at least ``percent`` hundredths as large and shares one n-gram and its own spare ones.
+    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
+    able = met.groupBy("record", "n").count().where(F.col("count") >= least).select("record")
+    shared = stored(met.join(able, "record").select(met.columns), "shared")
 
     # The whole sets of the records that share anything, from one document of each.
     wanted = stored(shared.select("record").distinct().join(
@@ -205,17 +228,19 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
         fragment = (grams >> np.uint64(64 - FRAGMENTS_LOG2)).astype(np.int64)
         sizes = np.bincount((text_of << FRAGMENTS_LOG2) + fragment, minlength=len(texts) << FRAGMENTS_LOG2)
         parts = list_array(np.full(len(texts), 1 << FRAGMENTS_LOG2), list_array(sizes, pa.array(grams.view(np.int64))))
-        return [pa.array(_records(grams, first)), pa.array(np.diff(first)), parts]
+        bits = np.zeros((len(texts), BITS), bool)
+        bits[text_of, (grams % np.uint64(BITS)).astype(np.int64)] = True
+        bits = list_array(np.full(len(texts), BITS // 64), pa.array(np.packbits(bits, axis=1).ravel().view(np.int64)))
+        return [pa.array(_records(grams, first)), pa.array(np.diff(first)), bits, parts]
 
-    segments = map_texts(chosen, "text", cut, "record long, n long, parts array<array<long>>", [])
-    segments = stored(segments.dropDuplicates(["record"]).select("record", "n", F.posexplode("parts").alias("fragment", "grams")),
-                      "segments")
+    whole = map_texts(chosen, "text", cut, "record long, n long, bits array<long>, parts array<array<long>>", [])
+    whole = stored(whole.dropDuplicates(["record"]), "whole")
 
     # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
-    alone = shared.withColumn("component", F.col("record"))
-    links = stored(_linked(_star_pairs(alone, percent), segments, percent), "links")
-    apart = _other_pairs(_open(shared, connected_components(links)), percent)
-    components = connected_components(links.union(_linked(apart, segments, percent)))
+    alone = shared.where(F.col("place") < LEADING).withColumn("component", F.col("record"))
+    links = stored(_linked(_star_pairs(alone, percent), whole, percent), "links")
+    apart = _other_pairs(_open(shared, connected_components(links), percent), percent)
+    components = connected_components(links.union(_linked(apart, whole, percent)))
 
     own = found.groupBy("record").agg(F.min("doc_id").alias("least")).where("record is not null")
     own = own.join(components.withColumnRenamed("node", "record"), "record", "left") \
