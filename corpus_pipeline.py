@@ -1,3 +1,62 @@
-"""Clean a document table and pack it for training, stage by stage."""
+"""Clean a document table and pack it for training, stage by stage.
 
-STAGES = []
+Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
+the last return the columns of ``documents``; what a stage returns is stored before the next one reads it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.llm.decontaminate import benchmark_passages
+from eventide.llm.language import identify_languages, learn_languages
+from eventide.llm.packing import pack_documents
+from eventide.llm.repeats import remove_repeats
+from eventide.llm.similarity import keep_one_of_each
+from eventide.llm.storage import stored
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents in none of the languages that the table names."""
+    found = identify_languages(docs, learn_languages(docs))
+    return found.where(~F.col("rejected")).select(docs.columns)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_of_each(docs)
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out passages that repeat earlier text; documents of which nothing remains go."""
+    kept = remove_repeats(docs).where("n_removed < n_words")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that hold a passage of a benchmark."""
+    found = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(F.size("passages") == 0).select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut what remains into training sequences."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("language", known_languages),
+    ("near duplicates", without_near_duplicates),
+    ("repeated passages", without_repeats),
+    ("benchmark passages", without_benchmarks),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages in order, over the whole document table."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -177,7 +177,9 @@ def _other_pairs(rows: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = 5,
                     percent: int = 75) -> DataFrame:
-    """Groups of documents whose sets of ``size``-word n-grams are similar: doc_id, n_shingles, component_id.
+    """Groups of documents whose sets of ``size``-word n-grams are similar.
+
+    Returns doc_id, n_shingles, component_id, and two hashes: ``text_key`` tells texts apart, ``group_key`` groups.
 
     Two documents are linked when their sets' Jaccard similarity is at least ``percent`` hundredths;
     ``component_id`` is the smallest id that links lead to. Words are runs without white space, compared without case
@@ -246,8 +248,28 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     own = own.join(components.withColumnRenamed("node", "record"), "record", "left") \
         .withColumn("component", F.coalesce("component", "record"))
     named = own.join(own.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    return found.select("doc_id", "n", "record").join(named.select("record", "component_id"), "record", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.join(named.select("record", "component_id", "component"), "record", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key",
+        F.coalesce("component", F.xxhash64("doc_id", "text_key")).alias("group_key"))
+
+
+def keep_one_of_each(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest id stays, in one row.
+
+    Columns stay as they are. A text without words is a group of its own, as is each such text under another id.
+    """
+    found = near_duplicates(documents, text=text, doc_id=doc_id)
+    texts = stored(found.groupBy("group_key", "doc_id", "text_key").count(), "texts")
+    first = texts.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    goes = ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")))
+    marks = stored(texts.join(first, "group_key").select(F.col("doc_id").alias("mark_id"), F.col("text_key").alias("mark_key"),
+                                                         goes.alias("goes"), "count").where("goes or count > 1"), "marks")
+    if marks.count() <= MOST_SENT:
+        marks = F.broadcast(marks)
+    key = F.xxhash64(F.col(f"`{text}`").cast("string"))
+    marked = documents.join(marks, F.col(f"`{doc_id}`").eqNullSafe(F.col("mark_id")) & (key == F.col("mark_key")), "left")
+    repeated = marked.where("not goes").dropDuplicates(["mark_id", "mark_key"])
+    return marked.where("goes is null").union(repeated).select(*(f"`{c}`" for c in documents.columns))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
