@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from eventide.functions.timefmt import iso_instant
 
 CORRUPT = "_corrupt"
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Typed parse: `data` only converts from a JSON integer token; any other token
 # marks the record corrupt. `timestamp` as STRING keeps the raw text of any token.
-READING_PARSE = f"timestamp STRING, data BIGINT, {CORRUPT} STRING"
+READING_PARSE = f"m STRUCT<timestamp: STRING, data: BIGINT>, {CORRUPT} STRING"
 # Untyped parse: every field as text, so only malformed JSON marks the record corrupt.
-TEXT_PARSE = f"timestamp STRING, data STRING, {CORRUPT} STRING"
+TEXT_PARSE = f"m STRUCT<timestamp: STRING, data: STRING>, {CORRUPT} STRING"
 
 # Reasons a message is not a reading, in the order they are checked.
 READING_REASONS = ("null", "empty", "not_json", "not_object", "bad_timestamp", "bad_data")
@@ -40,21 +40,36 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _wrapped(text: Column) -> Column:
+    """The text as member ``m`` of an object: parsers stop after one value, but not inside another one.
+
+    Null for the rare text that would add members of its own, such as ``{"data":1},"k":2``.
+    """
+    whole = F.concat(F.lit('{"m":'), text, F.lit("}"))
+    return F.when(~text.rlike(r"\}\s*,") | (F.size(F.json_object_keys(whole)) == 1), whole)
+
+
 def parse_reading(text: Column | str) -> Column:
-    """Struct ``(timestamp, data, _corrupt)`` from one JSON text with the typed reading schema."""
-    return F.from_json(_c(text), READING_PARSE, _PERMISSIVE)
+    """Struct ``(m, _corrupt)`` with ``m`` the fields (timestamp, data) of a text that is one JSON object."""
+    return F.from_json(_wrapped(_c(text)), READING_PARSE, _PERMISSIVE)
+
+
+def one_json_value(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else null."""
+    several = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(several, "$[1]", "variant").isNull(), F.try_variant_get(several, "$[0]", "variant"))
 
 
 def reading_fields(parsed: Column) -> tuple[Column, Column, Column]:
     """(is_reading, event time, data) from a struct made by :func:`parse_reading`."""
-    ts = iso_instant(parsed["timestamp"])
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull() & ts.isNotNull() & parsed["data"].isNotNull()
-    return ok, ts, parsed["data"]
+    ts, data = iso_instant(parsed["m"]["timestamp"]), parsed["m"]["data"]
+    ok = parsed.isNotNull() & parsed[CORRUPT].isNull() & ts.isNotNull() & data.isNotNull()
+    return ok, ts, data
 
 
 def not_json_or_not_object(text: Column) -> Column:
     """For text that is not a JSON object: ``not_object`` when it is some other JSON value, else ``not_json``."""
-    return F.when(F.get_json_object(text, "$").isNotNull(), F.lit("not_object")).otherwise(F.lit("not_json"))
+    return F.when(one_json_value(text).isNotNull(), F.lit("not_object")).otherwise(F.lit("not_json"))
 
 
 def reading_reject_reason(text: Column | str, parsed: Column, *, is_null: Column, is_empty: Column,
@@ -66,14 +81,14 @@ def reading_reject_reason(text: Column | str, parsed: Column, *, is_null: Column
     """
     t = _c(text)
     ok, ts, _ = reading_fields(parsed)
-    untyped = F.from_json(t, TEXT_PARSE, _PERMISSIVE)
-    malformed = untyped.isNull() | untyped[CORRUPT].isNotNull()
+    untyped = F.from_json(_wrapped(t), TEXT_PARSE, _PERMISSIVE)
+    malformed = untyped.isNull() | untyped[CORRUPT].isNotNull() | untyped["m"].isNull()
     return (
         F.when(is_null, F.lit("null"))
         .when(is_empty, F.lit(empty_reason))
         .when(ok, F.lit(None).cast("string"))
         .when(malformed, not_json_or_not_object(t))
-        .when(iso_instant(untyped["timestamp"]).isNull(), F.lit("bad_timestamp"))
+        .when(iso_instant(untyped["m"]["timestamp"]).isNull(), F.lit("bad_timestamp"))
         .otherwise(F.lit("bad_data"))
     )
 
@@ -99,14 +114,14 @@ def archive_record(text: Column | str) -> Column:
     an integer, a fraction (truncated toward zero) or a string holding an integer.
     """
     t = _c(text)
-    v = F.try_parse_json(t)
+    v = one_json_value(t)
     kind = F.schema_of_variant(v)
     keys = F.json_object_keys(t)
     ts_type = variant_type(v, "$.timestamp")
     data_type = variant_type(v, "$.data")
     data_text = F.try_variant_get(v, "$.data", "string")
     ts_ok = ts_type.isNull() | (ts_type == "VOID") | (ts_type == "STRING") | _is_number(ts_type)
-    data_is_int_text = (data_type == "STRING") & data_text.rlike(r"^-?[0-9]{1,18}$")
+    data_is_int_text = (data_type == "STRING") & data_text.rlike(r"^-?[0-9]+\z") & data_text.try_cast("long").isNotNull()
     data_ok = (data_type.isNull() | (data_type == "VOID") | data_is_int_text
                | (_is_number(data_type) & F.try_variant_get(v, "$.data", "bigint").isNotNull()))
     unknown = F.exists(keys, lambda k: ~k.isin(*ARCHIVE_FIELDS))
@@ -134,7 +149,7 @@ def _long_field(v: Column, path: str) -> Column:
     typ = variant_type(v, path)
     text = F.try_variant_get(v, path, "string")
     return (F.when(typ == "BIGINT", F.try_variant_get(v, path, "bigint"))
-            .when((typ == "STRING") & text.rlike(r"^[0-9]{1,18}$"), text.cast("long")))
+            .when((typ == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("long")))
 
 
 # Epoch-millisecond range a document time may take (years 1 to 9999).
@@ -145,19 +160,19 @@ def rollup_document(text: Column | str, sent_at: Column | str) -> Column:
     """Decode one rollup message into a stored document ``(doc_time, ts, v, tags)``.
 
     Unreadable JSON gives null ``ts``/``v`` tagged ``_jsonparsefailure``; a missing
-    or unreadable ``ts`` takes the message's send time as ``doc_time`` and is
+    or unreadable ``ts``, or one that no timestamp can hold, takes the message's send time as ``doc_time`` and is
     tagged ``_dateparsefailure``.
     """
     t = _c(text)
-    v = F.try_parse_json(t)
+    v = one_json_value(t)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     ts = F.when(is_object, _long_field(v, "$.ts"))
-    ts = F.when(ts.between(_MIN_MS, _MAX_MS), ts)
+    time = F.when(ts.between(_MIN_MS, _MAX_MS), F.timestamp_millis(F.when(ts.between(_MIN_MS, _MAX_MS), ts)))
     val = F.when(is_object, _long_field(v, "$.v"))
     json_tags = F.when(is_object, F.array().cast("array<string>")).otherwise(F.array(F.lit("_jsonparsefailure")))
-    tags = F.when(ts.isNull(), F.array_append(json_tags, F.lit("_dateparsefailure"))).otherwise(json_tags)
+    tags = F.when(time.isNull(), F.array_append(json_tags, F.lit("_dateparsefailure"))).otherwise(json_tags)
     tags = F.when(F.size(tags) > 0, tags)
-    doc_time = F.coalesce(F.timestamp_millis(ts), _c(sent_at))
+    doc_time = F.coalesce(time, _c(sent_at))
     return F.struct(doc_time.alias("doc_time"), ts.alias("ts"), val.alias("v"), tags.alias("tags"))
 
 

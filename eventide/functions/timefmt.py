@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 instant with an explicit offset: seconds, an optional fraction of
 # 1 to 3 digits, then Z or +HH:MM / -HH:MM. Anything else is not an event time.
-ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})\z"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 

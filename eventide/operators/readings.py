@@ -32,7 +32,7 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
     d = messages.select(*keep, F.col("value").cast("string").alias("_text"))
     d = _with_parsed(d, "_text")
     ok, ts, data = reading_fields(F.col("_p"))
-    text = [F.col("_p.timestamp").alias("timestamp")] if with_text else []
+    text = [F.col("_p.m.timestamp").alias("timestamp")] if with_text else []
     return select_where(d, ok, *[F.col(c) for c in keep], ts.alias("ts"), data.alias("data"), *text)
 
 

@@ -21,13 +21,14 @@ from eventide.sources.store import read_indices
 def publish_rollup_messages(spark: SparkSession, folder: str, rollup_topic: str, run_id: int = 0,
                             transport: str = "parquet") -> None:
     """Append the flagship's closed windows to the rollup topic as ``{"ts":<ms>,"v":<v>}`` messages."""
-    write_topic_batch(readings.rollup_messages(spark, folder), rollup_topic, "rollup-output", run_id, transport)
+    write_topic_batch(readings.rollup_messages(spark, folder), rollup_topic, "rollup-output", run_id, transport,
+                      writer="reading-rollup")
 
 
 def publish_edit_volume(spark: SparkSession, folder: str, results_topic: str, run_id: int = 0,
                         transport: str = "parquet") -> None:
     """Send each ``(user,bytes)`` line of the edit volume as one message to the results topic."""
-    write_topic_batch(edits.edit_volume(spark, folder), results_topic, "edit-volume", run_id, transport)
+    write_topic_batch(edits.edit_volume(spark, folder), results_topic, "edit-volume", run_id, transport, writer="edit-volume")
 
 
 def publish_loudness(spark: SparkSession, folder: str, readings_topic: str, rollup_topic: str, run_id: int = 0,
@@ -35,9 +36,9 @@ def publish_loudness(spark: SparkSession, folder: str, readings_topic: str, roll
     """Write one loudness reading per audio frame to the readings topic, and the loudness rollup to the rollup topic."""
     lr = audio.loudness_readings(spark, folder)
     write_topic_batch(lr.select(reading_message("timestamp", "data").alias("value")), readings_topic,
-                      "mic-input", run_id, transport)
+                      "mic-input", run_id, transport, writer="loudness-readings")
     rolled = audio.loudness_rollup(spark, folder).select(rollup_message("ts", "v").alias("value"))
-    write_topic_batch(rolled, rollup_topic, "rollup-output", run_id, transport)
+    write_topic_batch(rolled, rollup_topic, "rollup-output", run_id, transport, writer="loudness-rollup")
 
 
 def store_rollup_documents(spark: SparkSession, folder: str, store: str, index: str = "rollups") -> None:

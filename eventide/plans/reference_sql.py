@@ -191,7 +191,8 @@ d AS (
          WHEN len(list_filter(keys, lambda k: k NOT IN ('timestamp', 'data'))) > 0 THEN 'unknown_field'
          WHEN NOT (tt IS NULL OR tt IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'bad_timestamp'
          WHEN NOT (dt IS NULL OR dt IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
-                   OR (dt = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.data'), '-?[0-9]{1,18}')))
+                   OR (dt = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.data'), '-?[0-9]+')
+                       AND TRY_CAST(json_extract_string(s, '$.data') AS BIGINT) IS NOT NULL))
               THEN 'bad_data'
     END AS reason
   FROM c
@@ -278,8 +279,8 @@ def _loaded_field(f: str) -> str:
     return f"""CASE WHEN {_OBJ} THEN
            CASE WHEN json_type(s, '$.{f}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(s, '$.{f}') AS BIGINT)
                 WHEN json_type(s, '$.{f}') = 'VARCHAR' THEN
-                  CASE WHEN regexp_full_match(json_extract_string(s, '$.{f}'), '[0-9]{{1,18}}')
-                       THEN CAST(json_extract_string(s, '$.{f}') AS BIGINT) END END END"""
+                  CASE WHEN regexp_full_match(json_extract_string(s, '$.{f}'), '[0-9]+')
+                       THEN TRY_CAST(json_extract_string(s, '$.{f}') AS BIGINT) END END END"""
 
 
 _LOADED = f"""(

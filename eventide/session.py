@@ -22,6 +22,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Compare and render instants in UTC: day, hour and minute buckets and ISO text depend on it."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of a repeated JSON key counts
     return spark
 
 

@@ -1,33 +1,49 @@
 """Writing rows to message topics, batch by batch, so a replayed micro-batch writes the same files again.
 
-With the ``parquet`` transport a topic is a folder of envelope rows, one
-sub-folder per micro-batch (``batch=<id>``), overwritten if that batch runs
-again after a failure. Offsets are assigned as ``batch_id * 2^40`` plus a
-per-batch increasing id, so they rise from batch to batch.
+With the ``parquet`` transport a topic is a folder of envelope rows. Each writer has a sub-folder and a partition of its
+own, named by an id that stays the same over restarts, and in it one folder per micro-batch, overwritten if that batch
+runs again after a failure. Offsets rise from batch to batch within a writer's partition.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.schemas import ENVELOPE
 
 
-def envelope(df: DataFrame, topic: str, batch_id: int, value: str | Column = "value",
+# Bits of an offset below the batch number: the task that wrote the row, and the row's place in it.
+TASK_BITS, ROW_BITS = 16, 26
+
+
+def _offset(batch_id: int) -> Column:
+    row_id = F.monotonically_increasing_id()  # the task number from bit 33 on, the row's place below
+    task, row = F.shiftright(row_id, 33), row_id.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (task < (1 << TASK_BITS)) & (row < (1 << ROW_BITS))
+    offset = F.lit(batch_id << (TASK_BITS + ROW_BITS)) + F.shiftleft(task, ROW_BITS) + row
+    return F.when(fits, offset).otherwise(F.raise_error(F.lit("a batch has too many tasks or rows for its offsets")).cast("long"))
+
+
+def envelope(df: DataFrame, topic: str, batch_id: int, writer: str, value: str | Column = "value",
              key: str | Column | None = None) -> DataFrame:
     """Rows as keyless (or keyed) messages of ``topic`` in the envelope shape."""
     v = F.col(value) if isinstance(value, str) else value
     k = F.lit(None).cast("binary") if key is None else (F.col(key) if isinstance(key, str) else key)
     return df.select(k.cast("binary").alias("key"), v.cast("binary").alias("value"), F.lit(topic).alias("topic"),
-                     F.lit(0).alias("partition"),
-                     (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+                     F.lit(zlib.crc32(writer.encode()) >> 1).alias("partition"), _offset(batch_id).alias("offset"),
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).to(ENVELOPE)
 
 
-def write_topic_batch(df: DataFrame, location: str, topic: str, batch_id: int, transport: str = "parquet",
+def write_topic_batch(df: DataFrame, location: str, topic: str, batch_id: int, transport: str = "parquet", *, writer: str,
                       value: str | Column = "value", key: str | Column | None = None) -> None:
-    """Append one micro-batch of rows to a topic (idempotent per batch id for the Parquet transport)."""
+    """Append one micro-batch of rows to a topic.
+
+    With the Parquet transport a batch that runs again replaces what this ``writer`` wrote for it, and nothing else; with
+    Kafka it is sent again, so readers may see its messages twice.
+    """
     if transport == "kafka":
         cols = [(F.col(value) if isinstance(value, str) else value).cast("string").alias("value")]
         if key is not None:
@@ -37,8 +53,8 @@ def write_topic_batch(df: DataFrame, location: str, topic: str, batch_id: int, t
         return
     if transport != "parquet":
         raise ValueError(f"unknown transport {transport!r}")
-    envelope(df, topic, batch_id, value, key).write.mode("overwrite").parquet(
-        f"{location.rstrip('/')}/batch={batch_id}")
+    envelope(df, topic, batch_id, writer, value, key).write.mode("overwrite").parquet(
+        f"{location.rstrip('/')}/writer={zlib.crc32(writer.encode()):08x}/batch={batch_id}")
 
 
 def write_batch_table(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet",

@@ -10,7 +10,7 @@ duplicates, its output. Checkpoints default to a sub-folder of the cluster's
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +68,15 @@ def drop_late_stream(readings: DataFrame, log_cols: list[str], order_col: str, t
 
 def rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 second",
                   log_cols: tuple[str, ...] = ("topic", "partition"), emit_delay: str | None = None,
-                  native: bool = False) -> DataFrame:
+                  native: bool = False, partitions: Sequence[int] | None = None) -> DataFrame:
     """Closed-window sums ``(ts, v)`` of on-time readings from a stream of topic messages.
 
     The per-log filter drops late readings exactly; ``withWatermark`` then closes
-    windows (append mode emits each once). Spark keeps one watermark for the
-    query, following the most advanced log; ``emit_delay`` (default: ``delay``)
-    can be raised when logs drift apart so a slower log's kept rows still count.
+    windows (append mode emits each once). With ``partitions`` each of them has a
+    watermark of its own and windows close with the slowest, so that no kept
+    reading is lost however far partitions drift apart; one that stops sending
+    holds windows open until it is left out. Without it one watermark follows the
+    most advanced log, ``emit_delay`` (default: ``delay``) behind it.
     ``native=True`` skips the per-log filter (no Python, no per-log state) and
     relies on the query-wide watermark alone: the throughput mode.
 
@@ -83,6 +85,9 @@ def rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 s
     offset order.
     """
     readings = decode_readings(messages, (*log_cols, "offset"))
+    if partitions:
+        own = (readings.where(F.col("partition") == p).withWatermark("ts", emit_delay or delay) for p in partitions)
+        readings = functools.reduce(DataFrame.union, own)
     kept = readings if native else drop_late_stream(readings, list(log_cols), "offset", "ts", size, delay)
     sums = (kept.withWatermark("ts", emit_delay or delay)
                 .groupBy(F.window("ts", size)).agg(F.sum("data").alias("v")))
@@ -111,21 +116,24 @@ def console_copy(batch: DataFrame, batch_id: int) -> None:
 def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint: str | None = None, *,
                  table: str | None = None, topics: str | list[str] = "sensor-input", transport: str = "parquet",
                  size: str = "1 second", delay: str = "1 second", print_rows: bool = True, native: bool = False,
-                 source_options: dict[str, str] | None = None, trigger: dict | None = None) -> StreamingQuery:
+                 source_options: dict[str, str] | None = None, trigger: dict | None = None,
+                 partitions: Sequence[int] | None = None, emit_delay: str | None = None) -> StreamingQuery:
     """The flagship job: topic -> readings -> late filter -> closed 1 s sums -> rollup topic (+ table, console).
 
     Each closed window goes to ``rollup_topic`` as ``{"ts": <epoch ms>, "v": <long>}``.
     ``table``, when given, also receives ``(ts, v)`` rows -- use a new table and
     a new checkpoint for a deliberate replay of the whole topic. Restarting with
-    the same checkpoint resumes from saved offsets and state; no window is lost or
-    written twice.
+    the same checkpoint resumes from saved offsets and state. Name the topic's
+    ``partitions`` when there are several, so that none loses readings (see
+    :func:`rollup_stream`).
     """
     ckpt = _checkpoint(spark, checkpoint, "reading_rollup")
-    sums = rollup_stream(topic_stream(spark, source, topics, transport, source_options), size, delay, native=native)
+    sums = rollup_stream(topic_stream(spark, source, topics, transport, source_options), size, delay,
+                         native=native, partitions=partitions, emit_delay=emit_delay)
 
     def to_topic(batch: DataFrame, batch_id: int) -> None:
         write_topic_batch(batch.select(rollup_message("ts", "v").alias("value")), rollup_topic, "rollup-output",
-                          batch_id, transport)
+                          batch_id, transport, writer=ckpt)
 
     sinks = [to_topic]
     if table:
@@ -195,7 +203,7 @@ def start_line_ingest(spark: SparkSession, folder: str, readings_topic: str, che
     lines = line_stream(spark, folder, max_files_per_trigger)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        write_topic_batch(batch, readings_topic, "sensor-input", batch_id, transport, value="value")
+        write_topic_batch(batch, readings_topic, "sensor-input", batch_id, transport, writer=ckpt, value="value")
 
     return _start(lines.writeStream.option("checkpointLocation", ckpt).foreachBatch(send), trigger)
 
@@ -303,7 +311,7 @@ def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic
         # Keyed by window and user, so a reader keeps the latest message per key (a compacted topic).
         key = F.concat(F.unix_millis("window.start").cast("string"), F.lit("|"), F.col("user"))
         write_topic_batch(batch.select(key.alias("key"), pair_line("user", "bytes").alias("value")), results_topic,
-                          "edit-volume", batch_id, transport, key="key")
+                          "edit-volume", batch_id, transport, writer=ckpt, key="key")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(send)
     return _start(writer, trigger)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventide.functions.jsoncodec import archive_record
+from eventide.functions.jsoncodec import archive_record, parse_reading, reading_reject_reason, rollup_document
 from eventide.functions.text import csv_line, record_line, word_count_line
 from eventide.functions.timefmt import iso_at_offset, iso_instant
 from eventide.operators.readings import decode_readings, reading_rejects
@@ -81,3 +81,22 @@ def test_text_lines(spark):
     assert out[0].wc == "WC Hello 2" and out[1].wc == "WC null null"
     assert out[0].rec == 'Record{timestamp=a,"b", data=2}'
     assert out[0].csv == '"a,""b""",2' and out[1].csv == ","
+
+
+def test_only_one_json_object_is_a_reading(spark):
+    # Made-up messages: damaged, doubled or wrapped readings must not pass for one.
+    good = '{"timestamp":"2024-05-02T08:00:00Z","data":9223372036854775807}'
+    cases = [(good, None), (good.replace('"', "'"), "not_json"), (good + " x", "not_json"), (good + good, "not_json"),
+             (good + ',"k":1', "not_json"), ("123 abc", "not_json"), ("'abc'", "not_json"), ("123", "not_object"),
+             (good.replace("Z", "Z\\n"), "bad_timestamp")]
+    df = spark.createDataFrame(cases, "t string, expected string")
+    reason = reading_reject_reason("t", parse_reading("t"), is_null=F.lit(False), is_empty=F.lit(False))
+    assert [(r.t, r.reason) for r in df.select("t", reason.alias("reason")).collect()] == cases
+
+
+def test_long_numbers_survive(spark):
+    most = 9223372036854775807
+    df = spark.createDataFrame([('{"ts":"%d","v":"%d"}' % (most, most),)], "t string")
+    got = df.select(rollup_document("t", F.lit("2024-05-02").cast("timestamp")).alias("d")).first().d
+    assert (got.ts, got.v, got.tags) == (most, most, ["_dateparsefailure"])
+    assert df.select(archive_record(F.lit('{"data":"%d"}' % most)).alias("a")).first().a.data == most

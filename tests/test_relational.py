@@ -17,10 +17,10 @@ UTC = dt.timezone.utc
 
 def test_word_totals_sum_not_count(spark):
     # Made-up word frequencies, with case variants, null words and null frequencies.
-    pairs = spark.createDataFrame([("Hello", 1), ("Ciao", 1), ("Hello", 1), ("hello", 5), (None, 2),
+    pairs = spark.createDataFrame([("tide", 3), ("fog", 4), ("tide", 6), ("Tide", 5), (None, 2),
                                    (None, None), ("x", None)], WORD_FREQ)
     got = {r.word: r.frequency for r in word_totals_of(pairs).collect()}
-    assert got == {"Hello": 2, "Ciao": 1, "hello": 5, None: 2, "x": None}
+    assert got == {"tide": 9, "fog": 4, "Tide": 5, None: 2, "x": None}
 
 
 def test_edit_volume_windows(spark):

@@ -21,7 +21,7 @@ def _seven(spark):
 
 def test_windows_alone_count_every_row(spark):
     sums = et.tumbling_sums(_seven(spark), "ts", "data", "1 second").collect()
-    assert _ms(sums) == {1551884401000: 13, 1551884402000: 6, 1551884403000: 9, 1551884700000: 0}
+    assert _ms(sums) == {1714638610000: 118, 1714638611000: 32, 1714638612000: 4, 1714638620000: 1}
 
 
 def test_late_row_dropped_then_closed_windows(spark):
@@ -33,7 +33,7 @@ def test_late_flags_and_watermarks(spark):
     flagged = et.flag_late(_seven(spark), ["partition"], ["offset"]).orderBy("offset").collect()
     assert [r.late for r in flagged] == [False, False, False, False, False, True, False]
     assert flagged[0].wm is None
-    assert flagged[5].behind_ms == 1900
+    assert flagged[5].behind_ms == 1600
 
 
 def _late_third(spark, times):

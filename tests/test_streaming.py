@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from eventide.schemas import ENVELOPE
+from eventide.sinks.topics import write_topic_batch
 from eventide.sources.topics import read_topics
 from eventide.streaming import jobs
 from fixtures import SEVEN_EXPECTED, SEVEN_READINGS, envelope_frame, envelope_rows, reading_json
@@ -164,8 +165,8 @@ def test_native_rollup_stream_counts_every_reading(spark, tmp_path):
     q = jobs.start_rollup(spark, src, out, ckpt, print_rows=False, native=True, trigger={"availableNow": True})
     q.awaitTermination(300)
     # One micro-batch: nothing is behind the watermark yet, so the late reading counts.
-    assert {m["ts"]: m["v"] for m in _rollups(spark, out)} == {1551884401000: 13, 1551884402000: 6,
-                                                               1551884403000: 9}
+    assert {m["ts"]: m["v"] for m in _rollups(spark, out)} == {1714638610000: 118, 1714638611000: 32,
+                                                               1714638612000: 4}
 
 
 def test_rollup_stream_equals_batch_on_all_partitions_in_arrival_order(spark, data_root, tmp_path):
@@ -231,3 +232,26 @@ def test_edit_volume_stream_latest_per_key_equals_batch(spark, data_root, tmp_pa
     latest = msgs.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("offset"))))
     got = sorted(r.v for r in latest.where("n = 1").select(F.col("value").cast("string").alias("v")).collect())
     assert got == sorted(r.value for r in edits.edit_volume(spark, folder).collect())
+
+
+def test_partitions_that_land_one_after_the_other_lose_nothing(spark, tmp_path):
+    # Made-up readings: partition 1 arrives after partition 0 is an hour ahead of it.
+    def rows(partition, times):
+        return envelope_rows([reading_json(f"2024-05-02T{t}Z", d) for t, d in times], partition=partition)
+    ahead = rows(0, [("08:00:00", 1), ("09:00:00", 10), ("09:30:00", 0)])
+    behind = rows(1, [("08:00:00", 100), ("08:10:00", 1000), ("09:30:00", 0)])
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, ahead + behind, src)
+    q = jobs.start_rollup(spark, src, out, str(tmp_path / "ckpt"), print_rows=False, partitions=[0, 1],
+                          source_options={"maxFilesPerTrigger": "1"}, trigger={"availableNow": True})
+    q.awaitTermination(300)
+    assert sum(m["v"] for m in _rollups(spark, out)) == 1111
+
+
+def test_writers_of_one_topic_keep_each_others_messages(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    numbers = spark.range(800).selectExpr("cast(id as string) as value").repartition(200)
+    for writer in ("one", "two", "two"):  # the second batch of "two" is a retry
+        write_topic_batch(numbers, topic, "rollup-output", 0, writer=writer)
+    got = read_topics(spark, topic, "rollup-output")
+    assert got.count() == got.select("partition", "offset").distinct().count() == 1600
