@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -21,7 +22,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new shared folder and read it back, so that later steps do not compute it again."""
+    """Write a table to a new shared folder and read it back, so that later steps do not compute it again.
+
+    Spark deletes the shuffle files of earlier steps once their plans are collected as garbage, which a large heap may
+    put off for long; asking for it here keeps disks free in jobs of many steps.
+    """
     path = new_folder(df.sparkSession, name)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
