@@ -159,9 +159,12 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "record", "place", "n")))
 
 
-def _star_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Each record with up to ``CENTRES`` records of other components at each of its n-grams."""
-    orders = (F.min(F.struct(F.xxhash64("component", F.lit(k)), "component", "record", "place", "n")) for k in range(CENTRES))
+def _star_pairs(rows: DataFrame, percent: int, chosen_by: tuple[str, ...] = ("record", "gram")) -> DataFrame:
+    """Each record with up to ``CENTRES`` records of other components at each of its n-grams.
+
+    Centres are chosen by a hash: by record alone, n-grams of a group mostly agree on them; with the n-gram they differ.
+    """
+    orders = (F.min(F.struct(F.xxhash64(*chosen_by, F.lit(k)), "component", "record", "place", "n")) for k in range(CENTRES))
     centres = rows.groupBy("gram").agg(F.array_distinct(F.transform(F.array(*orders), lambda c: F.struct(
         *(c[name].alias(name) for name in ("component", "record", "place", "n"))))).alias("centre"))
     centres = centres.select("gram", F.explode("centre").alias("centre")).select("gram", "centre.*")
@@ -240,9 +243,11 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
 
     # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
     alone = shared.where(F.col("place") < LEADING).withColumn("component", F.col("record"))
-    links = stored(_linked(_star_pairs(alone, percent), whole, percent), "links")
-    apart = _other_pairs(_open(shared, connected_components(links), percent), percent)
-    components = connected_components(links.union(_linked(apart, whole, percent)))
+    links = stored(_linked(_star_pairs(alone, percent, ("record",)), whole, percent), "links")
+    for pairs in (_star_pairs, _other_pairs):
+        apart = pairs(_open(shared, connected_components(links), percent), percent)
+        links = stored(links.union(_linked(apart, whole, percent)), "links")
+    components = connected_components(links)
 
     own = found.groupBy("record").agg(F.min("doc_id").alias("least")).where("record is not null")
     own = own.join(components.withColumnRenamed("node", "record"), "record", "left") \
