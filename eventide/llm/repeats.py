@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.shipping import ship_package
 from eventide.llm.storage import stored
 from eventide.llm.textmap import list_array, map_texts, slices
-from eventide.llm.wordhash import ngrams, split_words, window_starts
+from eventide.llm.wordhash import ngrams, split_words, text_bytes, window_starts
 
 PART_BYTES = 8 << 20  # text whose windows are sent together
 FRAGMENT_BYTES = 12 << 20  # text for each fragment of the hash range, which one task compares
@@ -126,22 +127,42 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["key", "place"]).filter(pa.array((key != head_key) | (place != head_place)))
 
 
-def _keep_words(part: pa.RecordBatch) -> list[pa.Array]:
-    """Word counts, removed words and the remaining words joined by one space."""
+def _cut_repeats(part: pa.RecordBatch) -> list[pa.Array]:
+    """Word counts, removed words and the texts without them.
+
+    A removed run takes the white space on one side with it, so that its neighbours stay apart; the side with more line
+    breaks stays. All other white space is left as it is.
+    """
     words = split_words(part["text"])
+    data, at = text_bytes(part["text"])
     gone = _inside(part, words.first)
-    kept = np.flatnonzero(~gone)
-    text = np.searchsorted(words.first, kept, side="right") - 1
-    follows = np.zeros(len(kept), np.int64)  # 1 for words after which stands a space before them
-    follows[1:] = text[1:] == text[:-1]
-    sizes = words.ends[kept] - words.starts[kept] + follows
-    ends = np.cumsum(sizes)
-    data = words.data[np.repeat(words.starts[kept] - follows - (ends - sizes), sizes) + np.arange(sizes.sum())]
-    data[(ends - sizes)[follows == 1]] = ord(" ")
-    edges = np.append(0, ends)[np.searchsorted(kept, words.first)].astype(np.int32)
     removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
-    return [pa.array(np.diff(words.first)), pa.array(removed),
-            pa.StringArray.from_buffers(len(part), pa.py_buffer(edges), pa.py_buffer(data))]
+    counts = [pa.array(np.diff(words.first)), pa.array(removed)]
+    if not removed.any():
+        return [*counts, part["text"]]
+    heads = np.zeros(len(gone) + 1, bool)  # first words of texts
+    heads[words.first] = True
+    padded = np.concatenate([[False], gone, [False]])
+    first = np.flatnonzero(gone & (heads[:-1] | ~padded[:-2]))
+    last = np.flatnonzero(gone & (heads[1:] | ~padded[2:]))
+    text = np.searchsorted(words.first, first, side="right") - 1
+    opens, closes = heads[first], heads[last + 1]
+    low = np.where(opens, at[text], words.ends[first - 1])
+    high = np.where(closes, at[text + 1], np.append(words.starts, 0)[last + 1])
+    breaks = np.flatnonzero(data == ord("\n"))
+    before, begin, end, after = (np.searchsorted(breaks, x) for x in (low, words.starts[first], words.ends[last], high))
+    keep_after = ~opens & (closes | (after - end > begin - before))
+    low = np.where(keep_after | (opens & closes), low, words.starts[first])
+    high = np.where(keep_after, words.ends[last], high)
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[low] += 1
+    edges[high] -= 1
+    kept = data[np.cumsum(edges[:-1], dtype=np.int8) == 0]
+    lost = np.zeros(len(part), np.int64)
+    np.add.at(lost, text, high - low)
+    offsets = (at - np.append(0, np.cumsum(lost))).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(kept))
+    return [*counts, pc.if_else(part["text"].is_valid(), texts, None)]
 
 
 def remove_repeats(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", window: int = 20,
@@ -149,8 +170,8 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", doc_id: str = "d
     """Take out every word that lies in a run of ``window`` words which also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same document. Words are runs without white space,
-    compared as they are. ``text`` becomes the remaining words joined by one space; ``n_words`` and ``n_removed`` are added
-    to the columns ``keep`` (by default all). Null or empty texts have no words and become empty. A null id comes before
+    compared as they are. ``text`` keeps the white space between the remaining words, and texts without repeats stay as they
+    are; ``n_words`` and ``n_removed`` are added to the columns ``keep`` (by default all). A null id comes before
     all others; different texts under one id come in the order of their hashes, and rows that repeat both id and text count
     as one document and are treated alike. An empty table gives no rows.
     """
@@ -174,7 +195,7 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", doc_id: str = "d
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part["row"], *_keep_words(part)], names=["row", "n_words", "n_removed", "text"])
+            yield pa.RecordBatch.from_arrays([part["row"], *_cut_repeats(part)], names=["row", "n_words", "n_removed", "text"])
 
     out = marked.select("row", "text", "starts", "ends").limit(0).select(
         "row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text").schema
@@ -183,6 +204,7 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", doc_id: str = "d
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its words, how many repeat earlier text, and the SHA-256 of what remains."""
+    """Per document: its words, how many repeat earlier text, and the SHA-256 of the remaining words, joined by one space."""
     kept = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id"])
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -74,8 +74,18 @@ def test_repeats_equal_a_scan_of_all_windows(documents):
                 gone[k:k + 20] = [True] * 20
             seen.add(run)
         expected[i] = len(w), sum(gone), " ".join(x for x, g in zip(w, gone, strict=True) if not g), "r", 1
-    got = {r.doc_id: (r.n_words, r.n_removed, r.text, r.row, r.fragment) for r in remove_repeats(documents).collect()}
+    found = remove_repeats(documents).collect()
+    got = {r.doc_id: (r.n_words, r.n_removed, " ".join(_words(r.text)), r.row, r.fragment) for r in found}
     assert got == expected and sum(v[1] for v in expected.values()) > 100
+    assert all(r.text == _texts()[r.doc_id] for r in found if not r.n_removed)
+
+
+def test_white_space_around_repeats_stays(spark):
+    run = " ".join(map(str, range(20)))
+    texts = [f"{run}\n", f"def f():\n    é  = 1\n\n{run} next\n\tline\n", f"a  b {run}\n\nc\n", f"{run}\n d  e\n", f"d\n{run}\n", f" {run} "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in remove_repeats(rows).orderBy("doc_id").collect()] == [
+        texts[0], "def f():\n    é  = 1\n\nnext\n\tline\n", "a  b\n\nc\n", "d  e\n", "d\n", ""]
 
 
 def test_repeated_rows_count_once(spark):
