@@ -180,7 +180,7 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def learn_languages(labelled: DataFrame, *, text: str = "text", language: str = "lang",
                     sample: int = 400) -> LanguageModels:
-    """Fit models on at most ``sample`` texts of each language, chosen by the hash of the text.
+    """Fit models on at most ``sample`` different texts of each language, chosen by the hash of the text.
 
     Rows with a null text or language are left out. Every fourth text serves for calibration only. Models learned
     from no rows know no language and reject every text.
@@ -188,9 +188,10 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", language: str =
     rows = labelled.select(F.col(f"`{language}`").cast("string").alias("language"), F.col(f"`{text}`").alias("text"))
     rows = rows.where("language is not null and text is not null").withColumn("place", F.xxhash64("text"))
     first = F.row_number().over(Window.partitionBy("language").orderBy("place"))
+    chosen = rows.select("language", "place").distinct().withColumn("n", first).where(F.col("n") <= sample)
+    texts = rows.join(F.broadcast(chosen), ["language", "place"]).groupBy("language", "n").agg(F.min("text").alias("text"))
     learned, held = {}, {}
-    for name, words in rows.withColumn("n", first).where(F.col("n") <= sample).orderBy("language", "n") \
-            .select("language", "text").collect():
+    for name, words in texts.orderBy("language", "n").select("language", "text").collect():
         learned.setdefault(name, []), held.setdefault(name, [])
         (held if len(learned[name]) % 4 == 3 and len(held[name]) * 3 < len(learned[name]) else learned)[name].append(words)
     models = LanguageModels(learned)

@@ -73,3 +73,12 @@ def test_languages_and_toxicity_on_unseen_texts(spark):
     labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 < 2).cast("int").alias("toxic"))
     scored = score_toxicity(docs, learn_toxicity(docs, labels)).where("doc_id >= 300").collect()
     assert all((r.score >= 0.7) == (r.doc_id < 900 and r.doc_id % 4 < 2) for r in scored)
+
+
+def test_copies_of_one_text_leave_room_for_others(spark):
+    texts = [f"{a}{b}la {b}{a}no" for a in ("ka", "ti", "so", "pe") for b in ("ma", "ri", "lu", "do")]
+    first, *others = [r.text for r in spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text")).collect()]
+    rows = [(t, "xa") for t in [first] * 500 + others] + [(f"grosch{c} twelft krump{c}", "xb") for c in "abcdefgh"]
+    models = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(spark.createDataFrame([(t,) for t in others], "text string"), models).collect()
+    assert [(r.lang_pred, r.rejected) for r in found] == [("xa", False)] * len(others)
