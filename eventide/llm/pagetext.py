@@ -1,21 +1,22 @@
 """Main text of web pages, with wrappers inferred from the pages of each host.
 
-A page becomes a stream of container tags and text slots. Equal neighbours fold into repeated groups. The streams of a
-host are aligned one after the other into a union-free regular expression, its wrapper: what only some pages have
-becomes optional, what repeats on some becomes repeated. The wrapper's text slots are then judged once for the host,
-by the elements around them and the text they hold, and each page's text is read from the slots of the article.
+Pages of a host whose text stands in the same nested boxes share a layout. Its wrapper is a union-free expression: each
+box holds one repeated group of optional parts, so that order and number of headings, lists or sections do not matter.
+Text beside the article is told by the elements around it. Where no element marks the article, the wrapper's box with the
+text of all pages of the layout is taken for it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from itertools import count
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ ASIDE_WORDS = frozenset(
     "breadcrumbs pagination pager footer masthead topbar toolbar share sharing social related recommended comment comments "
     "respond reply replies disqus search copyright complementary contentinfo".split())
 MAIN_TAGS = ("article", "main")
+BOXES = frozenset(["html", "body", "div"])  # elements that may hold a whole article; others are parts of one
+# Table rows and sections whose end tags may be left out, with what their start ends.
+ENDED = {"tr": {"tr"}, **dict.fromkeys(("thead", "tbody", "tfoot"), {"tr", "thead", "tbody", "tfoot"})}
 
 
 def _label(name: str, attributes: str) -> str:
@@ -52,17 +56,39 @@ def _label(name: str, attributes: str) -> str:
     return ".".join([name, *sorted(words)])
 
 
-def page_stream(source: str) -> tuple[list[str], list[str]]:
-    """Tags and text slots of a page in order, and the text of each slot (empty for tags)."""
-    tokens, texts, block, around = [], [], [], ["body"]
+class Open(NamedTuple):
+    """An element that is open, with what holds for the text in it."""
+
+    name: str
+    box: int
+    main: bool
+    beside: bool  # in a menu, advert, form or the like
+    header: bool  # in a header that is not the article's own
+
+
+def _enter(around: Open, label: str, box: int) -> Open:
+    name, *words = label.split(".")
+    main = around.main or name in MAIN_TAGS
+    return Open(name, box, main, around.beside or name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words),
+                around.header or (name == "header" and not main))
+
+
+def page_blocks(source: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    """Blocks of text that may belong to the article, each with its box, and the boxes as (parent, label).
+
+    Where ``article`` or ``main`` marks the article, only its blocks are returned, and no boxes.
+    """
+    boxes: dict[tuple[int, str], int] = {(-1, ""): 0}
+    stack, found_blocks, block = [Open("", 0, False, False, False)], [], []
     leaf, at = "", 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
         if text:
-            tokens.append(f"#{leaf}")
-            texts.append(text)
+            own = _enter(stack[-1], leaf, stack[-1].box) if leaf else stack[-1]
+            if not (own.beside or own.header):
+                found_blocks.append((own.main, own.box, text))
 
     for found in MARKUP.finditer(source):
         block.append(source[at:found.start()])
@@ -71,8 +97,16 @@ def page_stream(source: str) -> tuple[list[str], list[str]]:
         if name in CONTAINERS:
             close()
             leaf = ""
-            tokens.append(f"</{name}>" if found[2] else f"<{_label(name, found[4])}>")
-            texts.append("")
+            if found[2]:
+                k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), len(stack))
+                del stack[k:]
+                continue
+            while stack[-1].name in ENDED.get(name, ()):
+                stack.pop()
+            label, box = _label(name, found[4]), stack[-1].box
+            if name in BOXES:
+                box = boxes.setdefault((box, label), len(boxes))
+            stack.append(_enter(stack[-1], label, box))
         elif name in LEAVES:
             close()
             leaf = "" if found[2] else _label(name, found[4])
@@ -80,174 +114,109 @@ def page_stream(source: str) -> tuple[list[str], list[str]]:
             block.append(" ")
     block.append(source[at:])
     close()
-    return tokens, texts
-
-
-def fold_repeats(tokens: list[str], longest: int = 8) -> tuple[list, list[list[int]]]:
-    """Fold equal neighbouring groups into one. Returns the folded items and, for each token, the places it stands for.
-
-    An item is a token or a list of items; a group that stands once looks the same as one that repeats.
+    if any(main for main, _, _ in found_blocks):
+        return [(0, text) for main, _, text in found_blocks if main], []
+    return [(box, text) for _, box, text in found_blocks], list(boxes)
+
+
+def page_layout(blocks: list[tuple[int, str]], boxes: list[tuple[int, str]]) -> tuple[list[tuple[int, str]], dict[int, int]]:
+    """The boxes around a page's blocks, in an order that does not depend on theirs, and the new number of each."""
+    used = set()
+    for box, _ in blocks:
+        while box >= 0 and box not in used:
+            used.add(box)
+            box = boxes[box][0]
+    inner = defaultdict(list)
+    for box in sorted(used, key=lambda b: boxes[b][1], reverse=True):
+        inner[boxes[box][0]].append(box)
+    layout, number, todo = [], {-1: -1}, inner[-1]
+    while todo:
+        box = todo.pop()
+        number[box] = len(layout)
+        layout.append((number[boxes[box][0]], boxes[box][1]))
+        todo += inner[box]
+    return layout, number
+
+
+def article_boxes(parents: list[int], sizes: list[int]) -> list[int]:
+    """The smallest box that holds at least nine tenths of a layout's text, and all boxes in it.
+
+    Boxes are numbered so that each comes before those in it; ``sizes`` counts the characters directly in each.
     """
-    items = [(t, [[i]]) for i, t in enumerate(tokens)]
-    for size in range(1, longest + 1):
-        out, i = [], 0
-        while i < len(items):
-            group = items[i:i + size]
-            keys, end = [k for k, _ in group], i + size
-            while end + size <= len(items) and all(items[end + j][0] == keys[j] for j in range(size)):
-                end += size
-            if end == i + size:
-                out.append(items[i])
-                i += 1
-                continue
-            places = [[p for copy in range(i + j, end, size) for p in items[copy][1][n]]
-                      for j in range(size) for n in range(len(group[j][1]))]
-            out.append((keys[0] if size == 1 else tuple(keys), places))
-            i = end
-        items = out
-    return [k for k, _ in items], [p for _, places in items for p in places]
-
-
-def _frozen(item):
-    return tuple(map(_frozen, item)) if isinstance(item, list) else item
-
-
-def _leaves(item) -> Iterator[str]:
-    if isinstance(item, str):
-        yield item
-    else:
-        for part in item:
-            yield from _leaves(part)
-
-
-def align(wrapper: list, numbers: list[int], items: list) -> list[int]:
-    """Widen a wrapper in place so that it also covers ``items``; what only one side has becomes optional.
-
-    ``numbers`` names the wrapper's parts for good, as their places change. Returns the names for the items.
-    """
-    old, old_numbers, own, fresh = wrapper[:], numbers[:], [], len(numbers)
-    wrapper.clear()
-    numbers.clear()
-    for kind, a, b, c, d in SequenceMatcher(None, old, items, autojunk=False).get_opcodes():
-        wrapper += old[a:b]
-        numbers += old_numbers[a:b]
-        if kind == "equal":
-            own += old_numbers[a:b]
-        else:
-            new = range(fresh, fresh + d - c)
-            fresh += d - c
-            wrapper += items[c:d]
-            numbers += new
-            own += new
-    return own
-
-
-def article_slots(wrapper: list, sizes: Counter) -> list[list[bool]]:
-    """For each item of a wrapper, which of its tokens are text slots of the article.
-
-    The article is what ``article`` or ``main`` holds; a host without them has it in the container with most text.
-    Menus, adverts, forms, comments and the like are left out wherever they stand. ``sizes`` counts the characters in
-    each slot, by item and token.
-    """
-    stack, slots, amount = [], [], Counter()
-    for i, item in enumerate(wrapper):
-        for n, token in enumerate(_leaves(item)):
-            if token.startswith("</"):
-                name = token[2:-1]
-                open_ = [k for k, (tag, _) in enumerate(stack) if tag.split(".")[0] == name]
-                if open_:
-                    del stack[open_[-1]:]
-            elif token.startswith("<"):
-                stack.append((token[1:-1], (i, n)))
-            else:
-                own = [tag.split(".") for tag in [*(t for t, _ in stack), token[1:]]]
-                names = [t[0] for t in own]
-                in_main = [k for k, name in enumerate(names) if name in MAIN_TAGS]
-                beside = any(t[0] in ASIDE_TAGS or ASIDE_WORDS & set(t[1:]) for t in own)
-                beside |= "header" in names[:in_main[0]] if in_main else "header" in names
-                holder = stack[-1][1] if stack else None
-                slots.append((i, n, beside, bool(in_main), holder))
-                if not beside:
-                    amount[holder] += sizes[i, n]
-    marked = any(main and not beside for _, _, beside, main, _ in slots)
-    largest = max(amount, key=amount.get) if amount else None
-    chosen = {(i, n) for i, n, beside, main, holder in slots
-              if not beside and (main if marked else holder == largest)}
-    return [[(i, n) in chosen for n, _ in enumerate(_leaves(item))] for i, item in enumerate(wrapper)]
-
-
-def infer_wrapper(streams: list[tuple[list, list[int]]]) -> dict[str, list[int]]:
-    """From a host's folded streams and their slots' sizes, the article's slots of each stream."""
-    wrapper, numbers = [], []
-    placed = [(items, sizes, align(wrapper, numbers, items)) for items, sizes in streams]
-    at_number = {number: at for at, number in enumerate(numbers)}
-    placed = [(items, sizes, [at_number[n] for n in own]) for items, sizes, own in placed]
-    total = Counter()
-    for items, sizes, places in placed:
-        at = iter(sizes)
-        for item, place in zip(items, places, strict=True):
-            for n, _ in enumerate(_leaves(item)):
-                total[place, n] += next(at)
-    chosen = article_slots(wrapper, total)
-    return {json.dumps(items): [n for n, own in enumerate(x for p in places for x in chosen[p]) if own]
-            for items, _, places in placed}
-
-
-def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and folded stream of this task: pages and characters in each slot."""
-    seen: dict[tuple[str, str], list] = defaultdict(lambda: [0, None])
+    total = list(sizes)
+    for box in range(len(parents) - 1, 0, -1):
+        total[parents[box]] += total[box]
+    chosen = {max(box for box, size in enumerate(total) if size * 10 >= total[0] * 9)}
+    for box, parent in enumerate(parents):
+        if parent in chosen:
+            chosen.add(box)
+    return sorted(chosen)
+
+
+def _read(host: str | None, source: str | None) -> tuple[bytes | None, list, list[tuple[int, str]]]:
+    """A page's layout, as a hash with the host and as boxes, and its blocks; no layout where the article is marked."""
+    blocks, boxes = page_blocks(source or "")
+    if not boxes or not blocks:
+        return None, [], blocks
+    layout, number = page_layout(blocks, boxes)
+    return hashlib.md5(json.dumps([host, layout]).encode()).digest(), layout, [(number[b], text) for b, text in blocks]
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Characters in each box of the layouts of this task."""
+    seen: dict[bytes, tuple[list[int], list[int]]] = {}
+    for part in slices(batches):
+        for host, source in zip(part["host"].to_pylist(), part["text"].to_pylist(), strict=True):
+            key, layout, blocks = _read(host, source)
+            if key is not None:
+                _, sizes = seen.setdefault(key, ([parent for parent, _ in layout], [0] * len(layout)))
+                for box, text in blocks:
+                    sizes[box] += len(text)
+    rows = [(key, box, parent, size) for key, own in seen.items() for box, (parent, size) in enumerate(zip(*own, strict=True))]
+    yield pa.RecordBatch.from_pylist([dict(zip(("layout", "box", "parent", "size"), r, strict=True)) for r in rows], pa.schema(
+        [("layout", pa.binary()), ("box", pa.int32()), ("parent", pa.int32()), ("size", pa.int64())]))
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chosen = [article_boxes([b["parent"] for b in boxes], [b["size"] for b in boxes]) for boxes in batch["boxes"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["layout"], pa.array(chosen, pa.list_(pa.int32()))], names=["layout", "chosen"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's layout and blocks. Pages without a layout get a short number, which spreads them and matches none."""
+    numbers = count()
+    kind = pa.list_(pa.struct([("box", pa.int32()), ("text", pa.string())]))
     for part in slices(batches):
+        keys, out = [], []
         for host, source in zip(part["host"].to_pylist(), part["text"].to_pylist(), strict=True):
-            tokens, texts = page_stream(source or "")
-            items, places = fold_repeats(tokens)
-            own = seen[host, json.dumps(items)]
-            sizes = [sum(len(texts[i]) for i in at) for at in places]
-            own[0] += 1
-            own[1] = sizes if own[1] is None else [a + b for a, b in zip(own[1], sizes, strict=True)]
-    rows = [(host, stream, pages, sizes) for (host, stream), (pages, sizes) in seen.items()]
-    columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
-         pa.array(columns[3], pa.list_(pa.int64()))], names=["host", "stream", "pages", "sizes"])
-
-
-def _infer_host(streams: pd.DataFrame) -> pd.DataFrame:
-    streams = streams.sort_values(["pages", "stream"], ascending=[False, True])
-    slots = infer_wrapper([([_frozen(i) for i in json.loads(s)], list(n))
-                           for s, n in zip(streams.stream, streams.sizes, strict=True)])
-    return pd.DataFrame({"host": [streams.host.iloc[0]], "slots": [json.dumps(slots)]})
+            key, _, blocks = _read(host, source)
+            keys.append(key or next(numbers).to_bytes(8))
+            out.append([{"box": box, "text": text} for box, text in blocks])
+        yield pa.RecordBatch.from_arrays([part["row"], pa.array(keys, pa.binary()), pa.array(out, kind)],
+                                         names=["row", "layout", "blocks"])
 
 
 def extract_pages(pages: DataFrame, *, url: str = "url", source: str = "html", keep: list[str] | None = None) -> DataFrame:
     """Add ``text``, the article of each page, to the columns ``keep`` (by default all).
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
-    breaks. Null or empty html and pages without an article give an empty text. Pages whose url has no host share one
-    wrapper. Streams are counted before they meet by host, so a host with most of the pages is no burden.
+    breaks. Null or empty html and pages without an article give an empty text. Pages whose url has no host count as one
+    host. Layouts are measured where the pages are and only their sums meet, by layout; no task sees a whole host.
     """
     ship_package(pages.sparkSession)
     columns = [c for c in (pages.columns if keep is None else keep) if c != "text"]
-    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"),
+    rows = pages.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in columns)).alias("row"),
                         url_parts(F.col(f"`{url}`"))[0].alias("host"), F.col(f"`{source}`").alias("text"))
-    streams = rows.select("host", "text").mapInArrow(_read_pages, "host string, stream string, pages long, sizes array<long>")
-    merged = streams.groupBy("host", "stream").agg(F.max_by("sizes", "pages").alias("sizes"), F.sum("pages").alias("pages"))
-    wrappers = stored(merged.groupBy("host").applyInPandas(_infer_host, "host string, slots string"), "wrappers")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict] = {}
-        for part in slices(batches):
-            out = []
-            for slots, text in zip(part["slots"].to_pylist(), part["text"].to_pylist(), strict=True):
-                tokens, texts = page_stream(text or "")
-                items, places = fold_repeats(tokens)
-                if slots not in known:
-                    known[slots] = json.loads(slots)
-                chosen = sorted(i for n in known[slots][json.dumps(items)] for i in places[n])
-                out.append("\n".join(texts[i] for i in chosen))
-            yield pa.RecordBatch.from_arrays([part["row"], pa.array(out, pa.string())], names=["row", "text"])
-
-    return rows.join(wrappers, "host").select("row", "text", "slots").mapInArrow(
-        read, rows.select("row", "text").schema).select("row.*", "text")
+    sizes = rows.select("host", "text").mapInArrow(_measure, "layout binary, box int, parent int, size long")
+    boxes = sizes.groupBy("layout", "box", "parent").agg(F.sum("size").alias("size"))
+    layouts = boxes.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("box", "parent", "size"))).alias("boxes"))
+    wrappers = stored(layouts.mapInArrow(_choose, "layout binary, chosen array<int>"), "wrappers")
+
+    schema = rows.select("row", F.lit(b"").alias("layout"), F.expr("array(struct(0 as box, '' as text))").alias("blocks")).schema
+    found = rows.mapInArrow(_blocks, schema).join(wrappers, "layout", "left")
+    own = F.filter("blocks", lambda b: F.col("chosen").isNull() | F.array_contains("chosen", b["box"]))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in columns), F.array_join(own["text"], "\n").alias("text"))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Codes, packing, search, URL rules, pages and models; all inputs are made up for the tests."""
 
+import json
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.llm.language import identify_languages, learn_languages
 from eventide.llm.neighbours import nearest_neighbours
 from eventide.llm.packing import CAPACITY, cut_documents
-from eventide.llm.pagetext import extract_pages
+from eventide.llm.pagetext import extract_pages, page_blocks, page_layout
 from eventide.llm.simple8b import pack, unpack
 from eventide.llm.toxicity import learn_toxicity, score_toxicity
 from eventide.llm.urlrules import judge_urls
@@ -61,6 +64,33 @@ def test_article_without_its_surroundings(spark):
     assert [r.text for r in found] == ["\n".join(["Head & tail", "First text.", *["More."] * i]) for i in range(4)] + [""]
 
 
+def _articles(spark, *sources):
+    rows = [(i, "http://h.org/", s) for i, s in enumerate(sources)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    return [r.text.split("\n") for r in found.orderBy("page_id").collect()]
+
+
+def test_pages_of_one_host_with_different_boxes_before_the_article(spark):
+    page = "<body><div class={}>Box</div><article><h1>Head</h1><p>Text.</p></article></body>"
+    assert _articles(spark, page.format("ad"), page.format("cookie"), page.format("ad")) == [["Head", "Text."]] * 3
+
+
+def test_articles_without_mark_are_whole_in_every_layout(spark):
+    story = ("<body><nav>Menu</nav><div class=story><h1>Head</h1><p>First text.</p><ul><li>One<li>Two</ul><table><tr><td>Cell"
+             "<tr><td>Next</table><section><p>Nested text.</p></section></div><footer>Foot</footer></body>")
+    other = "<body><div class=top>Top</div><div class=entry><p>Another layout with a longer text than the box above it.</p></div></body>"
+    marked = "<body><div>Beside</div><main><p>Marked.</p></main></body>"
+    assert _articles(spark, story, other, marked, story) == [
+        whole := ["Head", "First text.", "One", "Two", "Cell", "Next", "Nested text."],
+        ["Another layout with a longer text than the box above it."], ["Marked."], whole]
+
+
+def test_wrappers_do_not_grow_with_the_order_of_parts():
+    parts = ["<h2>a</h2>", "<p>b</p>", "<ul><li>c</ul>", "<div class=quote>d</div>", "<div class=note>e</div>"]
+    pages = ["<body><div class=text>" + "".join(p) + "</div></body>" for p in permutations(parts)]
+    assert len({json.dumps(page_layout(*page_blocks(p))[0]) for p in pages}) == 1
+
+
 def test_languages_and_toxicity_on_unseen_texts(spark):
     pick = np.random.default_rng(5)
     speech = {"xa": ["kala", "mano", "tiri", "sola", "pema"], "xb": ["grosch", "twelft", "krump", "schlink", "dworf"]}
