@@ -63,6 +63,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_UNDO = np.uint64(_inverse(0xD6E8FEB86659FD93))
+
+
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The numbers that ``mix`` was given."""
+    x = x ^ (x >> np.uint64(32))
+    x *= _UNDO
+    x ^= x >> np.uint64(32)
+    x *= _UNDO
+    x ^= x >> np.uint64(32)
+    return x
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offset of each text; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -95,6 +108,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
     return mix(hashes)
 
 
+def spans_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> pa.Array:
+    """The UTF-8 strings ``data[starts[i]:ends[i]]``; ``fold_case`` turns A-Z into a-z."""
+    lengths = ends - starts
+    offsets = np.append(0, np.cumsum(lengths))
+    taken = data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    if fold_case:
+        taken = np.where((taken >= ord("A")) & (taken <= ord("Z")), taken | 0x20, taken)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken.astype(np.uint8)))
+
+
 def split_words(texts: pa.Array, letters: np.ndarray = NOT_SPACE, fold_case: bool = False) -> Words:
     """Cut texts into words and hash them; ``fold_case`` makes A-Z equal to a-z."""
     data, at = text_bytes(texts)
