@@ -140,15 +140,14 @@ def collocations(documents: DataFrame, *, text: str = "text", lang: str = "lang"
     rows = documents.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
                             F.col(f"`{text}`").cast("string").alias("text")).withColumn("language_key", F.xxhash64("lang"))
     counted = rows.mapInArrow(_count_words(seed), "lang string, id long, word string, n long")
-    counted = stored(counted.groupBy("id").agg(F.sum("n").alias("n"), F.min(F.struct("lang", "word")).alias("low"),
-                                               F.max(F.struct("lang", "word")).alias("high")), "words")
-    if counted.where("low != high").limit(1).count():
+    counted = stored(counted.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "words")
+    if counted.groupBy("id").count().where("count > 1").limit(1).count():
         raise WordIdError(f"seed {seed} gives two words one id")
-    languages = counted.groupBy("low.lang").agg(F.sum("n").alias("words"))
+    languages = counted.groupBy("lang").agg(F.sum("n").alias("words"))
     total = languages.agg(F.sum("words")).first()[0] or 0
     part_bits = (total // PART_WORDS).bit_length()
 
-    words = counted.where(F.col("n") >= least).select("id", "n", "low.lang", "low.word")
+    words = counted.where(F.col("n") >= least)
     pairs = stored(_count_phrases(rows, 2, _sieve(words.select(F.col("id").alias("key"))), least, part_bits, seed), "pairs")
     triples = stored(_count_phrases(rows, 3, _sieve(pairs.select("key")), least, part_bits, seed), "triples")
 
