@@ -40,13 +40,21 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def _wrapped(text: Column) -> Column:
-    """The text as member ``m`` of an object: parsers stop after one value, but not inside another one.
+def _is_one_value(text: Column, whole: Column) -> Column:
+    """Whether a text that parses as member ``m`` of the object ``whole`` is one JSON value with nothing behind it.
 
-    Null for the rare text that would add members of its own, such as ``{"data":1},"k":2``.
+    Parsers stop after the value they were asked for. Text behind a value can close an object or an array around it too
+    early, but not both. An object that ends with the only closing bracket in the text needs no second parse.
     """
+    several = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = several.isNotNull() & F.try_variant_get(several, "$[1]", "variant").isNull() & (F.size(F.json_object_keys(whole)) == 1)
+    return text.rlike(r"^\s*\{[^\]}]*\}\s*\z") | alone
+
+
+def _wrapped(text: Column) -> Column:
+    """The text as member ``m`` of an object, or null if it is more than one JSON value."""
     whole = F.concat(F.lit('{"m":'), text, F.lit("}"))
-    return F.when(~text.rlike(r"\}\s*,") | (F.size(F.json_object_keys(whole)) == 1), whole)
+    return F.when(_is_one_value(text, whole), whole)
 
 
 def parse_reading(text: Column | str) -> Column:
@@ -56,8 +64,7 @@ def parse_reading(text: Column | str) -> Column:
 
 def one_json_value(text: Column) -> Column:
     """The variant of a text that is exactly one JSON value, else null."""
-    several = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(several, "$[1]", "variant").isNull(), F.try_variant_get(several, "$[0]", "variant"))
+    return F.try_variant_get(F.try_parse_json(_wrapped(text)), "$.m", "variant")
 
 
 def reading_fields(parsed: Column) -> tuple[Column, Column, Column]:

@@ -61,6 +61,8 @@ ARCHIVE = [
     ('{"timestamp":"t","data":[1]}', "bad_data", None, None),
     ("null", "not_object", None, None),
     ("{bad", "not_json", None, None),
+    ('{"data":1}] x', "not_json", None, None),
+    ('{"data":1}}', "not_json", None, None),
     ("", "empty", None, None),
     (None, "null", None, None),
 ]
@@ -87,7 +89,9 @@ def test_only_one_json_object_is_a_reading(spark):
     # Made-up messages: damaged, doubled or wrapped readings must not pass for one.
     good = '{"timestamp":"2024-05-02T08:00:00Z","data":9223372036854775807}'
     cases = [(good, None), (good.replace('"', "'"), "not_json"), (good + " x", "not_json"), (good + good, "not_json"),
-             (good + ',"k":1', "not_json"), ("123 abc", "not_json"), ("'abc'", "not_json"), ("123", "not_object"),
+             (good + ',"k":1', "not_json"), (good + "}", "not_json"), (good + "} junk", "not_json"), (good + "] x", "not_json"),
+             (good + "],[2", "not_json"), ('1,"k":2', "not_json"), ("[1] x", "not_json"), ('"} x"', "not_object"),
+             (good[:-1] + ',"note":["}]",{"a":1}]} ', None), ("123 abc", "not_json"), ("'abc'", "not_json"), ("123", "not_object"),
              (good.replace("Z", "Z\\n"), "bad_timestamp")]
     df = spark.createDataFrame(cases, "t string, expected string")
     reason = reading_reject_reason("t", parse_reading("t"), is_null=F.lit(False), is_empty=F.lit(False))
@@ -100,3 +104,11 @@ def test_long_numbers_survive(spark):
     got = df.select(rollup_document("t", F.lit("2024-05-02").cast("timestamp")).alias("d")).first().d
     assert (got.ts, got.v, got.tags) == (most, most, ["_dateparsefailure"])
     assert df.select(archive_record(F.lit('{"data":"%d"}' % most)).alias("a")).first().a.data == most
+
+
+def test_loaded_rollups_are_whole_json_values(spark):
+    # Made-up messages with text behind the rollup.
+    df = spark.createDataFrame([('{"ts":1,"v":2}' + end,) for end in ("", "]", "}", "} x", "],[1")], "t string")
+    got = [r.d for r in df.select(rollup_document("t", F.lit("2024-05-02").cast("timestamp")).alias("d")).collect()]
+    assert (got[0].ts, got[0].v, got[0].tags) == (1, 2, None)
+    assert all((d.ts, d.v, d.tags) == (None, None, ["_jsonparsefailure", "_dateparsefailure"]) for d in got[1:])
