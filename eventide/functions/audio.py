@@ -14,6 +14,7 @@ reinterpret bytes as int16 without a per-sample JVM expression.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,6 @@ def frames(recordings: DataFrame, frame_bytes: int = FRAME_BYTES, rate: int = SA
     sample rate, truncated to microseconds; ``ts_ms`` truncates it to milliseconds.
     Null or empty audio gives no frame.
     """
-    half = frame_bytes // 2
     whole = F.length("pcm") - F.pmod(F.length("pcm"), F.lit(2))
     n = F.ceil(whole / F.lit(frame_bytes)).cast("int")
     d = recordings.select(*keep, "pcm", whole.alias("_bytes"), n.alias("_n")).where(F.col("_n") > 0)
@@ -49,8 +49,7 @@ def frames(recordings: DataFrame, frame_bytes: int = FRAME_BYTES, rate: int = SA
                       lambda k: F.substr(F.col("pcm"), k * F.lit(frame_bytes) + 1,
                                          F.least(F.lit(frame_bytes), F.col("_bytes") - k * F.lit(frame_bytes))))
     d = d.select(*keep, "_bytes", F.posexplode(cut).alias("frame_no", "pcm"))
-    samples_to_end = F.least((F.col("frame_no") + 1) * F.lit(half), F.col("_bytes") / 2).cast("long")
-    ts_us = F.unix_micros("started_at") + F.floor(samples_to_end * F.lit(1_000_000) / F.lit(rate)).cast("long")
+    ts_us = frame_end("started_at", F.col("frame_no"), F.col("_bytes"), frame_bytes, rate)
     return d.select(*keep, F.col("frame_no").cast("int").alias("frame_no"),
                     F.timestamp_micros(ts_us).alias("ts"),
                     F.timestamp_millis(F.floor(ts_us / 1000).cast("long")).alias("ts_ms"), "pcm")
@@ -72,3 +71,16 @@ def rms_of(samples: Column) -> Column:
 def level_of(rms: Column) -> Column:
     """Integer level 0..100: rms times 100 in float32, truncated."""
     return (rms * F.lit(100.0).cast("float")).cast("float").cast("int")
+
+
+def frame_end(started_at: Column | str, frame_no: Column, whole_bytes: Column, frame_bytes: int = FRAME_BYTES,
+              rate: int = SAMPLE_RATE) -> Column:
+    """When a frame ends, in microseconds since the epoch: the start plus the samples up to there over the sample rate."""
+    samples = F.least((frame_no + 1) * F.lit(frame_bytes // 2), whole_bytes / 2).cast("long")
+    return F.unix_micros(started_at) + F.floor(samples * F.lit(1_000_000) / F.lit(rate)).cast("long")
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def recording_levels(pcm: pd.Series) -> pd.Series:
+    """The loudness level of every frame of a recording."""
+    return K.recording_levels_batch(pcm, FRAME_BYTES)

@@ -43,6 +43,14 @@ def frame_stats_batch(pcm: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["samples", "rms", "level", "peak"])
 
 
+def recording_levels_batch(pcm: pd.Series, frame_bytes: int) -> pd.Series:
+    """The loudness level of each frame of whole recordings."""
+    def levels(buf: bytes) -> list[int]:
+        whole = len(buf) - len(buf) % 2
+        return [pcm_stats(decode_pcm(buf[at:min(at + frame_bytes, whole)]))[2] for at in range(0, whole, frame_bytes)]
+    return pd.Series([[] if b is None else levels(b) for b in pcm])
+
+
 def frame_samples_batch(pcm: pd.Series) -> pd.Series:
     return pd.Series([None if b is None else decode_pcm(b) for b in pcm])
 

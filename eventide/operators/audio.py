@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions import audio as A
 from eventide.functions import kernels as K
+from eventide.functions.jsoncodec import reading_message
 from eventide.functions.timefmt import iso_at_offset
 
 FRAME_KEY = ("device", "started_at", "frame_no")
@@ -57,6 +58,20 @@ def loudness_readings(levels: DataFrame, offset: str = "+02:00") -> DataFrame:
                          F.col("level").cast("long").alias("data"))
 
 
+def recording_readings(recordings: DataFrame, offset: str = "+02:00") -> DataFrame:
+    """Per recording with audio: ``device, started_at, readings``, an array of ``(frame_no, value)`` with a wire reading's text.
+
+    The audio is measured where it lies; what follows handles a few dozen bytes per frame.
+    """
+    whole = F.length("pcm") - F.pmod(F.length("pcm"), F.lit(2))
+    d = recordings.where(F.length("pcm") > 1).select("device", "started_at", whole.alias("_bytes"), A.recording_levels("pcm").alias("_levels"))
+
+    def reading(level: Column, k: Column) -> Column:
+        at = F.timestamp_micros(A.frame_end("started_at", k, F.col("_bytes")))
+        return F.struct(k.cast("int").alias("frame_no"), reading_message(iso_at_offset(at, offset), level.cast("long")).alias("value"))
+    return d.select("device", "started_at", F.transform("_levels", reading).alias("readings"))
+
+
 def sequence_frame_levels(samples: DataFrame, key: str, order: Sequence[str], sample_col: str = "sample",
                           frame_size: int = 8) -> DataFrame:
     """Cut each key's ordered sample sequence into frames of ``frame_size`` and measure them.

@@ -31,7 +31,6 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_BLOCK_MICROS = 3_600_000_000
 
 PREV_MS = "_prev_ms"
-LATEST_MS = "_latest_ms"
 
 
 def _block_of(df: DataFrame, order_col: str, block_rows: int, block_micros: int) -> Column:
@@ -77,6 +76,12 @@ def log_keys(df: DataFrame, log_cols: Sequence[str]) -> tuple[DataFrame, list[st
     return df, keys
 
 
+def _carried(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per block of a log, from its maximum ``_bmax``: ``_carry``, the largest one among the log's earlier blocks."""
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(*keys, "_blk", F.max("_bmax").over(earlier).alias("_carry"))
+
+
 def _prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ms_col: str,
               block_rows: int, block_micros: int) -> DataFrame:
     log_cols, order_cols = list(log_cols), list(order_cols)
@@ -85,14 +90,7 @@ def _prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str],
     part = [*keys, "_blk"]
     # Block maxima: a map-side partial aggregate, so only one row per block and task is shuffled.
     blocks = d.groupBy(*part).agg(F.max(ms_col).alias("_bmax"))
-    # One row per block: the carry-in from earlier blocks of the log, and the latest
-    # event time over all logs (a window over block rows, whose number is the data
-    # size over the block size).
-    carry = blocks.select(
-        *part,
-        F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_blk")
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.max("_bmax").over(Window.partitionBy()).alias(LATEST_MS))
+    carry = _carried(blocks, keys)
     within = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_prev_in", F.max(ms_col).over(within))
     joined = d.join(carry, part, "left")
@@ -110,7 +108,7 @@ def with_prev_max(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[s
     broadcasts it when its measured size allows, and otherwise joins it on the
     partitioning the block window already produced, moving only the carry table.
     """
-    return _prev_max(df, log_cols, order_cols, ms_col, block_rows, block_micros).drop(LATEST_MS)
+    return _prev_max(df, log_cols, order_cols, ms_col, block_rows, block_micros)
 
 
 def _flag(df: DataFrame, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros):
@@ -135,7 +133,7 @@ def flag_late(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str],
     watermark plus one millisecond, i.e. its last millisecond is at or before
     ``wm``. ``behind_ms`` is the latest earlier event time minus the row's.
     """
-    return _flag(df, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros).drop(LATEST_MS)
+    return _flag(df, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros)
 
 
 def drop_late(df: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
@@ -185,25 +183,87 @@ def closed_windows(df: DataFrame, ts_col: str, value_col: str, size: str | int =
     return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")
 
 
-def rollup(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
-           value_col: str = "data", size: str | int = "1 second", delay: str | int = "1 second",
-           keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
-           block_micros: int = DEFAULT_BLOCK_MICROS) -> DataFrame:
+def window_totals(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], ts_col: str = "ts",
+                  value_col: str = "data", size: str | int = "1 second", delay: str | int = "1 second",
+                  keys: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS,
+                  block_micros: int = DEFAULT_BLOCK_MICROS) -> DataFrame:
+    """Closed windows with what the late rule keeps and drops: ``keys..., ts, published, on_time, late, v``.
+
+    ``published`` sums the readings that came in time (null if none did), ``v`` all of them; ``on_time`` and ``late`` count.
+
+    The input is read once. Readings are judged inside their block and summed per log, block and window. Readings of one
+    such sum end with the same window, so the maximum carried over from earlier blocks makes all of them late or none; it
+    is applied to the sums, which are few. A window is closed when it ends at or before the latest event time minus the delay.
+    """
+    size_ms, delay_ms = to_ms(size), to_ms(delay)
+    d, logs = log_keys(readings.withColumn("_ms", epoch_ms(ts_col)), list(log_cols))
+    part = [*logs, "_blk"]
+    d = d.withColumn("_blk", _block_of(d, order_cols[0], block_rows, block_micros)).withColumn("_wstart", floor_to(F.col("_ms"), size_ms))
+    before = F.max("_ms").over(Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
+    last_ms = F.col("_wstart") + F.lit(size_ms - 1)
+    d = d.withColumn("_late", F.coalesce(last_ms <= before - F.lit(delay_ms), F.lit(False)))
+    sums = d.groupBy(*part, *keys, "_wstart").agg(
+        F.sum(F.when(~F.col("_late"), F.col(value_col))).alias("_kept"), F.count_if("_late").alias("_dropped"),
+        F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_v"), F.max("_ms").alias("_latest")).repartition("_wstart")
+    # Counting whole rows reads the same columns as the totals do, so Spark makes the sums once for all three uses.
+    rows = F.call_function("count", *(F.col(c) for c in sums.columns))
+    largest = F.when(rows >= 0, F.max("_latest"))
+    carry = _carried(sums.groupBy(*part).agg(largest.alias("_bmax")), logs)
+    latest = sums.agg(largest.alias("_latest")).scalar()
+    all_late = F.coalesce(last_ms <= F.col("_carry") - F.lit(delay_ms), F.lit(False))
+    dropped = F.when(all_late, F.col("_n")).otherwise(F.col("_dropped"))
+    totals = sums.join(carry, part).groupBy(*keys, "_wstart").agg(
+        F.sum(F.when(~all_late, F.col("_kept"))).alias("published"), F.sum(F.col("_n") - dropped).alias("on_time"),
+        F.sum(dropped).alias("late"), F.sum("_v").alias("v"))
+    return totals.where(F.col("_wstart") + F.lit(size_ms) <= latest - F.lit(delay_ms)).select(
+        *keys, F.timestamp_millis("_wstart").alias("ts"), "published", "on_time", "late", "v")
+
+
+def rollup(readings: DataFrame, log_cols: Sequence[str], order_cols: Sequence[str], **options) -> DataFrame:
     """The flagship rollup: drop late rows per log, then report closed window sums ``(keys..., ts, v)``.
 
-    A window is reported when it ends at or before M minus the delay, M being the
-    latest kept event time. The first reading to reach its log's maximum is
-    never late, so M is also the latest event time of all readings; it is taken
-    from the block maxima the late filter already computes, with no extra pass.
+    Takes the options of :func:`window_totals`. Windows in which no reading came in time are not reported.
+    """
+    totals = window_totals(readings, log_cols, order_cols, **options)
+    return totals.where("on_time > 0").select(*options.get("keys", ()), "ts", F.col("published").alias("v"))
+
+
+def sessions(readings: DataFrame, key: str, ts_col: str = "ts", gap: str | int = "5 minutes") -> DataFrame:
+    """Per key, runs of readings less than ``gap`` apart: ``key, first_ts, last_ts, readings, silent_ms``.
+
+    ``silent_ms`` is the time since the key's previous session, null for its first. Readings of one ``gap``-wide slot of time
+    always belong together, so each key's slots are summed up first and only these are put in order: a busy key is spread
+    over all tasks, and its ordered rows are bounded by the time it spans.
+    """
+    gap_us = to_ms(gap) * 1000
+    us = F.unix_micros(ts_col)
+    slots = readings.groupBy(key, F.floor(us / F.lit(gap_us)).alias("_slot")).agg(
+        F.min(us).alias("_first"), F.max(us).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    before = F.lag("_last").over(in_order)
+    marked = slots.withColumn("_silent", F.when(F.col("_first") - before >= gap_us, F.col("_first") - before)) \
+        .withColumn("_session", F.count("_silent").over(in_order))
+    found = marked.groupBy(key, "_session").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                                                F.sum("_n").alias("readings"), F.max("_silent").alias("_silent"))
+    return found.select(key, F.timestamp_micros("_first").alias("first_ts"), F.timestamp_micros("_last").alias("last_ts"), "readings",
+                        F.floor(F.col("_silent") / 1000).alias("silent_ms"))
+
+
+def late_causes(readings: DataFrame, log_cols: Sequence[str], order_col: str, carry: Sequence[str], ts_col: str = "ts",
+                value_col: str = "data", size: str | int = "1 second", delay: str | int = "1 second", **block) -> DataFrame:
+    """Readings that made later ones late: ``log_cols..., order_col, ts, carry..., dropped, lost``.
+
+    The cause of a late reading is the earlier one of its log with the latest event time, the first of them if several tie;
+    ``dropped`` counts the readings it made late and ``lost`` sums them up.
     """
     size_ms, delay_ms = to_ms(size), to_ms(delay)
-    flagged = _flag(readings, log_cols, order_cols, ts_col, size, delay, block_rows, block_micros)
-    kept = flagged.where(~F.col("late"))
-    start = floor_to(epoch_ms(ts_col), size_ms)
-    sums = kept.groupBy(*keys, start.alias("_wstart")).agg(F.sum(value_col).alias("v"),
-                                                          F.max(LATEST_MS).alias("_latest"))
-    closed = sums.where(F.col("_wstart") + F.lit(size_ms) <= F.col("_latest") - F.lit(delay_ms))
-    return closed.select(*keys, F.timestamp_millis("_wstart").alias("ts"), "v")
+    ms = epoch_ms(ts_col)
+    cause = F.struct(ms.alias("ms"), (-F.col(order_col)).alias("place"), F.col(ts_col).alias("ts"), *carry)
+    marked = with_prev_max(readings.withColumn("_cause", cause), log_cols, [order_col], "_cause", **block)
+    prev = F.col(PREV_MS)
+    late = marked.where(floor_to(ms, size_ms) + F.lit(size_ms - 1) <= prev["ms"] - F.lit(delay_ms))
+    found = late.groupBy(*log_cols, prev.alias("_by")).agg(F.count(F.lit(1)).alias("dropped"), F.sum(value_col).alias("lost"))
+    return found.select(*log_cols, (-F.col("_by.place")).alias(order_col), "_by.ts", *(f"_by.{c}" for c in carry), "dropped", "lost")
 
 
 class MissingField(ValueError):

@@ -45,6 +45,12 @@ def group_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str | None
     return df.groupBy(*keys).agg(F.sum(value).alias(alias or value))
 
 
+def distinct_estimate(value: str) -> Column:
+    """Estimated number of distinct values (about 1% off, exact for few); the sketch leaves out empty ones, so they count extra."""
+    empty = F.max(F.when(F.octet_length(value) == 0, 1).otherwise(0))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, 14)) + F.coalesce(empty, F.lit(0))
+
+
 def instant(now: dt.datetime | str | Column) -> Column:
     """A timestamp literal for a moment given as a Column, an ISO string or a datetime (naive means UTC)."""
     if isinstance(now, Column):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventide.operators import audio as ops
 from eventide.operators import eventtime as et
 from eventide.plans import tables
+from eventide.session import new_run_folder, use_utc
 
 
 def _levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,19 @@ def approx_level_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     q = F.percentile_approx("level", [0.5, 0.95], 10000)
     return (lv.groupBy("device").agg(F.count(F.lit(1)).alias("frames"), q.alias("_q"))
               .select("device", "frames", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def live_loudness_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages that the continuous loudness feed publishes for the recordings, with the frame each one is from.
+
+    Runs :func:`eventide.streaming.jobs.start_loudness_feed` over the stored recordings into a new folder under
+    ``spark.checkpoint.dir`` and returns what it wrote.
+    """
+    from eventide.streaming.jobs import start_loudness_feed
+
+    use_utc(spark)
+    run = new_run_folder(spark, "loudness-feed")
+    query = start_loudness_feed(spark, tables.path(folder, "recordings"), f"{run}/topic", f"{run}/checkpoint", table=f"{run}/readings",
+                                trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.schema("device string, started_at timestamp, frame_no int, value string").parquet(f"{run}/readings")

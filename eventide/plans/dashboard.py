@@ -116,6 +116,26 @@ def stored_rollup_drift(spark: SparkSession, folder: str, index: str = "rollups"
             .where(F.col("status").isNotNull())
 
 
+def merge_copies(docs: DataFrame) -> DataFrame:
+    """Every rollup once: ``(doc_time, ts, v, copies, day)``.
+
+    Documents with the same ``ts`` and ``v`` are copies, whatever their index and id, and the earliest ``doc_time`` counts. The same
+    ``ts`` with another ``v`` is another rollup, and a document without ``ts`` is one of its own.
+    """
+    alone = F.when(F.col("ts").isNull(), F.monotonically_increasing_id())
+    merged = docs.select("doc_time", "ts", "v", alone.alias("_alone")).groupBy("ts", "v", "_alone").agg(
+        F.min("doc_time").alias("doc_time"), F.count(F.lit(1)).alias("copies"))
+    return merged.select("doc_time", "ts", "v", "copies", F.to_date("doc_time").alias("day"))
+
+
+def rollup_store_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup documents of all indices without the copies that replays left, so that dashboards add each one up once.
+
+    :func:`eventide.plans.publish.rebuild_rollup_store` writes them to a new store.
+    """
+    return merge_copies(rollup_documents(spark, folder))
+
+
 def load_documents(messages: DataFrame) -> DataFrame:
     """Rollup messages to stored documents ``(doc_time, ts, v, tags, day)``; null or empty values are skipped."""
     m = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))

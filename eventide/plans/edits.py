@@ -6,11 +6,12 @@ user are skipped; redelivered events are separate edits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import pair_line
 from eventide.operators.folds import keyed_arrival_sum, window_fold
+from eventide.operators.relational import distinct_estimate
 from eventide.plans import tables
 
 EDIT_WINDOW = "5 seconds"
@@ -80,4 +81,31 @@ def edit_window_fold(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_editors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per UTC hour of arrival (mergeable HLL sketches; exact for small counts)."""
     return (edits(spark, folder).groupBy(F.date_trunc("hour", "arrived_at").alias("hour"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user", 14)).alias("editors")))
+            .agg(distinct_estimate("user").alias("editors")))
+
+
+def top_pages_daily(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """The most edited pages of each channel and UTC day; an edit that the feed delivered again counts once, when it first came."""
+    feed = tables.wiki_edits(spark, folder)
+    same = [c for c in feed.columns if c not in ("seq", "arrived_at")]
+    once = feed.groupBy(*same).agg(F.min("arrived_at").alias("arrived_at"))
+    pages = once.groupBy(F.to_date("arrived_at").alias("day"), "channel", "title").agg(
+        F.count(F.lit(1)).alias("edits"), F.coalesce(F.sum(F.abs(F.col("byte_diff").cast("long"))), F.lit(0)).alias("changed"))
+    place = F.row_number().over(Window.partitionBy("day", "channel").orderBy(F.desc("edits"), F.desc("changed"), "title"))
+    return pages.withColumn("rank", place).where(F.col("rank") <= most).select("day", "channel", "rank", "title", "edits", "changed")
+
+
+def edit_job_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and minute: messages that wait for the live edit job at that moment, and since when the oldest does.
+
+    Messages that wait over the same minutes are counted first, so a long stop of the job costs one row for each minute and
+    not one for each message in it.
+    """
+    minute = 60_000_000
+    sent, taken = F.unix_micros("timestamp"), F.unix_micros("processed_at")
+    waits = tables.edit_messages(spark, folder).select("partition", "timestamp", F.ceil(sent / F.lit(minute)).alias("first"),
+                                                       (F.ceil(taken / F.lit(minute)) - 1).alias("last")).where("first <= last")
+    spans = waits.groupBy("partition", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("oldest"))
+    each = spans.select("partition", F.explode(F.sequence("first", "last")).alias("minute"), "n", "oldest")
+    return each.groupBy("partition", F.timestamp_micros(F.col("minute") * minute).alias("minute")).agg(
+        F.sum("n").alias("waiting"), F.min("oldest").alias("oldest"))

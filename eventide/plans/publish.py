@@ -48,6 +48,23 @@ def store_rollup_documents(spark: SparkSession, folder: str, store: str, index:
          .parquet(f"{store.rstrip('/')}/{index}"))
 
 
+def rebuild_rollup_store(spark: SparkSession, store: str, new_store: str, index: str = "rollups",
+                         prefix: str = dashboard.INDEX_PREFIX) -> None:
+    """Write every rollup in the indices ``prefix*`` of ``store`` once to ``new_store/index``, partitioned by UTC day.
+
+    The old store is only read. The new index must not exist yet. Documents are sorted by time, so that each day is a few files
+    and a query for an hour reads little of them.
+    """
+    merged = dashboard.merge_copies(read_indices(spark, store, prefix))
+    (merged.repartitionByRange("day", "doc_time").sortWithinPartitions("day", "doc_time")
+           .write.mode("errorifexists").partitionBy("day").parquet(f"{new_store.rstrip('/')}/{index}"))
+
+
+def store_late_corrections(spark: SparkSession, folder: str, table: str) -> None:
+    """Write the corrected totals to a table of their own, apart from the published rollups; a re-run replaces them."""
+    readings.late_corrections(spark, folder).write.mode("overwrite").parquet(table)
+
+
 def stored_second_histogram(spark: SparkSession, store: str, prefix: str = dashboard.INDEX_PREFIX) -> DataFrame:
     """The per-second panel over every stored index matching ``prefix*``."""
     docs = read_indices(spark, store, prefix)

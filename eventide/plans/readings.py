@@ -17,6 +17,7 @@ from eventide.functions.timefmt import iso_at_offset
 from eventide.operators import eventtime as et
 from eventide.operators.readings import READING_TOPICS, decode_readings
 from eventide.operators.readings import reading_rejects as _reading_rejects
+from eventide.operators.relational import distinct_estimate
 from eventide.plans import tables
 from eventide.sources.topics import log_positions as _log_positions
 from eventide.sources.topics import topic_replay as _topic_replay
@@ -143,6 +144,29 @@ def late_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
                    .withColumn("late_share", F.col("late") / F.col("readings")))
 
 
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected totals of published seconds that lost late readings: ``(ts, published, late, v)``.
+
+    ``published`` is what the flagship reported, null if it reported nothing; ``v`` is the sum with the ``late`` readings.
+    """
+    totals = et.window_totals(sensor_readings(spark, folder), ["partition"], ["offset"], size=WINDOW, delay=DELAY)
+    return totals.where("late > 0").select("ts", "published", "late", "v")
+
+
+def late_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that made the flagship drop later ones, to find producers whose clock runs ahead."""
+    messages = tables.topics(spark, folder, SENSOR).withColumnRenamed("timestamp", "sent_at")
+    r = decode_readings(messages, keep=(*LOG, "key", "sent_at"))
+    found = et.late_causes(r, ["partition"], "offset", ["key", "sent_at"], size=WINDOW, delay=DELAY)
+    return found.select(*LOG, utf8("key").alias("device"), "ts", "sent_at", "dropped", "lost")
+
+
+def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device was sending, and how long it was silent before: a session ends with five minutes of silence."""
+    r = sensor_readings(spark, folder, keep=("key",)).where(F.col("key").isNotNull())
+    return et.sessions(r, "key", gap="5 minutes").withColumn("key", utf8("key")).withColumnRenamed("key", "device")
+
+
 def reading_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second count and sum over every reading of the stored log, late ones included."""
     r = sensor_readings(spark, folder, keep=())
@@ -165,7 +189,7 @@ def approx_distinct_devices_per_minute(spark: SparkSession, folder: str) -> Data
     """
     r = sensor_readings(spark, folder, keep=("key",)).where(F.col("key").isNotNull())
     return (r.groupBy(F.date_trunc("minute", "ts").alias("minute"))
-             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", 14)).alias("devices")))
+             .agg(distinct_estimate("key").alias("devices")))
 
 
 def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:

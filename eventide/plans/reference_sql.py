@@ -215,6 +215,45 @@ ARCHIVE_LINES_SQL = f"""SELECT CASE WHEN "timestamp" IS NULL THEN ''
 FROM ({TOPIC_ARCHIVE_SQL})"""
 
 
+LATE_CORRECTIONS_SQL = f"""WITH {_readings_cte(('sensor-input',))}, {_late_cte('part', 1000, 1000)}
+SELECT make_timestamp(ws * 1000) AS ts, CAST(sum(data) FILTER (NOT late) AS BIGINT) AS published,
+       count(*) FILTER (late) AS late, CAST(sum(data) AS BIGINT) AS v
+FROM fl GROUP BY ws HAVING count(*) FILTER (late) > 0 AND ws + 1000 <= (SELECT max(ms) FROM rd) - 1000"""
+
+LATE_CAUSES_SQL = f"""WITH {_readings_cte(('sensor-input',))}, {_late_cte('part', 1000, 1000)},
+caused AS (SELECT l.data, (SELECT min(c.off) FROM rd c WHERE c.part = l.part AND c.off < l.off AND c.ms = l.prev) AS cause, l.part
+           FROM fl l WHERE l.late)
+SELECT c.part AS "partition", c.off AS "offset", decode(c.key) AS device, make_timestamp(c.ms * 1000) AS ts, make_timestamp(epoch_us(c.sent)) AS sent_at,
+       count(*) AS dropped, CAST(sum(l.data) AS BIGINT) AS lost
+FROM caused l JOIN rd c ON c.part = l.part AND c.off = l.cause GROUP BY ALL"""
+
+DEVICE_SESSIONS_SQL = f"""WITH {_readings_cte(('sensor-input',))},
+gaps AS (SELECT key, ms, ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS silent FROM rd WHERE key IS NOT NULL),
+runs AS (SELECT *, count(*) FILTER (silent >= 300000) OVER (PARTITION BY key ORDER BY ms ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
+SELECT decode(key) AS device, make_timestamp(min(ms) * 1000) AS first_ts, make_timestamp(max(ms) * 1000) AS last_ts,
+       count(*) AS readings, max(silent) FILTER (silent >= 300000) AS silent_ms
+FROM runs GROUP BY key, run"""
+
+ROLLUP_STORE_REBUILD_SQL = """SELECT doc_time, ts, v, copies, CAST(doc_time AS DATE) AS day FROM (
+  SELECT make_timestamp(epoch_us(min(doc_time))) AS doc_time, ts, v, count(*) AS copies
+  FROM rollup_docs WHERE starts_with(index_name, 'rollups') GROUP BY ts, v, CASE WHEN ts IS NULL THEN doc_id END)"""
+
+TOP_PAGES_DAILY_SQL = """WITH once AS (
+  SELECT min(arrived_at) AS came, channel, title, byte_diff FROM wiki_edits GROUP BY channel, title, byte_diff, diff_url, "user", summary, is_minor, is_new,
+         is_unpatrolled, is_bot_edit, is_special, is_talk),
+pages AS (SELECT CAST(make_timestamp(epoch_us(came)) AS DATE) AS day, channel, title, count(*) AS edits,
+                 CAST(coalesce(sum(abs(CAST(byte_diff AS BIGINT))), 0) AS BIGINT) AS changed FROM once GROUP BY 1, 2, 3)
+SELECT day, channel, CAST(row_number() OVER (PARTITION BY day, channel ORDER BY edits DESC, changed DESC, encode(title)) AS INT) AS rank,
+       title, edits, changed
+FROM pages QUALIFY rank <= 10"""
+
+EDIT_JOB_BACKLOG_SQL = """WITH minutes AS (
+  SELECT DISTINCT unnest(generate_series(date_trunc('minute', "timestamp"), processed_at, INTERVAL 1 MINUTE)) AS minute FROM edit_messages)
+SELECT "partition", make_timestamp(epoch_us(minute)) AS minute, count(*) AS waiting, make_timestamp(epoch_us(min("timestamp"))) AS oldest
+FROM minutes JOIN edit_messages ON "timestamp" <= minute AND minute < processed_at
+WHERE topic = 'wiki-edits' GROUP BY "partition", minute"""
+
+
 def _edit_volume(size_ms: int) -> str:
     return f"""SELECT make_timestamp(w * 1000) AS wstart, "user", CAST(coalesce(sum(byte_diff), 0) AS BIGINT) AS bytes,
        '(' || "user" || ',' || CAST(CAST(coalesce(sum(byte_diff), 0) AS BIGINT) AS VARCHAR) || ')' AS value
@@ -327,6 +366,12 @@ ALL: dict[str, str] = {
     "late_readings": LATE_READINGS_SQL,
     "reading_second_sums": READING_SECOND_SUMS_SQL,
     "late_counts_by_log": LATE_COUNTS_BY_LOG_SQL,
+    "late_corrections": LATE_CORRECTIONS_SQL,
+    "late_causes": LATE_CAUSES_SQL,
+    "device_sessions": DEVICE_SESSIONS_SQL,
+    "rollup_store_rebuild": ROLLUP_STORE_REBUILD_SQL,
+    "top_pages_daily": TOP_PAGES_DAILY_SQL,
+    "edit_job_backlog": EDIT_JOB_BACKLOG_SQL,
     "device_totals": DEVICE_TOTALS_SQL,
     "late_share_by_hour": LATE_SHARE_BY_HOUR_SQL,
     "reading_record_lines": READING_RECORD_LINES_SQL,

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import use_utc
-from eventide.schemas import LINE, RECORDING, ROLLUP_DOC, WIKI_EDIT, WORD_FREQ
+from eventide.schemas import EDIT_MESSAGE, LINE, RECORDING, ROLLUP_DOC, WIKI_EDIT, WORD_FREQ
 from eventide.sources.topics import read_topics
 
 
@@ -34,6 +35,12 @@ def wiki_edits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(WIKI_EDIT).parquet(path(folder, "wiki_edits"))
 
 
+def edit_messages(spark: SparkSession, folder: str, topic: str = "wiki-edits") -> DataFrame:
+    """Messages of the edit topic, with ``processed_at``, the time at which the live edit job took each one."""
+    use_utc(spark)
+    return spark.read.schema(EDIT_MESSAGE).parquet(path(folder, "edit_messages")).where(F.col("topic") == topic)
+
+
 def word_freqs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return spark.read.schema(WORD_FREQ).parquet(path(folder, "word_freqs"))

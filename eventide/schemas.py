@@ -14,6 +14,9 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# A message of the edit topic, with the time at which the live edit job took it.
+EDIT_MESSAGE = T.StructType([*ENVELOPE.fields, T.StructField("processed_at", T.TimestampType())])
+
 # A reading as sent on the wire and as a typed table.
 READING_WIRE = T.StructType([
     T.StructField("timestamp", T.StringType()),

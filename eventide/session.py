@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,13 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A new path for what one run writes, on the storage that the cluster shares; local sessions may use a temporary folder."""
+    root = checkpoint_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{job}: set spark.checkpoint.dir to a folder that all executors share")
+        root = ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="checkpoints-"))
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"

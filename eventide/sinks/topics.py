@@ -2,38 +2,50 @@
 
 With the ``parquet`` transport a topic is a folder of envelope rows. Each writer has a sub-folder and a partition of its
 own, named by an id that stays the same over restarts, and in it one folder per micro-batch, overwritten if that batch
-runs again after a failure. Offsets rise from batch to batch within a writer's partition.
+runs again after a failure. Offsets rise from batch to batch within a writer's partition: the writer notes where its last
+batch began and ended, so the next one goes on from there, whatever its number, and a batch that runs again begins where it did.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.schemas import ENVELOPE
+from eventide.sources.store import read_text, write_text
 
+TASKS = 1 << 16  # tasks that can write one batch: they take turns in numbering its rows
 
-# Bits of an offset below the batch number: the task that wrote the row, and the row's place in it.
-TASK_BITS, ROW_BITS = 16, 26
 
-
-def _offset(batch_id: int) -> Column:
+def _offset(first: int) -> Column:
     row_id = F.monotonically_increasing_id()  # the task number from bit 33 on, the row's place below
     task, row = F.shiftright(row_id, 33), row_id.bitwiseAND(F.lit((1 << 33) - 1))
-    fits = (task < (1 << TASK_BITS)) & (row < (1 << ROW_BITS))
-    offset = F.lit(batch_id << (TASK_BITS + ROW_BITS)) + F.shiftleft(task, ROW_BITS) + row
-    return F.when(fits, offset).otherwise(F.raise_error(F.lit("a batch has too many tasks or rows for its offsets")).cast("long"))
+    offset = F.lit(first) + row * F.lit(TASKS) + task
+    return F.when(task < TASKS, offset).otherwise(F.raise_error(F.lit(f"a batch has more than {TASKS} tasks")).cast("long"))
+
+
+def _marks(spark: SparkSession, folder: str) -> list[dict]:
+    """What the writer has noted in its two marks, the newest last; one that was cut off while it was written is left out."""
+    found = []
+    for slot in (0, 1):
+        text = read_text(spark, f"{folder}/_mark{slot}")
+        try:
+            found.append({**json.loads(text or ""), "slot": slot})
+        except json.JSONDecodeError:
+            continue
+    return sorted(found, key=lambda mark: mark["end"])
 
 
-def envelope(df: DataFrame, topic: str, batch_id: int, writer: str, value: str | Column = "value",
+def envelope(df: DataFrame, topic: str, first_offset: int, writer: str, value: str | Column = "value",
              key: str | Column | None = None) -> DataFrame:
     """Rows as keyless (or keyed) messages of ``topic`` in the envelope shape."""
     v = F.col(value) if isinstance(value, str) else value
     k = F.lit(None).cast("binary") if key is None else (F.col(key) if isinstance(key, str) else key)
     return df.select(k.cast("binary").alias("key"), v.cast("binary").alias("value"), F.lit(topic).alias("topic"),
-                     F.lit(zlib.crc32(writer.encode()) >> 1).alias("partition"), _offset(batch_id).alias("offset"),
+                     F.lit(zlib.crc32(writer.encode()) >> 1).alias("partition"), _offset(first_offset).alias("offset"),
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).to(ENVELOPE)
 
 
@@ -53,8 +65,16 @@ def write_topic_batch(df: DataFrame, location: str, topic: str, batch_id: int, t
         return
     if transport != "parquet":
         raise ValueError(f"unknown transport {transport!r}")
-    envelope(df, topic, batch_id, writer, value, key).write.mode("overwrite").parquet(
-        f"{location.rstrip('/')}/writer={zlib.crc32(writer.encode()):08x}/batch={batch_id}")
+    spark, folder = df.sparkSession, f"{location.rstrip('/')}/writer={zlib.crc32(writer.encode()):08x}"
+    marks = _marks(spark, folder)
+    last = marks[-1] if marks else {"batch": None, "end": 0, "slot": 1}
+    first = last["first"] if last["batch"] == batch_id else last["end"]
+    written = f"{folder}/batch={batch_id}"
+    envelope(df, topic, first, writer, value, key).write.mode("overwrite").parquet(written)
+    end = spark.read.schema(ENVELOPE).parquet(written).agg(F.max("offset")).first()[0]
+    mark = {"batch": batch_id, "first": first, "end": first if end is None else end + 1}
+    slot = last["slot"] if last["batch"] == batch_id else 1 - last["slot"]
+    write_text(spark, f"{folder}/_mark{slot}", json.dumps(mark))
 
 
 def write_batch_table(df: DataFrame, location: str, batch_id: int, fmt: str = "parquet",

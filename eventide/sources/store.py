@@ -20,6 +20,34 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def delete_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    path, fs = _fs(spark, location)
+    fs.delete(path, True)
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small text file, or null if there is none."""
+    path, fs = _fs(spark, location)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file, replacing the one before."""
+    path, fs = _fs(spark, location)
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def has_rows(spark: SparkSession, location: str) -> bool:
     """Whether a table folder exists and holds any data file."""
     path, fs = _fs(spark, location)

@@ -73,6 +73,24 @@ def topic_stream(spark: SparkSession, location: str, topics: str | Sequence[str]
     return _topics_filter(reader.parquet(location).select(*ENVELOPE.fieldNames()), topics)
 
 
+def topic_partitions(spark: SparkSession, location: str, topics: str | Sequence[str], transport: str = "parquet") -> list[tuple[str, int]]:
+    """The (topic, partition) pairs that topics have now: one row each, asked from the broker or read from the stored log."""
+    _check_transport(transport)
+    names = [topics] if isinstance(topics, str) else list(topics)
+    if transport == "parquet":
+        found = read_topics(spark, location, names).select("topic", "partition").distinct().collect()
+        return sorted((r.topic, r.partition) for r in found)
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.HashMap()
+    settings.put("bootstrap.servers", location)
+    admin = jvm.org.apache.kafka.clients.admin.Admin.create(settings)
+    try:
+        described = admin.describeTopics(jvm.java.util.ArrayList(names)).allTopicNames().get()
+        return sorted((name, part.partition()) for name in names for part in described.get(name).partitions())
+    finally:
+        admin.close()
+
+
 def topic_replay(messages: DataFrame, topic: str = "sensor-input") -> DataFrame:
     """Every message of one topic, all partitions, as ``(partition, offset, key, value)`` bytes, unchanged."""
     return messages.where(F.col("topic") == F.lit(topic)).select("partition", "offset", "key", "value")

@@ -21,6 +21,7 @@ from eventide.functions import kernels as K
 from eventide.functions.jsoncodec import rollup_message
 from eventide.functions.text import csv_line, pair_line
 from eventide.functions.timefmt import epoch_ms
+from eventide.operators.audio import recording_readings
 from eventide.operators.durations import to_ms
 from eventide.operators.readings import decode_readings
 from eventide.operators.relational import insert_into
@@ -30,7 +31,17 @@ from eventide.schemas import ARCHIVE_ROW, RECORDING, ROLLUP_SINK, WIKI_EDIT
 from eventide.session import checkpoint_root
 from eventide.sinks.topics import write_batch_table, write_topic_batch
 from eventide.sources.files import line_stream
-from eventide.sources.topics import topic_stream
+from eventide.sources.topics import topic_partitions, topic_stream
+from eventide.streaming.closing import closing_windows
+
+# Largest micro-batch of jobs that hold one partition's share of it in a Python worker.
+BATCH_LIMITS = {"parquet": {"maxBytesPerTrigger": str(4 << 30)}, "kafka": {"maxOffsetsPerTrigger": "20000000"}}
+
+
+def _limited(transport: str, options: dict[str, str] | None) -> dict[str, str]:
+    """Source options with a limit for micro-batches, unless they have one."""
+    limited = any(name.endswith("PerTrigger") for name in options or {})
+    return {**({} if limited else BATCH_LIMITS[transport]), **(options or {})}
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, job: str) -> str:
@@ -66,31 +77,13 @@ def drop_late_stream(readings: DataFrame, log_cols: list[str], order_col: str, t
         timeoutConf="NoTimeout").drop("_ms")
 
 
-def rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 second",
-                  log_cols: tuple[str, ...] = ("topic", "partition"), emit_delay: str | None = None,
-                  native: bool = False, partitions: Sequence[int] | None = None) -> DataFrame:
-    """Closed-window sums ``(ts, v)`` of on-time readings from a stream of topic messages.
+def native_rollup_stream(messages: DataFrame, size: str = "1 second", delay: str = "1 second") -> DataFrame:
+    """Closed-window sums ``(ts, v)`` of a stream of topic messages under one query-wide watermark: the throughput mode.
 
-    The per-log filter drops late readings exactly; ``withWatermark`` then closes
-    windows (append mode emits each once). With ``partitions`` each of them has a
-    watermark of its own and windows close with the slowest, so that no kept
-    reading is lost however far partitions drift apart; one that stops sending
-    holds windows open until it is left out. Without it one watermark follows the
-    most advanced log, ``emit_delay`` (default: ``delay``) behind it.
-    ``native=True`` skips the per-log filter (no Python, no per-log state) and
-    relies on the query-wide watermark alone: the throughput mode.
-
-    Each log must reach the stream in offset order across micro-batches, as a
-    Kafka partition does; with the Parquet transport, land each log's files in
-    offset order.
+    There is no per-log state and no Python. Readings of partitions that are behind the most advanced one may be dropped.
     """
-    readings = decode_readings(messages, (*log_cols, "offset"))
-    if partitions:
-        own = (readings.where(F.col("partition") == p).withWatermark("ts", emit_delay or delay) for p in partitions)
-        readings = functools.reduce(DataFrame.union, own)
-    kept = readings if native else drop_late_stream(readings, list(log_cols), "offset", "ts", size, delay)
-    sums = (kept.withWatermark("ts", emit_delay or delay)
-                .groupBy(F.window("ts", size)).agg(F.sum("data").alias("v")))
+    sums = (decode_readings(messages, ()).withWatermark("ts", delay)
+            .groupBy(F.window("ts", size)).agg(F.sum("data").alias("v")))
     return insert_into(sums.select(F.col("window.start").alias("wstart"), F.col("v").cast("long")), ROLLUP_SINK)
 
 
@@ -117,19 +110,21 @@ def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint
                  table: str | None = None, topics: str | list[str] = "sensor-input", transport: str = "parquet",
                  size: str = "1 second", delay: str = "1 second", print_rows: bool = True, native: bool = False,
                  source_options: dict[str, str] | None = None, trigger: dict | None = None,
-                 partitions: Sequence[int] | None = None, emit_delay: str | None = None) -> StreamingQuery:
+                 partitions: Sequence[int] | None = None) -> StreamingQuery:
     """The flagship job: topic -> readings -> late filter -> closed 1 s sums -> rollup topic (+ table, console).
 
     Each closed window goes to ``rollup_topic`` as ``{"ts": <epoch ms>, "v": <long>}``.
     ``table``, when given, also receives ``(ts, v)`` rows -- use a new table and
     a new checkpoint for a deliberate replay of the whole topic. Restarting with
-    the same checkpoint resumes from saved offsets and state. Name the topic's
-    ``partitions`` when there are several, so that none loses readings (see
-    :func:`rollup_stream`).
+    the same checkpoint resumes from saved offsets and state.
+
+    A window closes when the slowest partition has passed it (see :mod:`eventide.streaming.closing`). The job waits for all
+    partitions that the topic has when it starts, or for ``partitions`` only; a reading from any other one stops it with an
+    error. Each partition must reach the stream in offset order, as from Kafka; with the Parquet transport, land its files so.
+    ``native=True`` has one watermark for all (see :func:`native_rollup_stream`).
     """
     ckpt = _checkpoint(spark, checkpoint, "reading_rollup")
-    sums = rollup_stream(topic_stream(spark, source, topics, transport, source_options), size, delay,
-                         native=native, partitions=partitions, emit_delay=emit_delay)
+    messages = topic_stream(spark, source, topics, transport, _limited(transport, source_options))
 
     def to_topic(batch: DataFrame, batch_id: int) -> None:
         write_topic_batch(batch.select(rollup_message("ts", "v").alias("value")), rollup_topic, "rollup-output",
@@ -140,8 +135,17 @@ def start_rollup(spark: SparkSession, source: str, rollup_topic: str, checkpoint
         sinks.append(lambda batch, batch_id: write_batch_table(batch, table, batch_id))
     if print_rows:
         sinks.append(console_copy)
-    writer = sums.writeStream.outputMode("append").option("checkpointLocation", ckpt).foreachBatch(fan_out(*sinks))
-    return _start(writer, trigger)
+    send = fan_out(*sinks)
+    if native:
+        rows = native_rollup_stream(messages, size, delay)
+    else:
+        names = [topics] if isinstance(topics, str) else topics
+        logs = [(t, p) for t in names for p in partitions] if partitions else topic_partitions(spark, source, topics, transport)
+        if not logs:
+            raise ValueError(f"{source} has no messages of {topics} yet; name the partitions to wait for")
+        rows = drop_late_stream(decode_readings(messages, ("topic", "partition", "offset")), ["topic", "partition"], "offset", "ts", size, delay)
+        send = closing_windows(send, f"{ckpt.rstrip('/')}/open-windows", logs, size=size, delay=delay)
+    return _start(rows.writeStream.outputMode("append").option("checkpointLocation", ckpt).foreachBatch(send), trigger)
 
 
 class LiveTableError(ValueError):
@@ -317,3 +321,29 @@ def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic
     return _start(writer, trigger)
 
 
+
+
+def start_loudness_feed(spark: SparkSession, recordings: str, readings_topic: str, checkpoint: str | None = None, *,
+                        table: str | None = None, transport: str = "parquet", max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Publish one loudness reading per audio frame as recordings arrive, each as a keyless message of ``mic-input``.
+
+    A recording (device, started_at) is published once, however late a copy of it arrives: the state store keeps the keys of
+    all recordings, about 40 bytes each, and no audio. Only readings are shuffled, not the audio they were measured from.
+    After a stop the job goes on where it was; a batch that was cut off replaces what it had written. ``table``, when given,
+    also receives ``(device, started_at, frame_no, value)``.
+    """
+    ckpt = _checkpoint(spark, checkpoint, "loudness_feed")
+    reader = spark.readStream.schema(RECORDING)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    readings = recording_readings(reader.parquet(recordings)).dropDuplicates(["device", "started_at"])
+    rows = readings.select("device", "started_at", F.explode("readings").alias("r")).select("device", "started_at", "r.frame_no", "r.value")
+
+    def to_topic(batch: DataFrame, batch_id: int) -> None:
+        write_topic_batch(batch, readings_topic, "mic-input", batch_id, transport, writer=ckpt)
+
+    sinks = [to_topic]
+    if table:
+        sinks.append(lambda batch, batch_id: write_batch_table(batch, table, batch_id))
+    return _start(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(fan_out(*sinks)), trigger)

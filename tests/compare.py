@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from decimal import Decimal
 
-TABLES = ("topic_messages", "reading_lines", "wiki_edits", "word_freqs", "recordings", "rollup_docs",
+TABLES = ("topic_messages", "reading_lines", "wiki_edits", "edit_messages", "word_freqs", "recordings", "rollup_docs",
           "events", "documents")
 
 

@@ -61,3 +61,24 @@ def test_carry_join_reuses_the_window_partitioning_when_not_broadcast(spark, sf_
     assert "SortMergeJoin" in plan
     # The rows are shuffled once, by the keys the block window and the join share.
     assert "hashpartitioning(coalesce(" not in plan
+
+
+def _executed(df):
+    """The lines of the plan that ran, without those of the plans that Spark started from."""
+    df.collect()
+    skip, lines = None, []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skip is not None and depth >= skip:
+            continue
+        skip = depth if "== Initial Plan ==" in line else None
+        lines.append(line)
+    return lines
+
+
+@pytest.mark.parametrize("query", ["reading_rollup", "late_corrections", "device_second_sums"])
+def test_rollups_read_their_topic_once(spark, sf_small, query):
+    from eventide.plans import readings as r
+    lines = _executed(getattr(r, query)(spark, sf_small))
+    assert sum("FileScan parquet" in line for line in lines) == 1
+    assert any("ReusedExchange" in line for line in lines)

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import dashboard, edits, publish, readings
@@ -61,3 +62,27 @@ def test_stored_trailing_total_prunes_day_partitions(spark, sf_small, tmp_path):
     plan = publish.stored_trailing_total(spark, store)._jdf.queryExecution().executedPlan().toString()
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
     assert partition_filters and all("day" in line for line in partition_filters), plan
+
+
+def test_rebuilt_store_holds_every_rollup_once(spark, tmp_path):
+    # Made-up documents: copies in two indices, another value for the same second, and two without a time of their own.
+    import datetime as dt
+
+    from eventide.plans import publish
+    from eventide.sources.store import read_indices
+
+    day = dt.datetime(2024, 5, 2)
+    rows = {"rollups": [(day, 1, 5), (day, 1, 6), (day, None, None), (day, None, None), (day, 2, None)],
+            "rollups-replay": [(day + dt.timedelta(days=1), 1, 5), (day + dt.timedelta(days=1), 2, None)], "metrics": [(day, 1, 5)]}
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    for index, docs in rows.items():
+        spark.createDataFrame(docs, "doc_time timestamp, ts long, v long").selectExpr("*", "to_date(doc_time) AS day") \
+            .write.partitionBy("day").parquet(f"{old}/{index}")
+    before = sorted((p, p.stat().st_mtime_ns) for p in (tmp_path / "old").rglob("*"))
+    publish.rebuild_rollup_store(spark, old, new)
+    found = read_indices(spark, new).select("doc_time", "ts", "v", "copies", "day").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(day, 1, 5, 2, day.date()), (day, 1, 6, 1, day.date()), (day, 2, None, 2, day.date()), *[(day, None, None, 1, day.date())] * 2], key=str)
+    assert sorted((p, p.stat().st_mtime_ns) for p in (tmp_path / "old").rglob("*")) == before
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        publish.rebuild_rollup_store(spark, old, new)

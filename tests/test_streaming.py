@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventide.schemas import ENVELOPE
@@ -126,8 +128,6 @@ def test_rollup_stream_equals_batch_on_one_real_log(spark, data_root, tmp_path):
 
 
 def test_replay_refuses_the_live_table_and_resumes_its_own(spark, tmp_path):
-    import pytest
-
     rows = envelope_rows([reading_json(t, d) for t, d in SEVEN_READINGS])
     src, live, new, ckpt = (str(tmp_path / n) for n in ("src", "live", "new", "ckpt"))
     _land(spark, rows, src)
@@ -184,9 +184,12 @@ def test_rollup_stream_equals_batch_on_all_partitions_in_arrival_order(spark, da
         chunks.where(F.col("chunk") == c).drop("chunk").coalesce(1).write.mode("append").parquet(src)
     _run(spark, src, out, ckpt, 1)
     streamed = {m["ts"]: m["v"] for m in _rollups(spark, out)}
+    # The stream waits for the slowest partition, a stored topic is closed by the most advanced one.
+    latest = readings.sensor_readings(spark, folder).groupBy("partition").agg(F.unix_millis(F.max("ts")).alias("ms")).collect()
     batch = {int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): r.v
              for r in readings.reading_rollup(spark, folder).collect()}
-    assert streamed == batch
+    assert streamed == {t: v for t, v in batch.items() if t + 1000 <= min(r.ms for r in latest) - 1000}
+    assert len(streamed) > 0.8 * len(batch)
 
 
 def test_held_peaks_stream_equals_batch(spark, data_root, tmp_path):
@@ -234,18 +237,49 @@ def test_edit_volume_stream_latest_per_key_equals_batch(spark, data_root, tmp_pa
     assert got == sorted(r.value for r in edits.edit_volume(spark, folder).collect())
 
 
+def _partition_rows(partition, times, first_offset=0):
+    # Made-up readings.
+    return envelope_rows([reading_json(f"2024-05-02T{t}Z", d) for t, d in times], partition=partition, first_offset=first_offset)
+
+
+AHEAD = _partition_rows(0, [("08:00:00", 1), ("09:00:00", 10), ("09:30:00", 0)])
+BEHIND = _partition_rows(1, [("08:00:00", 100), ("08:10:00", 1000), ("09:30:00", 0)])
+
+
 def test_partitions_that_land_one_after_the_other_lose_nothing(spark, tmp_path):
-    # Made-up readings: partition 1 arrives after partition 0 is an hour ahead of it.
-    def rows(partition, times):
-        return envelope_rows([reading_json(f"2024-05-02T{t}Z", d) for t, d in times], partition=partition)
-    ahead = rows(0, [("08:00:00", 1), ("09:00:00", 10), ("09:30:00", 0)])
-    behind = rows(1, [("08:00:00", 100), ("08:10:00", 1000), ("09:30:00", 0)])
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    _land(spark, ahead + behind, src)
-    q = jobs.start_rollup(spark, src, out, str(tmp_path / "ckpt"), print_rows=False, partitions=[0, 1],
-                          source_options={"maxFilesPerTrigger": "1"}, trigger={"availableNow": True})
-    q.awaitTermination(300)
-    assert sum(m["v"] for m in _rollups(spark, out)) == 1111
+    for per_trigger in (1, 2, 100):
+        src, out = str(tmp_path / f"src{per_trigger}"), str(tmp_path / f"out{per_trigger}")
+        _land(spark, AHEAD + BEHIND, src)
+        _run(spark, src, out, str(tmp_path / f"ckpt{per_trigger}"), per_trigger)
+        assert {m["ts"] % 86_400_000 // 60_000: m["v"] for m in _rollups(spark, out)} == {480: 101, 490: 1000, 540: 10}
+
+
+def test_a_partition_that_joins_never_vanishes(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    _land(spark, AHEAD, src)
+    with pytest.raises(StreamingQueryException, match="UnknownPartitionError"):
+        query = jobs.start_rollup(spark, src, out, ckpt, print_rows=False, partitions=[1], trigger={"availableNow": True})
+        query.awaitTermination(300)
+    ckpt += "2"
+    _run(spark, src, out, ckpt, 100)
+    _land(spark, _partition_rows(2, [("09:29:59", 5), ("09:40:00", 0)]) + _partition_rows(0, [("09:40:00", 0)], 3), src)
+    _run(spark, src, out, ckpt, 1)
+    assert sum(m["v"] for m in _rollups(spark, out)) == 16
+    _land(spark, BEHIND, src)
+    with pytest.raises(StreamingQueryException, match="ReportedWindowError"):
+        _run(spark, src, out, ckpt, 100)
+
+
+def test_offsets_rise_for_any_batch_number(spark, tmp_path):
+    topic, offsets = str(tmp_path / "topic"), {}
+    numbers = spark.range(6).selectExpr("cast(id as string) as value").repartition(3)
+    for batch in (0, 1, 2_097_152, 20240601, 20240601, 20240602, 5):  # one of them runs twice
+        rows = numbers if batch != 1 else numbers.limit(0)
+        write_topic_batch(rows, topic, "rollup-output", batch, writer="w")
+        found = sorted(r.offset for r in spark.read.parquet(topic).where(F.col("batch") == batch).select("offset").collect())
+        assert offsets.setdefault(batch, found) == found
+    ranges = [(o[0], o[-1]) for o in offsets.values() if o]
+    assert all(a[1] < b[0] for a, b in zip(ranges[:-1], ranges[1:], strict=True)) and len(ranges) == 5
 
 
 def test_writers_of_one_topic_keep_each_others_messages(spark, tmp_path):
@@ -255,3 +289,29 @@ def test_writers_of_one_topic_keep_each_others_messages(spark, tmp_path):
         write_topic_batch(numbers, topic, "rollup-output", 0, writer=writer)
     got = read_topics(spark, topic, "rollup-output")
     assert got.count() == got.select("partition", "offset").distinct().count() == 1600
+
+
+def test_loudness_feed_sends_each_frame_once(spark, tmp_path):
+    # Made-up recordings: a second of noise, silence, an odd byte, and copies that arrive before and after a stop.
+    import numpy as np
+
+    from eventide.operators import audio as ops
+    from eventide.schemas import RECORDING
+
+    noise = np.random.default_rng(1).integers(-30_000, 30_000, 44_100).astype("<i2").tobytes()
+    at = dt.datetime(2024, 5, 2, 8)
+    rows = [("a", at, noise), ("a", at + dt.timedelta(days=40), noise[:16_385]), ("b", at, bytes(40_000)), ("c", at, None), ("d", at, b""),
+            ("e", at, b"x"), ("a", at, noise), ("b", at, bytes(40_000))]
+    src, topic, table, ckpt = (str(tmp_path / n) for n in ("src", "topic", "table", "ckpt"))
+    for part in (rows[:3], rows[3:7], rows[7:]):
+        for row in part:
+            spark.createDataFrame([row], RECORDING).coalesce(1).write.mode("append").parquet(src)
+        query = jobs.start_loudness_feed(spark, src, topic, ckpt, table=table, max_files_per_trigger=2, trigger={"availableNow": True})
+        query.awaitTermination(300)
+    levels = ops.frame_levels(spark.createDataFrame(rows, RECORDING))
+    expected = sorted((r.device, r.started_at, r.frame_no, '{"timestamp":"%s","data":%d}' % (r.timestamp, r.data))
+                      for r in ops.loudness_readings(levels).collect())
+    found = spark.read.parquet(table).select("device", "started_at", "frame_no", "value")
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) == 10
+    sent = read_topics(spark, topic, "mic-input").select("key", F.col("value").cast("string")).collect()
+    assert sorted(r.value for r in sent) == sorted(r[3] for r in expected) and not any(r.key for r in sent)
