@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.shipping import ship_package
-from eventide.llm.storage import stored
+from eventide.llm.storage import discard, stored
 from eventide.llm.textmap import list_array, map_texts, slices
 from eventide.llm.wordhash import NOT_SPACE, mix, ngrams, split_words, window_starts
 
@@ -119,18 +119,34 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those that are similar enough: overlaps are counted by fragment and summed by pair.
 
-    Bitmaps go first: two sets differ in at least as many n-grams as their bitmaps do in bits.
+    Bitmaps go first: two sets differ in at least as many n-grams as their bitmaps do in bits. Then the first fragment is
+    counted, and only pairs that could still share enough in the others go on to these. Pairs are stored before whole sets
+    meet them, so that Spark knows how few they are.
     """
     maps = {k: sets.select(F.col("record").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab"}
     apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    both = F.col("n_a") + F.col("n_b")
-    near = pairs.join(maps["b"], "b").join(maps["a"], "a").where((both - apart) * (100 + percent) >= both * (2 * percent))
-    parts = sets.select("record", F.posexplode("parts").alias("fragment", "grams"))
-    left = parts.select(F.col("record").alias("a"), "fragment", F.col("grams").alias("own"))
-    counted = near.select("a", "b", "n_a", "n_b").join(parts.withColumnRenamed("record", "b"), "b").join(left, ["a", "fragment"])
-    total = counted.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("own", "grams")).cast("long").alias("both")) \
-        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both"))
-    return total.where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b")
+    total = F.col("n_a") + F.col("n_b")
+
+    def enough(most: Column) -> Column:
+        return most * (100 + percent) >= total * percent
+
+    near = pairs.join(maps["b"], "b").join(maps["a"], "a").where(enough((total - apart) / 2)).select("a", "b", "n_a", "n_b")
+    near = stored(near, "near")
+    first = {k: sets.select(F.col("record").alias(k), F.col("parts")[0].alias(f"grams_{k}")) for k in "ab"}
+    counted = near.join(first["b"], "b").join(first["a"], "a").withColumn("both", _shared("grams_a", "grams_b"))
+    others = F.least(*(F.col(f"n_{k}") - F.size(f"grams_{k}") for k in "ab"))
+    able = stored(counted.where(enough(F.col("both") + others)).select(*near.columns, "both"), "able")
+
+    rest = sets.select("record", F.posexplode("parts").alias("fragment", "grams")).where("fragment > 0")
+    sides = {k: rest.select(F.col("record").alias(k), "fragment", F.col("grams").alias(f"grams_{k}")) for k in "ab"}
+    counted = able.select("a", "b").join(sides["b"], "b").join(sides["a"], ["a", "fragment"])
+    counted = counted.select("a", "b", _shared("grams_a", "grams_b").alias("both")).union(able.select("a", "b", "both"))
+    found = counted.groupBy("a", "b").agg(F.sum("both").alias("both")).join(able.drop("both"), ["a", "b"])
+    return found.where(enough(F.col("both"))).select("a", "b")
+
+
+def _shared(left: str, right: str) -> Column:
+    return F.size(F.array_intersect(left, right)).cast("long")
 
 
 def _open(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -218,6 +234,7 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
     able = met.groupBy("record", "n").count().where(F.col("count") >= least).select("record")
     shared = stored(met.join(able, "record").select(met.columns), "shared")
+    discard(met)
 
     # The whole sets of the records that share anything, from one document of each.
     wanted = stored(shared.select("record").distinct().join(
@@ -271,10 +288,12 @@ def keep_one_of_each(documents: DataFrame, *, text: str = "text", doc_id: str =
                                                          goes.alias("goes"), "count").where("goes or count > 1"), "marks")
     if marks.count() <= MOST_SENT:
         marks = F.broadcast(marks)
-    key = F.xxhash64(F.col(f"`{text}`").cast("string"))
-    marked = documents.join(marks, F.col(f"`{doc_id}`").eqNullSafe(F.col("mark_id")) & (key == F.col("mark_key")), "left")
+    # The rows travel in one column, so that their columns may have any names.
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    rows = documents.select(row, F.col(f"`{doc_id}`").alias("own_id"), F.xxhash64(F.col(f"`{text}`").cast("string")).alias("own_key"))
+    marked = rows.join(marks, F.col("own_id").eqNullSafe(F.col("mark_id")) & (F.col("own_key") == F.col("mark_key")), "left")
     repeated = marked.where("not goes").dropDuplicates(["mark_id", "mark_key"])
-    return marked.where("goes is null").union(repeated).select(*(f"`{c}`" for c in documents.columns))
+    return marked.where("goes is null").union(repeated).select("row.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
