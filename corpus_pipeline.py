@@ -17,10 +17,21 @@ from eventide.llm.similarity import keep_one_of_each
 from eventide.llm.storage import stored
 
 
+def _enclosed(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one, so that no stage can change a column of the same name."""
+    others = F.struct(F.lit(1).alias("present"), *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    return docs.select("doc_id", "text", "lang", others)
+
+
+def _opened(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``_enclosed`` with the columns of ``docs``."""
+    return found.select(*(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in none of the languages that the table names."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(~F.col("rejected")).select(docs.columns)
+    found = identify_languages(_enclosed(docs), learn_languages(docs))
+    return _opened(found.where(~F.col("rejected")), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +41,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that repeat earlier text; documents of which nothing remains go."""
-    kept = remove_repeats(docs).where("n_removed < n_words")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = _opened(remove_repeats(_enclosed(docs)).where("n_removed < n_words"), docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("passages") == 0).select(docs.columns)
+    found = benchmark_passages(_enclosed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _opened(found.where(F.size("passages") == 0), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
