@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventide.llm.shipping import ship_package
 from eventide.llm.storage import stored
 
-SHARD = 1000  # conversations that a node below may have
+SHARD = 100  # conversations that a node below may have
 MOST_ABOVE = 100_000  # nodes above, of which every task has a list
 MOST_WAITING = 100_000  # messages that a queue holds in memory
 ID_BLOCK = 1 << 16  # range of conversation ids that are joined into one text before they are hashed
