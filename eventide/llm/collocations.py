@@ -23,6 +23,7 @@ from eventide.llm.wordhash import byte_class, mix, spans_text, split_words
 SLICE_BYTES = 8 << 20  # text counted in one filter
 PART_WORDS = 4_000_000  # words of text for each part of the key range, which one task merges
 SIEVE_BITS = 26  # the bitmap of frequent keys has 2 ** 26 bits, 8 MB
+BLOCK_BITS = 18  # of which a task fills 2 ** 18 at a time
 GROUPS = 32  # that each language's phrases are ranked in before they meet
 
 BREAK = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
@@ -58,18 +59,23 @@ def _count_words(seed: int):
 
 
 def _sieve(keys: DataFrame) -> np.ndarray:
-    """A bitmap with the bits of the keys in column ``key``: never more than a million rows of 64 bits each."""
-    place = F.col("key").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
-    bit = F.expr(f"shiftleft(1L, cast(key & {(1 << SIEVE_BITS) - 1} & 63 as int))")
-    rows = keys.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    found = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
-    found[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return found
+    """A bitmap with the bits of the keys in column ``key``, put together from blocks that tasks have filled."""
+    def fill(table: pa.Table) -> pa.Table:
+        place = table["key"].to_numpy().view(np.uint64) & np.uint64((1 << SIEVE_BITS) - 1)
+        bits = np.zeros(1 << BLOCK_BITS, np.uint8)
+        bits[(place & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)] = 1
+        return pa.table({"block": pa.array([int(place[0]) >> BLOCK_BITS], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    block = F.shiftright(F.col("key").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1)), BLOCK_BITS)
+    found = np.zeros((1 << SIEVE_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for row in keys.select("key", block.cast("int").alias("block")).groupBy("block").applyInArrow(fill, "block int, bits binary").toLocalIterator():
+        found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
 
 
 def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & np.uint64((1 << SIEVE_BITS) - 1)
-    return (sieve[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+    return (sieve[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def _count_phrases(rows: DataFrame, size: int, frequent: np.ndarray, least: int, part_bits: int, seed: int) -> DataFrame:
