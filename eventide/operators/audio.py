@@ -13,6 +13,7 @@ from eventide.functions import kernels as K
 from eventide.functions.jsoncodec import reading_message
 from eventide.functions.timefmt import iso_at_offset
 
+MOST_REPEATED = 1_000_000  # keys of about 30 bytes
 FRAME_KEY = ("device", "started_at", "frame_no")
 
 
@@ -28,9 +29,23 @@ def frame_levels(recordings: DataFrame) -> DataFrame:
     return stats.dropDuplicates(list(FRAME_KEY))
 
 
+def distinct_recordings(recordings: DataFrame) -> DataFrame:
+    """Every recording (device, started_at) once, without moving the audio of those that occur once.
+
+    Repeated keys are looked up first, in a scan without audio. They are sent to all tasks if there are at most
+    ``MOST_REPEATED``; more are joined by a shuffle.
+    """
+    key = ["device", "started_at"]
+    repeated = recordings.groupBy(*key).count().where("count > 1").select(*key)
+    if repeated.limit(MOST_REPEATED + 1).count() <= MOST_REPEATED:
+        repeated = F.broadcast(repeated)
+    return recordings.join(repeated, key, "left_anti").select(*recordings.columns).union(
+        recordings.join(repeated, key, "left_semi").select(*recordings.columns).dropDuplicates(key))
+
+
 def frame_sample_arrays(recordings: DataFrame) -> DataFrame:
     """Per distinct frame: ``device, started_at, frame_no, ts, samples`` (array<float>)."""
-    f = A.frames(recordings).dropDuplicates(list(FRAME_KEY))
+    f = A.frames(distinct_recordings(recordings))
     return f.select(*FRAME_KEY, "ts", A.frame_samples("pcm").alias("samples"))
 
 

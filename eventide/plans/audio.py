@@ -86,7 +86,9 @@ def live_loudness_readings(spark: SparkSession, folder: str) -> DataFrame:
 
     use_utc(spark)
     run = new_run_folder(spark, "loudness-feed")
-    query = start_loudness_feed(spark, tables.path(folder, "recordings"), f"{run}/topic", f"{run}/checkpoint", table=f"{run}/readings",
+    source = tables.path(folder, "recordings") + "*"  # Spark streams a table that is a single file only through a pattern
+    query = start_loudness_feed(spark, source, f"{run}/topic", f"{run}/checkpoint", table=f"{run}/readings",
                                 trigger={"availableNow": True})
     query.awaitTermination()
-    return spark.read.schema("device string, started_at timestamp, frame_no int, value string").parquet(f"{run}/readings")
+    sent = spark.read.schema("device string, started_at timestamp, frame_no int, value string").parquet(f"{run}/readings")
+    return sent.select("device", "started_at", "frame_no", "value")

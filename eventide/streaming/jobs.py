@@ -328,10 +328,10 @@ def start_loudness_feed(spark: SparkSession, recordings: str, readings_topic: st
                         trigger: dict | None = None) -> StreamingQuery:
     """Publish one loudness reading per audio frame as recordings arrive, each as a keyless message of ``mic-input``.
 
-    A recording (device, started_at) is published once, however late a copy of it arrives: the state store keeps the keys of
-    all recordings, about 40 bytes each, and no audio. Only readings are shuffled, not the audio they were measured from.
-    After a stop the job goes on where it was; a batch that was cut off replaces what it had written. ``table``, when given,
-    also receives ``(device, started_at, frame_no, value)``.
+    ``recordings`` is a folder or a pattern. A recording (device, started_at) is published once, however late a copy of it
+    arrives: the state store keeps the keys of all recordings, about 40 bytes each, and no audio. Only readings are shuffled,
+    not the audio they were measured from. After a stop the job goes on where it was; a batch that was cut off replaces what it
+    had written. ``table``, when given, also receives ``(device, started_at, frame_no, value)``.
     """
     ckpt = _checkpoint(spark, checkpoint, "loudness_feed")
     reader = spark.readStream.schema(RECORDING)

@@ -82,3 +82,18 @@ def test_rollups_read_their_topic_once(spark, sf_small, query):
     lines = _executed(getattr(r, query)(spark, sf_small))
     assert sum("FileScan parquet" in line for line in lines) == 1
     assert any("ReusedExchange" in line for line in lines)
+
+
+def test_audio_of_single_recordings_is_not_shuffled(spark, sf_small, tmp_path):
+    import datetime as dt
+
+    from eventide.operators import audio as ops
+    from eventide.plans import audio
+    from eventide.schemas import RECORDING
+    assert not any("Exchange" in line for line in _executed(audio.frame_samples(spark, sf_small)))
+    at = dt.datetime(2024, 5, 2)  # made-up recordings, one of them repeated
+    rows = [("a", at, bytes(20_000)), ("b", at, bytes(4)), ("a", at, bytes(20_000)), (None, at, bytes(2))]
+    spark.createDataFrame(rows, RECORDING).write.parquet(f"{tmp_path}/recordings")
+    frames = ops.frame_sample_arrays(spark.read.parquet(f"{tmp_path}/recordings"))
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in _executed(frames))
+    assert sorted((r.device or "", r.frame_no) for r in frames.collect()) == [("", 0), ("a", 0), ("a", 1), ("b", 0)]

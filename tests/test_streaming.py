@@ -315,3 +315,10 @@ def test_loudness_feed_sends_each_frame_once(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected and len(expected) == 10
     sent = read_topics(spark, topic, "mic-input").select("key", F.col("value").cast("string")).collect()
     assert sorted(r.value for r in sent) == sorted(r[3] for r in expected) and not any(r.key for r in sent)
+
+
+def test_loudness_feed_over_a_stored_table(spark, sf_small):
+    from eventide.plans import audio
+    levels = audio.loudness_readings(spark, sf_small).collect()
+    expected = sorted((r.device, r.started_at, r.frame_no, '{"timestamp":"%s","data":%d}' % (r.timestamp, r.data)) for r in levels)
+    assert sorted(map(tuple, audio.live_loudness_readings(spark, sf_small).collect())) == expected
