@@ -2,12 +2,15 @@
 
 Unit vectors are cut into halves, and each half is quantised by its own centroids, so that a pair of centroids names a
 cell. A query visits cells in order of the summed distance of its halves to the cell's centroids, until the cells hold
-enough entries, and is compared exactly with all entries of those cells. Equal vectors are one entry.
+enough entries, and is compared exactly with the entries of those cells only. How much is enough is measured on the
+vectors that the centroids are fitted on: little where vectors lie in clusters, much where they do not. Equal vectors are
+one entry.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -62,6 +65,27 @@ def visit_order(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted
     return found
 
 
+def share_to_visit(points: np.ndarray, book: Codebook, k: int, recall: float, queries: int = 500) -> float:
+    """The share of all entries that queries must visit to find the share ``recall`` of their ``k`` nearest.
+
+    Measured by a full search among ``points``. In a larger table the nearest are nearer, and found earlier.
+    """
+    one, two = book.distances(points)
+    first, second = one.argmin(axis=1), two.argmin(axis=1)
+    sizes = np.zeros((len(book.first), len(book.second)), np.int64)
+    np.add.at(sizes, (first, second), 1)
+    needed = []
+    for q in range(0, len(points), -(-len(points) // queries)):
+        score = points @ points[q]
+        score[q] = -2
+        near = np.argsort(-score, kind="stable")[:min(k, len(points) - 1)]
+        order = np.argsort((one[q][:, None] + two[q]).ravel(), kind="stable")
+        reached = np.empty(len(order))
+        reached[order] = np.cumsum(sizes.ravel()[order])
+        needed.extend(reached[first[near] * len(book.second) + second[near]] / len(points))
+    return float(np.quantile(needed, recall, method="higher")) if needed else 1.0
+
+
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column if isinstance(column, pd.Series) else column.to_pylist()),
                          np.float64).reshape(len(column), -1)
@@ -95,13 +119,12 @@ def usable_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id", vector: str = "embedding",
-                       k: int = 5, centroids: int = 16, visited: float = 0.6, least: int = 4096,
-                       sample: int = 10_000) -> DataFrame:
+                       k: int = 5, recall: float = 0.97, sample: int = 10_000) -> DataFrame:
     """The ``k`` nearest other rows of each query row: query_id, rank from 1, vec_id, score (cosine).
 
-    Equal scores go to the smaller id. ``is_query`` is a condition on ``vec_id``. A query visits cells until they hold
-    the share ``visited`` of all entries, at least ``least``: this sets recall, which is exact where few entries exist.
-    Centroids are fitted on at most ``sample`` vectors, chosen by hash; every vector is indexed. Vectors of another
+    Equal scores go to the smaller id. ``is_query`` is a condition on ``vec_id``. Queries visit as many entries as
+    it takes to find the share ``recall`` of the nearest (see ``share_to_visit``). Centroids are fitted on at most
+    ``sample`` vectors, chosen by hash; every vector is indexed, in about 4 * sqrt(rows) cells. Vectors of another
     dimension than the first sampled one and unusable vectors (see ``usable_vectors``) take no part. A row that is
     given twice counts once. A query without other rows has no neighbours.
     """
@@ -115,7 +138,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, vec_id: str = "v
     width = len(drawn[0])
     points = _unit(np.frombuffer(b"".join(v for v in drawn if len(v) == width), np.float64).reshape(-1, width // 8))
     half = (points.shape[1] + 1) // 2
+    centroids = math.ceil(2 * rows.count() ** 0.25)
     book = Codebook(_centres(points[:, :half], centroids), _centres(points[:, half:], centroids))
+    visited = share_to_visit(np.unique(points, axis=0), book, k, recall)
     rows = rows.where(F.octet_length("vector") == width)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, vec_id: str = "v
     sizes = np.zeros((len(book.first), len(book.second)), np.int64)
     for i, j, n in entries.groupBy("first", "second").count().collect():
         sizes[i, j] = n
-    wanted = max(least, int(visited * sizes.sum()))
+    wanted = math.ceil(visited * sizes.sum())
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,15 +181,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, vec_id: str = "v
         if not len(entries) or not len(queries):
             return pd.DataFrame({"key": [], "ids": [], "score": []}, dtype=object)
         own, asked = _unit(_matrix(entries.vector)), _unit(_matrix(queries.vector))
-        open_ = np.zeros((len(queries), len(book.second)), bool)
-        for q, cells in enumerate(queries.cells):
-            open_[q, cells] = True
-        score = np.where(open_[:, entries.second.to_numpy()], asked @ own.T, -2.0)
-        most = min(k + 4, len(own))  # a few more than needed, as rounding may order equal ones differently
-        best = np.argpartition(-score, most - 1, axis=1)[:, :most]
-        query, entry = np.repeat(np.arange(len(queries)), most), best.ravel()
-        seen = score[query, entry] > -2
-        query, entry = query[seen], entry[seen]
+        visits = np.repeat(np.arange(len(queries)), queries.cells.str.len()), np.concatenate(queries.cells.to_numpy())
+        found = []
+        for cell, held in entries.groupby("second").indices.items():
+            here = visits[0][visits[1] == cell]
+            if len(here):
+                score = asked[here] @ own[held].T
+                most = min(k + 4, len(held))  # a few more than needed, as rounding may order equal ones differently
+                best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+                found.append((np.repeat(here, most), held[best].ravel(), np.take_along_axis(score, best, axis=1).ravel()))
+        if not found:
+            return pd.DataFrame({"key": [], "ids": [], "score": []}, dtype=object)
+        query, entry, score = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((-score, query))
+        query, entry = query[order], entry[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k + 4
+        query, entry = query[best], entry[best]
         exact = (asked[query] * own[entry]).sum(axis=1)
         return pd.DataFrame({"key": queries.key.to_numpy()[query], "ids": entries.ids.to_numpy()[entry], "score": exact})
 
