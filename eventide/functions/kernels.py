@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECAY = 0.875
+SETTLED = 1500  # frames after which any float32 has decayed to a value that rounding keeps
 
 
 def decode_pcm(buf: bytes) -> np.ndarray:
@@ -73,23 +74,86 @@ def hold_peaks(peaks: np.ndarray, held: float) -> tuple[np.ndarray, float]:
     return out, h
 
 
-def hold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Peak hold over a partition sorted by (device, time): the held value carries across batches."""
-    device, held = object(), 0.0
+def _follow(peaks: list[float], at: int, held: float) -> tuple[int, float]:
+    """Carry a held value from frame ``at`` on: the frame that replaces it, or the number of frames, and the value then."""
+    cell = array("f", [held])
+    while at < len(peaks) and cell[0] > peaks[at]:
+        cell[0] = cell[0] * DECAY
+        at += 1
+    return at, cell[0] if at == len(peaks) else peaks[at]
+
+
+def summarise_peaks(peaks: np.ndarray) -> tuple[list[float], list[float]]:
+    """A block of frames as a function of the value carried into it, for :func:`carry_over`.
+
+    Returns the peaks of the first frames, up to the one that replaces even the greatest value, and for each of them the
+    value at the block's end if that frame is the first to replace the carried one. In silence beyond ``SETTLED`` frames a
+    carried value does not change any more, so that such frames are left out.
+    """
+    values = np.asarray(peaks, dtype=np.float32).tolist()
+    last, _ = _follow(values, 0, float(np.finfo(np.float32).max))
+    head = [i for i in range(min(last + 1, len(values))) if i < SETTLED or values[i] != 0]
+    ends: dict[int, float] = {}
+    for first in head:
+        path, at, held = [], first, values[first]
+        while at < len(values) and at not in ends:
+            path.append(at)
+            at, held = _follow(values, at + 1, held)
+        ends.update(dict.fromkeys(path, ends.get(at, held)))
+    return [values[i] for i in head], [ends[i] for i in head]
+
+
+def carry_over(head: list[float], ends: list[float], held: float) -> float:
+    """The held value after a block that :func:`summarise_peaks` describes, given the value before it."""
+    at, left = _follow(head, 0, held)
+    return ends[at] if at < len(head) else left
+
+
+def _runs(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """Cut sorted batches where ``columns`` change; the flag tells whether a part starts a new run."""
+    last = None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        out = np.empty(len(pdf), dtype=np.float32)
-        devices = pdf["device"].tolist()
-        peaks = pdf["peak"].to_numpy(dtype=np.float32)
-        start = 0
-        for i in range(1, len(pdf) + 1):
-            if i == len(pdf) or devices[i] != devices[start]:
-                if devices[start] != device:
-                    device, held = devices[start], 0.0
-                out[start:i], held = hold_peaks(peaks[start:i], held)
-                start = i
-        yield pdf.assign(held_peak=out)
+        if len(pdf):
+            keys = pdf[columns]
+            starts = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy())
+            for start, stop in zip(starts, [*starts[1:], len(pdf)], strict=True):
+                key = tuple(keys.iloc[start])
+                yield pdf.iloc[start:stop], key != last
+                last = key
+
+
+def summarise_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per block of a partition sorted by log, block and time."""
+    def row(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        head, ends = summarise_peaks(np.concatenate([p["peak"].to_numpy(dtype=np.float32) for p in parts]))
+        return parts[0][["_log", "_block"]].head(1).assign(head=[head], ends=[ends])
+    parts: list[pd.DataFrame] = []
+    for part, new in _runs(batches, ["_log", "_block"]):
+        if new and parts:
+            yield row(parts)
+            parts = []
+        parts.append(part)
+    if parts:
+        yield row(parts)
+
+
+def carry_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The value carried into each block, from block summaries sorted by log and block."""
+    held = 0.0
+    for part, new in _runs(batches, ["_log"]):
+        held, carried = 0.0 if new else held, []
+        for head, ends in zip(part["head"], part["ends"], strict=True):
+            carried.append(held)
+            held = carry_over(head.tolist(), ends.tolist(), held)
+        yield part[["_log", "_block"]].assign(carried=np.array(carried, dtype=np.float32))
+
+
+def hold_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Peak hold over a partition sorted by log, block and time, each block from the value carried into it."""
+    held = 0.0
+    for part, new in _runs(batches, ["_log", "_block"]):
+        out, held = hold_peaks(part["peak"].to_numpy(dtype=np.float32), part["carried"].iloc[0] if new else held)
+        yield part.drop(columns=["_log", "_block", "carried"]).assign(held_peak=out)
 
 
 def late_filter_state(key, chunks: Iterator[pd.DataFrame], state, size_ms: int, delay_ms: int,

@@ -12,6 +12,7 @@ from eventide.functions import audio as A
 from eventide.functions import kernels as K
 from eventide.functions.jsoncodec import reading_message
 from eventide.functions.timefmt import iso_at_offset
+from eventide.session import new_run_folder
 
 MOST_REPEATED = 1_000_000  # keys of about 30 bytes
 FRAME_KEY = ("device", "started_at", "frame_no")
@@ -50,20 +51,30 @@ def frame_sample_arrays(recordings: DataFrame) -> DataFrame:
 
 
 def held_peaks(levels: DataFrame, key: str = "device", order: Sequence[str] = ("started_at", "frame_no"),
-               carry: Sequence[str] = ()) -> DataFrame:
+               carry: Sequence[str] = (), block: Column | None = None) -> DataFrame:
     """Per device, frames in time order: the decaying peak hold ``held_peak`` (starts at 0).
 
-    Returns ``key, order..., peak, carry..., held_peak``. The recurrence is
-    sequential and not associative, so each device is one ordered stream: rows
-    are hash-partitioned by device and sorted inside the partition (an external
-    sort that spills), then one pass carries the held value across Arrow
-    batches. Memory stays bounded by the batch size however many frames one
-    device has; only small per-frame rows are shuffled.
+    Returns ``key, order..., peak, carry..., held_peak``. A device's frames are cut into blocks, which must rise with
+    the order: ``block``, by default the hour of the first column of ``order``. Blocks run in parallel. Each is first
+    summed up as a function of the value carried into it (a carried value soon falls below the next peak, so that this
+    function is short); one pass over these summaries gives the carried values, with which the blocks are held.
+    The small per-frame rows are written to a new folder under ``spark.checkpoint.dir``, as measuring them is costly and
+    they are read twice.
     """
     cols = [key, *order, "peak", *carry]
-    d = levels.select(*cols).repartition(key).sortWithinPartitions(key, *order)
+    block = F.date_trunc("hour", F.col(order[0])) if block is None else block
     schema = T.StructType([levels.schema[c] for c in cols] + [T.StructField("held_peak", T.FloatType())])
-    return d.mapInPandas(K.hold_partition, schema)
+    frames = f"{new_run_folder(levels.sparkSession, 'frames')}/levels"
+    levels.select(*cols).write.parquet(frames)
+    levels = levels.sparkSession.read.schema(levels.select(*cols).schema).parquet(frames)
+    # The log's name is never null, unlike the key, so that the join keeps the frames where they are.
+    d = levels.select(F.to_json(F.struct(F.col(key).alias("k"))).alias("_log"), block.cast("string").alias("_block"), *cols)
+    d = d.withColumn("_block", F.coalesce("_block", F.lit(""))).repartition("_log", "_block")
+    summaries = d.select("_log", "_block", *order, "peak").sortWithinPartitions("_log", "_block", *order).mapInPandas(
+        K.summarise_blocks, "_log string, _block string, head array<float>, ends array<float>")
+    carried = summaries.repartition("_log").sortWithinPartitions("_log", "_block").mapInPandas(
+        K.carry_blocks, "_log string, _block string, carried float")
+    return d.join(carried, ["_log", "_block"]).sortWithinPartitions("_log", "_block", *order).mapInPandas(K.hold_blocks, schema)
 
 
 def loudness_readings(levels: DataFrame, offset: str = "+02:00") -> DataFrame:

@@ -7,8 +7,9 @@ import struct
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.functions.kernels import hold_peaks
+from eventide.functions.kernels import carry_over, hold_peaks, summarise_peaks
 from eventide.operators import audio as ops
 from eventide.schemas import RECORDING
 
@@ -214,3 +215,33 @@ def test_level_rollups_match_model(spark, data_root, folder):
     expected = {w: v for w, v in sums.items() if w + 1000 <= latest - 1000}
     got = {int(r.ts.replace(tzinfo=UTC).timestamp() * 1000): r.v for r in plans.loudness_rollup(spark, path).collect()}
     assert got == expected
+
+
+def _frames_of_one_device(count=4000):
+    """Made-up peaks with loud, quiet and silent stretches, in steps of a 16-bit sample."""
+    pick = np.random.default_rng(6)
+    loud = np.repeat(pick.choice([0, 0, 3, 200, 32768], count // 40 + 1), 40)[:count]
+    peaks = (pick.integers(0, loud + 1) / 32768).astype(np.float32)
+    peaks[1000:3000] = 0
+    return peaks
+
+
+@pytest.mark.parametrize("size", [1, 7, 100, 1900])
+def test_block_summaries_carry_the_held_value(size):
+    peaks = _frames_of_one_device()
+    held, _ = hold_peaks(peaks, 0.0)
+    value = 0.0
+    for at in range(0, len(peaks), size):
+        value = carry_over(*summarise_peaks(peaks[at:at + size]), value)
+        assert value == held[min(at + size, len(peaks)) - 1]
+
+
+def test_peak_hold_of_one_device_in_many_tasks(spark):
+    peaks = _frames_of_one_device()
+    rows = [(d, i, float(p)) for d in ("a", None) for i, p in enumerate(peaks)]
+    levels = spark.createDataFrame(rows, "device string, frame_no int, peak float")
+    blocks = F.lpad((F.col("frame_no") / 90).cast("int").cast("string"), 5, "0")
+    found = ops.held_peaks(levels, order=["frame_no"], block=blocks).orderBy("frame_no").collect()
+    expected = hold_peaks(peaks, 0.0)[0].tolist()
+    assert [r.held_peak for r in found if r.device == "a"] == expected
+    assert [r.held_peak for r in found if r.device is None] == expected
