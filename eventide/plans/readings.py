@@ -19,8 +19,10 @@ from eventide.operators.readings import READING_TOPICS, decode_readings
 from eventide.operators.readings import reading_rejects as _reading_rejects
 from eventide.operators.relational import distinct_estimate
 from eventide.plans import tables
+from eventide.session import new_run_folder, use_utc
 from eventide.sources.topics import log_positions as _log_positions
 from eventide.sources.topics import topic_replay as _topic_replay
+from eventide.streaming.latest import last_readings, start_last_readings
 
 SENSOR = "sensor-input"
 MIC = "mic-input"
@@ -167,6 +169,18 @@ def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return et.sessions(r, "key", gap="5 minutes").withColumn("key", utf8("key")).withColumnRenamed("key", "device")
 
 
+def device_last_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's latest reading, from the table that a stream over the whole topic keeps up to date.
+
+    Runs :func:`eventide.streaming.latest.start_last_readings` into a new folder under ``spark.checkpoint.dir``.
+    """
+    use_utc(spark)
+    run = new_run_folder(spark, "last-readings")
+    source = tables.path(folder, "topic_messages") + "*"  # Spark streams a table that is a single file only through a pattern
+    start_last_readings(spark, source, f"{run}/table", f"{run}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return last_readings(spark, f"{run}/table")
+
+
 def reading_second_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second count and sum over every reading of the stored log, late ones included."""
     r = sensor_readings(spark, folder, keep=())

@@ -234,6 +234,10 @@ SELECT decode(key) AS device, make_timestamp(min(ms) * 1000) AS first_ts, make_t
        count(*) AS readings, max(silent) FILTER (silent >= 300000) AS silent_ms
 FROM runs GROUP BY key, run"""
 
+DEVICE_LAST_READINGS_SQL = f"""WITH {_readings_cte(('sensor-input',))}
+SELECT try(decode(key)) AS device, make_timestamp(ms * 1000) AS ts, data FROM rd WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY ms DESC, sent DESC, part DESC, off DESC) = 1"""
+
 ROLLUP_STORE_REBUILD_SQL = """SELECT doc_time, ts, v, copies, CAST(doc_time AS DATE) AS day FROM (
   SELECT make_timestamp(epoch_us(min(doc_time))) AS doc_time, ts, v, count(*) AS copies
   FROM rollup_docs WHERE starts_with(index_name, 'rollups') GROUP BY ts, v, CASE WHEN ts IS NULL THEN doc_id END)"""
@@ -369,6 +373,7 @@ ALL: dict[str, str] = {
     "late_corrections": LATE_CORRECTIONS_SQL,
     "late_causes": LATE_CAUSES_SQL,
     "device_sessions": DEVICE_SESSIONS_SQL,
+    "device_last_readings": DEVICE_LAST_READINGS_SQL,
     "rollup_store_rebuild": ROLLUP_STORE_REBUILD_SQL,
     "top_pages_daily": TOP_PAGES_DAILY_SQL,
     "edit_job_backlog": EDIT_JOB_BACKLOG_SQL,
