@@ -84,3 +84,9 @@ def frame_end(started_at: Column | str, frame_no: Column, whole_bytes: Column, f
 def recording_levels(pcm: pd.Series) -> pd.Series:
     """The loudness level of every frame of a recording."""
     return K.recording_levels_batch(pcm, FRAME_BYTES)
+
+
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def recording_peaks(pcm: pd.Series) -> pd.Series:
+    """The peak of every frame of a recording."""
+    return K.recording_peaks_batch(pcm, FRAME_BYTES)

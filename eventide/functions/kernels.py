@@ -52,6 +52,14 @@ def recording_levels_batch(pcm: pd.Series, frame_bytes: int) -> pd.Series:
     return pd.Series([[] if b is None else levels(b) for b in pcm])
 
 
+def recording_peaks_batch(pcm: pd.Series, frame_bytes: int) -> pd.Series:
+    """The peak of each frame of whole recordings."""
+    def peaks(buf: bytes) -> list[float]:
+        samples = np.abs(decode_pcm(buf))
+        return np.maximum.reduceat(samples, np.arange(0, len(samples), frame_bytes // 2)).tolist() if len(samples) else []
+    return pd.Series([[] if b is None else peaks(b) for b in pcm])
+
+
 def frame_samples_batch(pcm: pd.Series) -> pd.Series:
     return pd.Series([None if b is None else decode_pcm(b) for b in pcm])
 

@@ -257,18 +257,17 @@ def start_topic_archive(spark: SparkSession, source: str, archive: str, quaranti
     return _start(writer, trigger)
 
 
-def held_peaks_stream(recordings: DataFrame, dedupe_within: str = "1 hour") -> DataFrame:
+def held_peaks_stream(recordings: DataFrame) -> DataFrame:
     """Streaming peak hold per device: ``device, started_at, frame_no, peak, held_peak``.
 
-    Repeated uploads of a recording are dropped when they arrive within
-    ``dedupe_within`` of each other (event time ``started_at``). Each device's held
-    value lives in the state store, so recordings must reach the stream in time
-    order per device, as a recorder uploads them.
+    Every recording counts once, however far its device lags behind others and however late a copy of it arrives: the state
+    store keeps the keys of all recordings, about 40 bytes each. Only peaks are shuffled, no audio. Each device's held value
+    lives in the state store too, so a device's recordings must reach the stream in time order, as a recorder uploads them.
     """
-    from eventide.functions.audio import frame_stats, frames
+    from eventide.functions.audio import recording_peaks
 
-    rec = recordings.withWatermark("started_at", dedupe_within).dropDuplicatesWithinWatermark(["device", "started_at"])
-    f = frames(rec).select("device", "started_at", "frame_no", frame_stats("pcm")["peak"].alias("peak"))
+    rec = recordings.select("device", "started_at", recording_peaks("pcm").alias("peaks")).dropDuplicates(["device", "started_at"])
+    f = rec.select("device", "started_at", F.posexplode("peaks").alias("frame_no", "peak"))
     schema = T.StructType([f.schema["device"], f.schema["started_at"], f.schema["frame_no"], f.schema["peak"],
                            T.StructField("held_peak", T.FloatType())])
     return f.groupBy("device").applyInPandasWithState(
@@ -291,7 +290,7 @@ def start_held_peaks(spark: SparkSession, recordings_folder: str, out: str, chec
 
 def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic: str,
                            checkpoint: str | None = None, *, transport: str = "parquet", clock: str = "processing",
-                           trigger: dict | None = None) -> StreamingQuery:
+                           settle: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Edit volume per user per 5 s, sent as ``(user,bytes)`` lines to the results topic.
 
     ``clock="processing"`` stamps each micro-batch with the time it runs, as the
@@ -299,11 +298,15 @@ def start_live_edit_volume(spark: SparkSession, edits_folder: str, results_topic
     so a replay gives the same windows. Windows are updated as batches arrive
     (update mode); each update is one message keyed ``<window start ms>|<user>``,
     and the latest message of a key holds that window's total.
+
+    Windows of processing time leave the state once the job's clock is ``settle`` past their end. No edit is lost by that, as
+    none can join an earlier window unless the clock is set back further. Windows of arrival time stay, since a replay may
+    bring edits of any age.
     """
     ckpt = _checkpoint(spark, checkpoint, f"edit_volume_{clock}")
     edits = spark.readStream.schema(WIKI_EDIT).parquet(edits_folder).where(F.col("user").isNotNull())
     if clock == "processing":
-        edits = edits.withColumn("_t", F.current_timestamp())
+        edits = edits.withColumn("_t", F.current_timestamp()).withWatermark("_t", settle)
     elif clock == "arrival":
         edits = edits.withColumn("_t", F.col("arrived_at"))
     else:

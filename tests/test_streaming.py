@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -237,6 +238,43 @@ def test_edit_volume_stream_latest_per_key_equals_batch(spark, data_root, tmp_pa
     assert got == sorted(r.value for r in edits.edit_volume(spark, folder).collect())
 
 
+def test_finished_windows_of_processing_time_leave_the_state(spark, tmp_path):
+    from eventide.schemas import WIKI_EDIT
+
+    landing, topic, ckpt = str(tmp_path / "edits"), str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    held = []
+    for users in ("abc", "ad", "e"):  # made-up users, one edit of 5 bytes each
+        rows = spark.createDataFrame([(u, 5) for u in users], "user string, byte_diff int")
+        missing = [F.lit(None).cast(c.dataType).alias(c.name) for c in WIKI_EDIT if c.name not in rows.columns]
+        rows.select("*", *missing).select(*(F.col(c.name).cast(c.dataType) for c in WIKI_EDIT)).coalesce(1).write.mode("append").parquet(landing)
+        q = jobs.start_live_edit_volume(spark, landing, topic, ckpt, settle="0 seconds", trigger={"availableNow": True})
+        q.awaitTermination(300)
+        assert q.exception() is None
+        held.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
+        time.sleep(5.5)
+    sent = [r.value.decode() for r in read_topics(spark, topic, "edit-volume").collect()]
+    assert sorted(sent) == ["(a,5)", "(a,5)", "(b,5)", "(c,5)", "(d,5)", "(e,5)"]
+    assert held == [3, 2, 1]
+
+
+def test_peak_hold_keeps_recordings_of_a_device_that_lags(spark, tmp_path):
+    from eventide.schemas import RECORDING
+
+    at = dt.datetime(2024, 3, 25, 12, tzinfo=dt.timezone.utc)
+    loud, quiet = b"\x00\x40" * 9000, b"\x00\x08" * 10  # made-up audio: 0.5 in two frames, 0.0625 in one
+    landed = [("ahead", at, loud), ("behind", at - dt.timedelta(days=2), loud), ("ahead", at, loud),
+              ("behind", at - dt.timedelta(days=1), quiet), ("behind", at - dt.timedelta(days=2), loud)]
+    for row in landed:
+        spark.createDataFrame([row], RECORDING).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    q = jobs.start_held_peaks(spark, str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1,
+                              trigger={"availableNow": True})
+    q.awaitTermination(300)
+    assert q.exception() is None
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("device", "started_at", "frame_no").collect()
+    assert [(r.device, r.frame_no, r.held_peak) for r in found] == [
+        ("ahead", 0, 0.5), ("ahead", 1, 0.5), ("behind", 0, 0.5), ("behind", 1, 0.5), ("behind", 0, 0.4375)]
+
+
 def _partition_rows(partition, times, first_offset=0):
     # Made-up readings.
     return envelope_rows([reading_json(f"2024-05-02T{t}Z", d) for t, d in times], partition=partition, first_offset=first_offset)
