@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.functions.kernels import carry_over, hold_peaks, summarise_peaks
+from eventide.functions.kernels import carry_over, frame_samples_batch, hold_peaks, summarise_peaks
 from eventide.operators import audio as ops
 from eventide.schemas import RECORDING
 
@@ -245,3 +247,13 @@ def test_peak_hold_of_one_device_in_many_tasks(spark):
     expected = hold_peaks(peaks, 0.0)[0].tolist()
     assert [r.held_peak for r in found if r.device == "a"] == expected
     assert [r.held_peak for r in found if r.device is None] == expected
+
+
+def test_decoding_a_batch_takes_little_more_than_its_samples():
+    frames = pa.array([_frame(k, 8192) for k in range(400)] + [None, b"", b"\x00\x40\x01"])
+    tracemalloc.start()
+    found = frame_samples_batch(frames)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[7].as_py() == [7 / 32768] * 8192 and found[-3:].to_pylist() == [None, [], [0.5]]
+    assert peak < 1.2 * 4 * 400 * 8192
