@@ -1,14 +1,15 @@
 """Near duplicates: a Jaccard join of word n-gram sets over vertical fragments of the global n-gram order.
 
-N-grams have one global order: rare ones by hash, then the frequent ones by rising frequency. Similar sets must share
-an n-gram near the beginning of both, which finds the candidate pairs. The order is cut into fragments; the overlap of
-a pair is counted in each fragment on its own and summed. Equal sets are one record throughout, and records that are
-linked to a common neighbour are not compared with each other again.
+Similar sets share many n-grams near the beginning of both, in any global order. By hashes, this leaves out nearly all sets
+that resemble no other, with a few bytes for each n-gram. For those that remain, the order is made anew: rare n-grams by
+hash, then the common ones by rising frequency. An n-gram that two of their beginnings share makes them a candidate pair.
+The order is cut into fragments; the overlap of a pair is counted in each fragment on its own and summed. Equal sets are one
+record throughout, and records that are linked to a common neighbour are not compared with each other again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,14 @@ from eventide.llm.wordhash import NOT_SPACE, mix, ngrams, split_words, window_st
 
 FRAGMENTS_LOG2 = 2  # the order is cut into 4 fragments
 BITS = 2048  # of the bitmap that stands for a set in a first comparison
-FREQUENT = 5_000  # an n-gram is frequent if more than one in so many documents has it
+COMMON = 16  # an n-gram is common if more sets than this, of those that may resemble others, have it
+MOST_COMMON = 4_000_000  # n-grams that are ordered by their frequency
 CENTRES = 4  # records at each n-gram that all others are compared with first
 LEADING = 32  # by the n-grams at so many first places
 SPARE = 32  # sets' beginnings hold one n-gram more for every so many in the set, and must share as many more
+FIRST_SPARE = 8  # the same when sets that resemble no other are left out
+TOGETHER = 4_000_000  # n-grams of whole sets for each part of the hash range, which one task looks through
+KEY = (1 << 48) - 1  # bits of a record's number that go with its n-grams
 MOST_SENT = 1_000_000  # records whose keys are sent to every executor; more are joined by a shuffle
 
 
@@ -69,30 +74,103 @@ class GramOrder:
         return grams[new], np.append(0, np.cumsum(new))[first]
 
 
+BY_HASH = GramOrder(np.zeros(0, np.uint64))
+
+
 def _records(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A number for each text's set, equal for equal sets."""
     total = np.append(np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x5DEECE66D)), dtype=np.uint64))
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def frequent_ngrams(documents: DataFrame, text: str, size: int) -> np.ndarray:
-    """Hashes of frequent n-grams by rising frequency.
+def _beginnings(n: np.ndarray, percent: int, spare: int) -> np.ndarray:
+    """How many of a set's ``n`` n-grams are its beginning."""
+    return np.where(n > 0, n + (-n * percent // 100) + 1 + n // spare, 0)
+
+
+def _least_shared(n: Column, percent: int, spare: int) -> Column:
+    """N-grams of its beginning that a set of ``n`` shares with that of any similar set, which is at least ``percent`` hundredths as large."""
+    return 1 + F.floor(F.ceil(n * percent / 100) / spare)
+
+
+def _deal(texts: DataFrame, sizes: DataFrame, send: Callable[[pa.Array], tuple[np.ndarray, ...]],
+          look: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Deal n-grams by hash to tasks that see all equal ones together.
 
-    Each task reports what stands out in its own slices; the sums decide. An n-gram that is missed only makes the join
-    slower. What is returned is bounded by the mean text length times ``FREQUENT``.
+    ``send`` makes hashes and arrays that go with them from a slice of texts, ``look`` gets these arrays for one part of the
+    hash range. They travel as bytes, so that an n-gram takes no more than its own. ``sizes`` has the size ``n`` of each set.
     """
-    ship_package(documents.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            grams, times = np.unique(_shingles(part["text"], size)[0], return_counts=True)
-            often = times >= max(3, len(part) / FREQUENT)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(times[often])],
-                                             names=["gram", "n"])
-
-    rows = documents.select(F.col(f"`{text}`").cast("string").alias("text"))
-    least = max(6, documents.count() // FREQUENT)
-    found = rows.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    ship_package(texts.sparkSession)
+    parts = max(16, (sizes.agg(F.sum("n")).first()[0] or 0) // TOGETHER)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, *values = send(batch["text"])
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            values = [x[order] for x in values]
+            for k in np.flatnonzero(np.diff(edges)):
+                data = [pa.array([x[edges[k]:edges[k + 1]].tobytes() for x in values], pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), list_array(np.array([len(values)]), data[0])],
+                                                 names=["part", "values"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([look(*(b"".join(x) for x in zip(*table["values"].to_pylist(), strict=True)))])
+
+    return texts.select("text").mapInArrow(deal, "part int, values array<binary>").groupBy("part").applyInArrow(gather, schema)
+
+
+def _first_of_each(record: np.ndarray) -> np.ndarray:
+    new = np.zeros(len(record), bool)
+    new[np.unique(record, return_index=True)[1]] = True
+    return new
+
+
+def _resembling(texts: DataFrame, found: DataFrame, size: int, percent: int) -> DataFrame:
+    """The records whose beginnings, by hash, share enough n-grams with other records; no similar pair is lost."""
+    def send(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        grams, first = BY_HASH.sets(texts, size)
+        record = _records(grams, first)
+        taken = np.where(_first_of_each(record), _beginnings(np.diff(first), percent, FIRST_SPARE), 0)
+        at = np.repeat(first[:-1] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
+        hashes = mix(grams[at])
+        keys = np.repeat(record, taken)
+        return hashes, hashes.astype(np.uint32), keys.astype(np.uint32), (keys >> 32).astype(np.uint16)
+
+    def look(prints: bytes, low: bytes, high: bytes) -> pa.RecordBatch:
+        prints = np.frombuffer(prints, np.uint32)
+        keys = np.frombuffer(low, np.uint32) | np.frombuffer(high, np.uint16).astype(np.int64) << 32
+        order = np.lexsort((keys, prints))
+        prints, keys = prints[order], keys[order]
+        new = np.append(True, (prints[1:] != prints[:-1]) | (keys[1:] != keys[:-1]))  # copies of a set come once
+        prints, keys = prints[new], keys[new]
+        same = prints[1:] == prints[:-1]
+        keys, counts = np.unique(keys[np.append(False, same) | np.append(same, False)], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "shared"])
+
+    records = found.where("record is not null").select("record", "n").distinct().withColumn("key", F.col("record").bitwiseAND(F.lit(KEY)))
+    shared = _deal(texts, records, send, look, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    # In a very large set, two n-grams may have the same print and count as one.
+    least = _least_shared(F.col("n"), percent, FIRST_SPARE) - F.floor(F.col("n") / 1024)
+    return records.join(shared, "key").where(F.col("shared") >= least).select("record", "n")
+
+
+def common_ngrams(texts: DataFrame, sizes: DataFrame, size: int) -> np.ndarray:
+    """Hashes of the n-grams that more than ``COMMON`` texts have, by rising frequency.
+
+    Only the ``MOST_COMMON`` most frequent are returned. An n-gram that is missed only makes the join slower.
+    """
+    def send(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        grams = BY_HASH.sets(texts, size)[0]
+        return grams, grams
+
+    def look(grams: bytes) -> pa.RecordBatch:
+        grams, counts = np.unique(np.frombuffer(grams, np.int64), return_counts=True)
+        often = counts > COMMON
+        return pa.RecordBatch.from_arrays([pa.array(grams[often]), pa.array(counts[often])], names=["gram", "n"])
+
+    found = _deal(texts, sizes, send, look, "gram long, n long").orderBy(F.desc("n"), "gram").limit(MOST_COMMON)
     found = found.toPandas().sort_values(["n", "gram"])
     return found["gram"].to_numpy(np.int64).view(np.uint64)
 
@@ -127,19 +205,25 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     total = F.col("n_a") + F.col("n_b")
 
+    def grams(parts: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+        """The sets of one side of the pairs, so that no other set moves."""
+        own = pairs.select(F.col(side).alias("record")).distinct()
+        return parts.join(F.broadcast(own) if few else own, "record", "left_semi").withColumnsRenamed(
+            {"record": side, "grams": f"grams_{side}"})
+
     def enough(most: Column) -> Column:
         return most * (100 + percent) >= total * percent
 
     near = pairs.join(maps["b"], "b").join(maps["a"], "a").where(enough((total - apart) / 2)).select("a", "b", "n_a", "n_b")
     near = stored(near, "near")
-    first = {k: sets.select(F.col("record").alias(k), F.col("parts")[0].alias(f"grams_{k}")) for k in "ab"}
-    counted = near.join(first["b"], "b").join(first["a"], "a").withColumn("both", _shared("grams_a", "grams_b"))
+    few = near.count() <= MOST_SENT
+    first = sets.select("record", F.col("parts")[0].alias("grams"))
+    counted = near.join(grams(first, near, "b"), "b").join(grams(first, near, "a"), "a").withColumn("both", _shared("grams_a", "grams_b"))
     others = F.least(*(F.col(f"n_{k}") - F.size(f"grams_{k}") for k in "ab"))
     able = stored(counted.where(enough(F.col("both") + others)).select(*near.columns, "both"), "able")
 
     rest = sets.select("record", F.posexplode("parts").alias("fragment", "grams")).where("fragment > 0")
-    sides = {k: rest.select(F.col("record").alias(k), "fragment", F.col("grams").alias(f"grams_{k}")) for k in "ab"}
-    counted = able.select("a", "b").join(sides["b"], "b").join(sides["a"], ["a", "fragment"])
+    counted = able.select("a", "b").join(grams(rest, able, "b"), "b").join(grams(rest, able, "a"), ["a", "fragment"])
     counted = counted.select("a", "b", _shared("grams_a", "grams_b").alias("both")).union(able.select("a", "b", "both"))
     found = counted.groupBy("a", "b").agg(F.sum("both").alias("both")).join(able.drop("both"), ["a", "b"])
     return found.where(enough(F.col("both"))).select("a", "b")
@@ -206,58 +290,49 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     repeat an id stay separate rows; a null id is never the smallest. An empty table gives no rows.
     """
     spark = documents.sparkSession
-    order = spark.sparkContext.broadcast(GramOrder(frequent_ngrams(documents, text, size)))
     rows = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
 
     def sizes(texts: pa.Array) -> list[pa.Array]:
-        grams, first = order.value.sets(texts, size)
+        grams, first = BY_HASH.sets(texts, size)
         return [pa.array(np.diff(first)), pa.array(_records(grams, first), mask=np.diff(first) == 0)]
 
-    def beginnings(texts: pa.Array) -> list[pa.Array]:
-        grams, first = order.value.sets(texts, size)
-        n, record = np.diff(first), _records(grams, first)
-        prefix = np.where(n > 0, n + (-n * percent // 100) + 1 + n // SPARE, 0)
-        new = np.zeros(len(n), bool)
-        new[np.unique(record, return_index=True)[1]] = True  # one beginning for equal sets
-        prefix = np.where(new, prefix, 0)
-        at = np.repeat(first[:-1] - (np.cumsum(prefix) - prefix), prefix) + np.arange(prefix.sum())
-        return [pa.array(n, pa.int32()), pa.array(record), list_array(prefix, pa.array(grams[at].view(np.int64)))]
-
-    # Beginnings are made again from the texts, which takes less than keeping them.
+    # Sets are made again from the texts, which takes less than keeping them.
     found = stored(map_texts(rows, "text", sizes, "n long, record long", ["doc_id", "text_key"]), "sets")
-    postings = map_texts(rows, "text", beginnings, "n int, record long, beginning array<long>", []).select(
-        "record", "n", F.posexplode("beginning").alias("place", "gram"))
-    met = stored(postings.select("gram", "record", "place", "n").repartition("gram").sortWithinPartitions("gram", "record")
-                 .mapInArrow(_shared_only, "gram long, record long, place int, n int"), "met")
-    # A similar set is at least ``percent`` hundredths as large and shares one n-gram and its own spare ones.
-    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
-    able = met.groupBy("record", "n").count().where(F.col("count") >= least).select("record")
-    shared = stored(met.join(able, "record").select(met.columns), "shared")
-    discard(met)
+    resembling = stored(_resembling(rows, found, size, percent), "resembling")
 
-    # The whole sets of the records that share anything, from one document of each.
-    wanted = stored(shared.select("record").distinct().join(
-        found.groupBy("record").agg(F.min(F.struct("doc_id", "text_key")).alias("one")), "record").select("one.*"), "wanted")
+    # The whole sets of the records that may resemble others, from one document of each.
+    wanted = stored(resembling.select("record").join(
+        found.groupBy("record").agg(F.min(F.struct("doc_id", "text_key")).alias("one")), "record").select("one.*", "record"), "wanted")
     if wanted.count() <= MOST_SENT:
         wanted = F.broadcast(wanted)
     chosen = rows.join(wanted.withColumnRenamed("doc_id", "id"),
-                       F.col("doc_id").eqNullSafe(F.col("id")) & (rows["text_key"] == wanted["text_key"]), "left_semi")
+                       F.col("doc_id").eqNullSafe(F.col("id")) & (rows["text_key"] == wanted["text_key"])).select("record", "text")
+    order = spark.sparkContext.broadcast(GramOrder(common_ngrams(chosen, resembling, size)))
 
     def cut(texts: pa.Array) -> list[pa.Array]:
         grams, first = order.value.sets(texts, size)
-        text_of = np.repeat(np.arange(len(texts)), np.diff(first))
+        n = np.diff(first)
+        text_of = np.repeat(np.arange(len(texts)), n)
         fragment = (grams >> np.uint64(64 - FRAGMENTS_LOG2)).astype(np.int64)
         sizes = np.bincount((text_of << FRAGMENTS_LOG2) + fragment, minlength=len(texts) << FRAGMENTS_LOG2)
         parts = list_array(np.full(len(texts), 1 << FRAGMENTS_LOG2), list_array(sizes, pa.array(grams.view(np.int64))))
         bits = np.zeros((len(texts), BITS), bool)
         bits[text_of, (grams % np.uint64(BITS)).astype(np.int64)] = True
         bits = list_array(np.full(len(texts), BITS // 64), pa.array(np.packbits(bits, axis=1).ravel().view(np.int64)))
-        return [pa.array(_records(grams, first)), pa.array(np.diff(first)), bits, parts]
+        return [pa.array(n), pa.array(_beginnings(n, percent, SPARE)), bits, parts]
 
-    whole = map_texts(chosen, "text", cut, "record long, n long, bits array<long>, parts array<array<long>>", [])
+    whole = map_texts(chosen, "text", cut, "n long, beginning long, bits array<long>, parts array<array<long>>", ["record"])
     whole = stored(whole.dropDuplicates(["record"]), "whole")
 
+    postings = whole.select("record", F.col("n").cast("int").alias("n"), F.posexplode(
+        F.slice(F.flatten("parts"), F.lit(1), F.col("beginning").cast("int"))).alias("place", "gram"))
+    met = stored(postings.select("gram", "record", "place", "n").repartition("gram").sortWithinPartitions("gram", "record")
+                 .mapInArrow(_shared_only, "gram long, record long, place int, n int"), "met")
+    able = met.groupBy("record", "n").count().where(F.col("count") >= _least_shared(F.col("n"), percent, SPARE)).select("record")
+    shared = stored(met.join(able, "record").select(met.columns), "shared")
+    discard(met)
+
     # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
     alone = shared.where(F.col("place") < LEADING).withColumn("component", F.col("record"))
     links = stored(_linked(_star_pairs(alone, percent, ("record",)), whole, percent), "links")

@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import similarity
 from eventide.llm.components import connected_components
 from eventide.llm.decontaminate import benchmark_passages, covered_words
 from eventide.llm.repeats import remove_repeats
@@ -56,6 +59,23 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_only_sets_that_may_resemble_others_are_compared(spark):
+    """Made-up texts that all share a long passage, and one near copy; passages alone make no candidates."""
+    pick = random.Random(5)
+    shared = [f"s{i}" for i in range(12)]
+    texts = [[f"w{pick.randrange(10**6)}" for _ in range(200)] + shared for _ in range(60)]
+    texts.append(["other", *texts[7][1:]])
+    documents = spark.createDataFrame([(i, " ".join(t), 1) for i, t in enumerate(texts)], "doc_id long, text string, text_key long")
+
+    def numbers(texts):
+        grams, first = similarity.BY_HASH.sets(texts, 5)
+        return [pa.array(np.diff(first)), pa.array(similarity._records(grams, first))]
+
+    sets = similarity.map_texts(documents, "text", numbers, "n long, record long", ["doc_id"]).cache()
+    able = similarity._resembling(documents, sets, 5, 75)
+    assert {r.doc_id for r in sets.join(able, "record").collect()} == {7, 60}
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(3, text), (2, text), (2, text), (2, "other words"), (None, text), (None, None), (None, None), (4, None)]
