@@ -20,7 +20,7 @@ from eventide.llm.storage import stored
 from eventide.llm.textmap import list_array, map_texts, slices
 from eventide.llm.wordhash import ngrams, split_words, text_bytes, window_starts
 
-PART_BYTES = 8 << 20  # text whose windows are sent together
+PART_BYTES = 2 << 20  # text whose windows are sent together
 FRAGMENT_BYTES = 12 << 20  # text for each fragment of the hash range, which one task compares
 MOST_SENT = 4_000_000  # ranges that are sent to every executor; more are joined by a shuffle
 

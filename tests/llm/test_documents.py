@@ -2,13 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import similarity
+from eventide.llm import repeats, similarity
 from eventide.llm.components import connected_components
 from eventide.llm.decontaminate import benchmark_passages, covered_words
 from eventide.llm.repeats import remove_repeats
@@ -76,6 +77,19 @@ def test_only_sets_that_may_resemble_others_are_compared(spark):
     assert {r.doc_id for r in sets.join(able, "record").collect()} == {7, 60}
 
 
+def test_windows_are_sent_in_little_memory():
+    """Made-up text; what a task holds at once does not depend on how much it reads."""
+    text = " ".join(f"w{k % 9973}" for k in range(2_000_000))
+    size = len(text) // 40
+    batch = pa.record_batch({"text": [text[k * size:(k + 1) * size] for k in range(40)], "key": list(range(40))})
+    tracemalloc.start()
+    for _ in repeats._send(16, 10)([batch]):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(3, text), (2, text), (2, text), (2, "other words"), (None, text), (None, None), (None, None), (4, None)]
