@@ -245,7 +245,12 @@ def _open(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
 
 def _can_be_similar(n: Column, place: Column, other: Column, percent: int) -> Column:
     """Whether enough of a set's ``n`` n-grams follow from ``place`` on, if that is the first one shared with the other."""
-    return n - place >= F.ceil((n + other) * percent / (100 + percent))
+    return n - place >= _overlap(n, other, percent)
+
+
+def _overlap(n: Column, other: Column, percent: int) -> Column:
+    """N-grams that similar sets of these sizes share at least."""
+    return F.ceil((n + other) * percent / (100 + percent))
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
@@ -259,12 +264,15 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "record", "place", "n")))
 
 
-def _star_pairs(rows: DataFrame, percent: int, chosen_by: tuple[str, ...] = ("record", "gram")) -> DataFrame:
+def _star_pairs(rows: DataFrame, percent: int, typical: bool = True) -> DataFrame:
     """Each record with up to ``CENTRES`` records of other components at each of its n-grams.
 
-    Centres are chosen by a hash: by record alone, n-grams of a group mostly agree on them; with the n-gram they differ.
+    Centres are chosen by a hash of the record, so that n-grams of a group mostly agree on them. ``typical`` ones have the
+    fewest n-grams before this one. As these are rarer, such a set holds little that others lack: whatever is similar to
+    any set of a group is mostly similar to its typical ones.
     """
-    orders = (F.min(F.struct(F.xxhash64(*chosen_by, F.lit(k)), "component", "record", "place", "n")) for k in range(CENTRES))
+    rank = F.col("place") if typical else F.lit(0)
+    orders = (F.min(F.struct(rank.alias("rank"), F.xxhash64("record", F.lit(k)), "component", "record", "place", "n")) for k in range(CENTRES))
     centres = rows.groupBy("gram").agg(F.array_distinct(F.transform(F.array(*orders), lambda c: F.struct(
         *(c[name].alias(name) for name in ("component", "record", "place", "n"))))).alias("centre"))
     centres = centres.select("gram", F.explode("centre").alias("centre")).select("gram", "centre.*")
@@ -272,10 +280,17 @@ def _star_pairs(rows: DataFrame, percent: int, chosen_by: tuple[str, ...] = ("re
 
 
 def _other_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs of records that met and are not yet connected."""
-    sets = {k: _side(rows, k).select("gram", f"component_{k}").distinct() for k in "ab"}
-    met = sets["a"].join(sets["b"], "gram").where("component_a < component_b")
-    return _pairs(met.join(_side(rows, "a"), ["gram", "component_a"]).join(_side(rows, "b"), ["gram", "component_b"]), percent)
+    """All pairs of records that met and are not yet connected.
+
+    Components meet first, then the records of one meet the other component, and only what could be similar goes on: by
+    the component's smallest set at the n-gram, and by the most n-grams that follow there in any of its sets.
+    """
+    sets = {k: rows.groupBy("gram", F.col("component").alias(f"component_{k}")).agg(
+        F.min("n").alias(f"least_{k}"), F.max(F.col("n") - F.col("place")).alias(f"rest_{k}")) for k in "ab"}
+    least = _overlap(F.col("least_a"), F.col("least_b"), percent)
+    met = sets["a"].join(sets["b"], "gram").where("component_a < component_b").where(F.least("rest_a", "rest_b") >= least)
+    able = F.least(F.col("n_a") - F.col("place_a"), "rest_b") >= _overlap(F.col("n_a"), F.col("least_b"), percent)
+    return _pairs(met.join(_side(rows, "a"), ["gram", "component_a"]).where(able).join(_side(rows, "b"), ["gram", "component_b"]), percent)
 
 
 def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = 5,
@@ -335,7 +350,7 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
 
     # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
     alone = shared.where(F.col("place") < LEADING).withColumn("component", F.col("record"))
-    links = stored(_linked(_star_pairs(alone, percent, ("record",)), whole, percent), "links")
+    links = stored(_linked(_star_pairs(alone, percent, typical=False), whole, percent), "links")
     for pairs in (_star_pairs, _other_pairs):
         apart = pairs(_open(shared, connected_components(links), percent), percent)
         links = stored(links.union(_linked(apart, whole, percent)), "links")

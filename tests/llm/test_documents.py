@@ -77,6 +77,16 @@ def test_only_sets_that_may_resemble_others_are_compared(spark):
     assert {r.doc_id for r in sets.join(able, "record").collect()} == {7, 60}
 
 
+def test_a_groups_sets_meet_its_typical_one(spark):
+    """Made-up sets that share one n-gram; only set 7 has no rarer ones. No pair is compared that could not be similar."""
+    rows = [(1, k, 0 if k == 7 else 10, 100, k) for k in range(300)] + [(1, k, 20, 100, k) for k in range(300, 400)]
+    rows = spark.createDataFrame(rows, "gram long, record long, place int, n int, component long")
+    stars = {(r.a, r.b) for r in similarity._star_pairs(rows, 75).collect()}
+    assert {(min(7, k), max(7, k)) for k in range(300) if k != 7} <= stars and len(stars) < 300 * similarity.CENTRES
+    one = rows.withColumn("component", F.when(F.col("record") < 299, 0).otherwise(F.col("component")))
+    assert {(r.a, r.b) for r in similarity._other_pairs(one, 75).collect()} == {(k, 299) for k in range(299)}
+
+
 def test_windows_are_sent_in_little_memory():
     """Made-up text; what a task holds at once does not depend on how much it reads."""
     text = " ".join(f"w{k % 9973}" for k in range(2_000_000))
