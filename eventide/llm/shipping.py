@@ -1,4 +1,4 @@
-"""Make this package importable in Spark's Python workers."""
+"""Make this package importable in Spark's Python workers, and bound what they are handed at once."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from eventide.session import bound_batches
+
 PACKAGE = Path(__file__).resolve().parents[1]
 _served: set[str] = set()
 
@@ -19,6 +21,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Spark serves the archive from the process that runs this, as with ``--py-files``; it is removed when that ends.
     """
+    bound_batches(spark)
     context = spark.sparkContext
     if context.applicationId in _served:
         return

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from eventide.llm.shipping import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20  # work arrays take many times as much
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,12 @@
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+
+from eventide.llm.shipping import ship_package
 from eventide.llm.similarity import keep_one_of_each
 from eventide.llm.storage import discard, stored
+from eventide.session import BATCH_BYTES
 
 
 def test_only_stored_tables_are_discarded(spark, tmp_path):
@@ -23,3 +27,13 @@ def test_columns_of_any_name_stay(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, names))
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3]]
     assert kept.columns == [name.split()[0] for name in names.split(", ")]
+
+
+def test_tasks_are_handed_bounded_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.num_rows * 4000]})
+
+    ship_package(spark)
+    rows = spark.range(9000).coalesce(1).selectExpr("repeat('x', 4000) AS text").mapInArrow(sizes, "bytes long").collect()
+    assert sum(r.bytes for r in rows) == 36_000_000 and max(r.bytes for r in rows) < BATCH_BYTES * 1.1
