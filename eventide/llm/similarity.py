@@ -30,7 +30,7 @@ CENTRES = 4  # records at each n-gram that all others are compared with first
 LEADING = 32  # by the n-grams at so many first places
 SPARE = 32  # sets' beginnings hold one n-gram more for every so many in the set, and must share as many more
 FIRST_SPARE = 8  # the same when sets that resemble no other are left out
-TOGETHER = 4_000_000  # n-grams of whole sets for each part of the hash range, which one task looks through
+TOGETHER = 2_000_000  # n-grams of whole sets for each part of the hash range, which one task looks through
 KEY = (1 << 48) - 1  # bits of a record's number that go with its n-grams
 MOST_SENT = 1_000_000  # records whose keys are sent to every executor; more are joined by a shuffle
 

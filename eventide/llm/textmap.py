@@ -17,7 +17,10 @@ SLICE_BYTES = 2 << 20  # work arrays take many times as much
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a slice holds at most ``limit`` bytes of text, or one longer text."""
+    """Cut record batches so that a slice holds at most ``limit`` bytes of text, or one longer text.
+
+    Arrow keeps the memory of batches that are gone; it is given back here, as Spark's Python workers outlive their tasks.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -27,6 +30,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(df: DataFrame, text: str, function: Callable[[pa.Array], Sequence[pa.Array]], schema: str,

@@ -23,7 +23,7 @@ _LAST = byte_class((0x80, 0x8A), (0x9F, 0xA0), (0xA8, 0xA9), (0xAF, 0xAF))
 _BEFORE_LAST = byte_class((0x80, 0x81), (0x9A, 0x9A), (0xC2, 0xC2))
 
 JOINED = 4096  # pieces encoded as one string
-KNOWN_PIECES = 2_000_000  # distinct pieces whose ids a worker remembers, about 80 MB
+KNOWN_BYTES = 16 << 20  # of pieces and their ids that a worker remembers, also while it runs tasks of other kinds
 
 _loaded: dict[int, tuple] = {}
 
@@ -44,6 +44,9 @@ class _KnownPieces:
         self.begins = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def nbytes(self) -> int:
+        return sum(x.nbytes for x in (self.hashes, self.begins, self.sizes, self.ids))
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the pieces, -1 for those not met before."""
         if not len(self.hashes):
@@ -125,7 +128,7 @@ class TokenCoder:
         sample = np.empty(len(distinct), np.int64)
         sample[place[::-1]] = np.arange(len(place))[::-1]
         known = self._tokenizer()[2]
-        if len(known.hashes) > KNOWN_PIECES:
+        if known.nbytes() > KNOWN_BYTES:
             known.clear()
         at_known = known.find(distinct)
         if len(new := np.flatnonzero(at_known < 0)):

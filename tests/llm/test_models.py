@@ -4,6 +4,7 @@ import json
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from eventide.llm.neighbours import nearest_neighbours
 from eventide.llm.packing import CAPACITY, cut_documents
 from eventide.llm.pagetext import extract_pages, page_blocks, page_layout
 from eventide.llm.simple8b import pack, unpack
+from eventide.llm.tokenids import TokenCoder
 from eventide.llm.toxicity import learn_toxicity, score_toxicity
 from eventide.llm.urlrules import judge_urls
 
@@ -34,6 +36,15 @@ def test_pieces_cover_documents_and_fill_sequences():
     assert lengths.sum() / (CAPACITY * (window.max() + 1)) > 0.99
 
 
+def test_a_worker_remembers_little_of_many_pieces(spark):
+    """Made-up words that never come again; a worker keeps what it remembers between tasks."""
+    coder = TokenCoder(spark)
+    coder._tokenizer()[2].clear()
+    for k in range(14):
+        coder.encode(pa.array([" ".join(f"{n**9 % (10**40 + 1):040d}" for n in range(k * 20_000 + 1, k * 20_000 + 20_001))]))
+    assert coder._tokenizer()[2].nbytes() < 20 << 20
+
+
 def test_neighbours_equal_a_full_search(spark):
     vectors = np.random.default_rng(3).normal(size=(200, 8))
     vectors[7] = vectors[11]
