@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.jsoncodec import rollup_document
+from eventide.functions.jsoncodec import one_json_value, rollup_document
 from eventide.operators import relational as rel
 from eventide.plans import tables
 
@@ -139,7 +139,8 @@ def rollup_store_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def load_documents(messages: DataFrame) -> DataFrame:
     """Rollup messages to stored documents ``(doc_time, ts, v, tags, day)``; null or empty values are skipped."""
     m = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    d = m.select(rollup_document(F.col("value").cast("string"), F.col("timestamp")).alias("d"))
+    m = m.select(F.col("value").cast("string").alias("text"), "timestamp").withColumn("parsed", one_json_value(F.col("text")))
+    d = m.select(rollup_document("text", "timestamp", "parsed").alias("d"))
     return d.select("d.doc_time", "d.ts", "d.v", "d.tags", F.to_date("d.doc_time").alias("day"))
 
 

@@ -6,6 +6,7 @@ from eventide.functions.jsoncodec import archive_record, parse_reading, reading_
 from eventide.functions.text import csv_line, record_line, word_count_line
 from eventide.functions.timefmt import iso_at_offset, iso_instant
 from eventide.operators.readings import decode_readings, reading_rejects
+from eventide.plans.dashboard import load_documents
 from fixtures import envelope_frame, envelope_rows
 
 # Made-up irregular messages, each with the reason it is not a reading.
@@ -112,3 +113,16 @@ def test_loaded_rollups_are_whole_json_values(spark):
     got = [r.d for r in df.select(rollup_document("t", F.lit("2024-05-02").cast("timestamp")).alias("d")).collect()]
     assert (got[0].ts, got[0].v, got[0].tags) == (1, 2, None)
     assert all((d.ts, d.v, d.tags) == (None, None, ["_jsonparsefailure", "_dateparsefailure"]) for d in got[1:])
+
+
+def test_loading_skips_only_null_and_empty_messages(spark):
+    # Made-up messages, most of them damaged.
+    texts = [None, "", " ", "null", "7", "[1]", "{", "{}", '{"ts":1,"v":2}', '{"ts":1,"v":2}', '{"ts":"1","v":"x"}', '{"ts":1.5,"v":null}',
+             '{"ts":9223372036854775807,"v":1}', '{"v":1,"v":2}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").cast("binary").alias("value"),
+                                                                         F.lit("2024-05-02").cast("timestamp").alias("timestamp"))
+    whole = df.select(rollup_document(F.col("value").cast("string"), "timestamp").alias("d")).collect()
+    got = load_documents(df).drop("day").collect()
+    assert [tuple(r) for r in got] == [tuple(r.d) for r in whole[2:]]
+    assert [(r.ts, r.v, r.tags) for r in got[6:8]] == [(1, 2, None)] * 2
+    assert (got[-1].v, got[-1].tags) == (2, ["_dateparsefailure"])

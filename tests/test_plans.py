@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.functions.jsoncodec import one_json_value
 from eventide.plans import dashboard, readings
 
 
@@ -97,3 +99,10 @@ def test_audio_of_single_recordings_is_not_shuffled(spark, sf_small, tmp_path):
     frames = ops.frame_sample_arrays(spark.read.parquet(f"{tmp_path}/recordings"))
     assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in _executed(frames))
     assert sorted((r.device or "", r.frame_no) for r in frames.collect()) == [("", 0), ("a", 0), ("a", 1), ("b", 0)]
+
+
+def test_loader_parses_a_message_for_all_its_fields(spark, sf_small):
+    parse = spark.range(1).select(one_json_value(F.col("id").cast("string")))
+    once = parse._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    for query in (dashboard.rollup_loader, dashboard.dashboard_from_topic):
+        assert query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == once > 0
