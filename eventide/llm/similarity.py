@@ -233,16 +233,29 @@ def _shared(left: str, right: str) -> Column:
     return F.size(F.array_intersect(left, right)).cast("long")
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """A table that is stored or quick to make, to be sent to every executor unless it has too many rows."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def _open(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """The rows of n-grams that records of several components have, with their components."""
-    known = components.select(F.col("node").alias("record"), "component")
-    rows = shared.join(known, "record", "left").withColumn("component", F.coalesce("component", "record"))
+    """The rows of n-grams that records of several components have, with their components.
+
+    Components only grow, so rows that are left out here are not needed later either.
+    """
+    known = _sent(components.select(F.col("node").alias("record"), "component"))
+    rows = shared.drop("component").join(known, "record", "left").withColumn("component", F.coalesce("component", "record"))
     groups = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
     met = rows.join(groups.where("low < high"), "gram")
-    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))  # set that a record could be similar to here
+    smallest = F.greatest("least", _smallest(F.col("n"), percent))  # set that a record could be similar to here
     return stored(met.where(_can_be_similar(F.col("n"), F.col("place"), smallest, percent)).select(rows.columns), "open")
 
 
+def _smallest(n: Column, percent: int) -> Column:
+    """The size of the smallest set that one of ``n`` n-grams can be similar to."""
+    return F.ceil(n * percent / 100)
+
+
 def _can_be_similar(n: Column, place: Column, other: Column, percent: int) -> Column:
     """Whether enough of a set's ``n`` n-grams follow from ``place`` on, if that is the first one shared with the other."""
     return n - place >= _overlap(n, other, percent)
@@ -319,8 +332,7 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
     # The whole sets of the records that may resemble others, from one document of each.
     wanted = stored(resembling.select("record").join(
         found.groupBy("record").agg(F.min(F.struct("doc_id", "text_key")).alias("one")), "record").select("one.*", "record"), "wanted")
-    if wanted.count() <= MOST_SENT:
-        wanted = F.broadcast(wanted)
+    records, wanted = wanted.count(), _sent(wanted)
     chosen = rows.join(wanted.withColumnRenamed("doc_id", "id"),
                        F.col("doc_id").eqNullSafe(F.col("id")) & (rows["text_key"] == wanted["text_key"])).select("record", "text")
     order = spark.sparkContext.broadcast(GramOrder(common_ngrams(chosen, resembling, size)))
@@ -337,23 +349,26 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", doc_id: str = "
         bits = list_array(np.full(len(texts), BITS // 64), pa.array(np.packbits(bits, axis=1).ravel().view(np.int64)))
         return [pa.array(n), pa.array(_beginnings(n, percent, SPARE)), bits, parts]
 
-    whole = map_texts(chosen, "text", cut, "n long, beginning long, bits array<long>, parts array<array<long>>", ["record"])
-    whole = stored(whole.dropDuplicates(["record"]), "whole")
+    whole = stored(map_texts(chosen, "text", cut, "n long, beginning long, bits array<long>, parts array<array<long>>", ["record"]), "whole")
+    if whole.count() > records:  # a chosen document's row comes several times
+        whole = stored(whole.dropDuplicates(["record"]), "whole")
 
     postings = whole.select("record", F.col("n").cast("int").alias("n"), F.posexplode(
         F.slice(F.flatten("parts"), F.lit(1), F.col("beginning").cast("int"))).alias("place", "gram"))
     met = stored(postings.select("gram", "record", "place", "n").repartition("gram").sortWithinPartitions("gram", "record")
                  .mapInArrow(_shared_only, "gram long, record long, place int, n int"), "met")
     able = met.groupBy("record", "n").count().where(F.col("count") >= _least_shared(F.col("n"), percent, SPARE)).select("record")
-    shared = stored(met.join(able, "record").select(met.columns), "shared")
+    # The spare n-grams have been counted; no similar pair has its first shared one among them.
+    first = met.where(_can_be_similar(F.col("n"), F.col("place"), _smallest(F.col("n"), percent), percent))
+    shared = stored(first.join(_sent(stored(able, "able")), "record").select(met.columns), "shared")
     discard(met)
 
     # Stars join most similar records with few comparisons; only what they leave apart is compared pair by pair.
     alone = shared.where(F.col("place") < LEADING).withColumn("component", F.col("record"))
     links = stored(_linked(_star_pairs(alone, percent, typical=False), whole, percent), "links")
     for pairs in (_star_pairs, _other_pairs):
-        apart = pairs(_open(shared, connected_components(links), percent), percent)
-        links = stored(links.union(_linked(apart, whole, percent)), "links")
+        shared = _open(shared, connected_components(links), percent)
+        links = stored(links.union(_linked(pairs(shared, percent), whole, percent)), "links")
     components = connected_components(links)
 
     own = found.groupBy("record").agg(F.min("doc_id").alias("least")).where("record is not null")
@@ -376,8 +391,7 @@ def keep_one_of_each(documents: DataFrame, *, text: str = "text", doc_id: str =
     goes = ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")))
     marks = stored(texts.join(first, "group_key").select(F.col("doc_id").alias("mark_id"), F.col("text_key").alias("mark_key"),
                                                          goes.alias("goes"), "count").where("goes or count > 1"), "marks")
-    if marks.count() <= MOST_SENT:
-        marks = F.broadcast(marks)
+    marks = _sent(marks)
     # The rows travel in one column, so that their columns may have any names.
     row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
     rows = documents.select(row, F.col(f"`{doc_id}`").alias("own_id"), F.xxhash64(F.col(f"`{text}`").cast("string")).alias("own_key"))

@@ -87,6 +87,23 @@ def test_a_groups_sets_meet_its_typical_one(spark):
     assert {(r.a, r.b) for r in similarity._other_pairs(one, 75).collect()} == {(k, 299) for k in range(299)}
 
 
+def test_later_rounds_need_only_what_was_open(spark):
+    """Made-up sets: those at n-gram 11 are connected from the start, those at 12 later; set 5 comes too late at 10 to be similar."""
+    at = {10: {1: 0, 2: 1, 3: 0, 4: 2, 5: 30}, 11: {1: 3, 2: 3}, 12: {1: 4, 3: 4}}
+    shared = spark.createDataFrame([(g, r, p, 100) for g, sets in at.items() for r, p in sets.items()], "gram long, record long, place int, n int")
+    few, more = (spark.createDataFrame([(k, 1) for k in range(1, top)], "node long, component long") for top in (3, 4))
+    first = similarity._open(shared, few, 75)
+    assert {(r.gram, r.record) for r in first.collect()} == {(10, 1), (10, 2), (10, 3), (10, 4), (12, 1), (12, 3)}
+    second = sorted(similarity._open(first, more, 75).collect())
+    assert second == sorted(similarity._open(shared, more, 75).collect())
+    assert [(r.gram, r.record, r.component) for r in second] == [(10, 1, 1), (10, 2, 1), (10, 3, 1), (10, 4, 4)]
+
+
+def test_near_duplicates_of_rows_that_come_twice(documents):
+    once = sorted(map(str, near_duplicates(documents).collect()))
+    assert sorted(map(str, near_duplicates(documents.union(documents)).collect())) == sorted(once * 2)
+
+
 def test_windows_are_sent_in_little_memory():
     """Made-up text; what a task holds at once does not depend on how much it reads."""
     text = " ".join(f"w{k % 9973}" for k in range(2_000_000))
